@@ -8,6 +8,8 @@ with the reason it was set aside, so bad input can be inspected, not lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def decode_order_messages(records: DataFrame, value_col: str = "msg_value") -> D
     typed = parsed.select(*records.columns, *_typed_order_columns(raw), raw)
 
     is_object = raw.isNotNull() & raw[CORRUPT_FIELD].isNull() & is_single_json_text(value)
-    all_null = F.coalesce(*[F.col(c) for c in ORDER_COLUMNS]).isNull()
+    all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in ORDER_COLUMNS])
     conversion_failed = raw["amount"].isNotNull() | raw["event_time"].isNotNull()
     status = (
         F.when(is_blank(value), F.lit(REASON_EMPTY))
