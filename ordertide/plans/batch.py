@@ -67,3 +67,11 @@ def encode_orders_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed order as the JSON message text a topic or file sink carries."""
     prepare_session(spark)
     return encode_orders(order_events(spark, base_dir))
+
+
+def late_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders the one-minute windowed job drops as late when the landed table arrives in hourly batches."""
+    from ordertide.operators.lateness import late_orders_report as report
+
+    prepare_session(spark)
+    return report(order_events(spark, base_dir))
