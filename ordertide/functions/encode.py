@@ -36,3 +36,9 @@ def upsert_records(rows: DataFrame, key_columns: tuple[str, ...], value_columns:
     """Key/value messages of an upsert topic: JSON key from the primary key, JSON value from the row."""
     values = value_columns or tuple(rows.columns)
     return rows.select(json_text(*key_columns).alias("key"), json_text(*values).alias("value"))
+
+
+def decode_messages(messages: DataFrame, schema, value_col: str = "value") -> DataFrame:
+    """Rows back from JSON messages written by ``encode_orders``/``json_text`` (exact round trip)."""
+    parsed = F.from_json(F.col(value_col), schema, JSON_READ_OPTIONS)
+    return messages.select(F.explode(F.array(parsed)).alias("m")).select("m.*")

@@ -176,3 +176,22 @@ def hourly_rollup(windows: DataFrame) -> DataFrame:
         F.sum("order_count").alias("order_count"),
         F.sum("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
     )
+
+
+REGION_KEY_FIELDS = ("region",)
+REGION_VALUE_FIELDS = ("region", "order_count", "total_amount")
+
+
+def _region_key(k: Column):
+    return [k["region"].alias("region")], ()
+
+
+def region_changelog_latest(records: DataFrame) -> DataFrame:
+    """The per-region running totals table that an upsert topic currently holds."""
+    latest = latest_values(records, REGION_KEY_FIELDS, REGION_VALUE_FIELDS, _region_key)
+    v = F.col("value")
+    return latest.select(
+        "region",
+        to_long(v["order_count"]).alias("order_count"),
+        to_decimal(v["total_amount"], 18, 2).alias("total_amount"),
+    )
