@@ -10,7 +10,7 @@ batch, a running maximum over those few rows, and a join back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.schema import ARRIVAL_BATCH, REVENUE_WINDOW, WATERMARK_DELAY
@@ -81,3 +81,14 @@ def late_orders_report(orders: DataFrame) -> DataFrame:
     return late_rows(orders).select(
         "order_id", "customer_id", "amount", "region", "event_time", "ingest_time", "watermark"
     )
+
+
+def slots_with_late_rows(orders: DataFrame, slot: Column, arrival_col: str = "ingest_time",
+                         size: str = ARRIVAL_BATCH, window: str = REVENUE_WINDOW,
+                         delay: str = WATERMARK_DELAY) -> set[str]:
+    """Labels (``slot`` evaluated per row) of the arrival batches holding at least one late row.
+
+    At most one value per arrival batch reaches the driver.
+    """
+    late = late_rows(orders, arrival_col, size, window, delay)
+    return {str(r[0]) for r in late.select(slot.alias("slot")).distinct().collect()}

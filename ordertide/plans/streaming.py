@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import new_run_dir, prepare_session
+from ordertide.functions.decode import ingest_orders
 from ordertide.functions.encode import decode_messages
 from ordertide.operators.aggregates import customer_totals
 from ordertide.operators.changelog import (
@@ -20,6 +21,7 @@ from ordertide.operators.changelog import (
     window_changelog_latest,
 )
 from ordertide.operators.filters import ORDER_SUMMARY_COLUMNS
+from ordertide.operators.lateness import slots_with_late_rows
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
 from ordertide.plans.tables import create_table_if_not_exists, drop_table_if_exists
 from ordertide.schema import (
@@ -42,7 +44,7 @@ from ordertide.streaming.jobs import (
     windowed_counts_stream,
     windowed_revenue_stream,
 )
-from ordertide.streaming.replay import ArrivalReplay
+from ordertide.streaming.replay import ArrivalReplay, arrival_slot
 from ordertide.streaming.sinks import (
     AppendTopicSink,
     ChangelogFolderSink,
@@ -54,6 +56,10 @@ from ordertide.streaming.state import saved_customer_totals
 
 ORDER_TOPIC = "order_messages"
 WINDOW_KEY = ("window_start", "window_end", "region")
+# State partitions of the windowed jobs.  Their state is the open windows only
+# (a few minutes behind the watermark, times the regions), and rows are
+# combined per task before the shuffle, so this stays small at any input size.
+WINDOW_STATE_PARTITIONS = 4
 
 # Reference SQL (DuckDB) for the streaming jobs' final tables.  Jobs over the
 # order topic see the orders typed ingest keeps; INGESTED_ORDERS_SQL defines
@@ -224,11 +230,12 @@ def revenue_by_region_window_job(spark: SparkSession, base_dir: str) -> DataFram
     """
     prepare_session(spark)
     run = new_run_dir(spark, "revenue_by_region_window_job")
-    replay = ArrivalReplay.stage(topic_records(spark, base_dir, ORDER_TOPIC), "log_time", ARRIVAL_BATCH,
-                                 f"{run}/arrivals")
+    records = topic_records(spark, base_dir, ORDER_TOPIC)
+    replay = ArrivalReplay.stage(records, "log_time", ARRIVAL_BATCH, f"{run}/arrivals")
+    breaks = slots_with_late_rows(ingest_orders(records, keep=("log_time",)), arrival_slot("log_time"), "log_time")
     sink = ChangelogFolderSink(f"{run}/revenue_by_region_window", WINDOW_KEY)
     replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(topic_orders(s)), "append"),
-               f"{run}/checkpoint", f"{run}/feed")
+               f"{run}/checkpoint", f"{run}/feed", breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
     return window_changelog_latest(sink.records(spark))
 
 
@@ -236,9 +243,12 @@ def orders_per_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per closed one-minute window, from the landed orders replayed in hourly arrival batches."""
     prepare_session(spark)
     run = new_run_dir(spark, "orders_per_minute_stream")
-    replay = ArrivalReplay.stage(order_events(spark, base_dir), "ingest_time", ARRIVAL_BATCH, f"{run}/arrivals")
+    history = order_events(spark, base_dir)
+    replay = ArrivalReplay.stage(history, "ingest_time", ARRIVAL_BATCH, f"{run}/arrivals")
+    breaks = slots_with_late_rows(history, arrival_slot("ingest_time"), "ingest_time")
     sink = ParquetTableSink(f"{run}/orders_per_minute")
-    replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), f"{run}/checkpoint", f"{run}/feed")
+    replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), f"{run}/checkpoint", f"{run}/feed",
+               breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
     return sink.read(spark)
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,11 +74,16 @@ def windowed_counts_stream(orders: DataFrame, size: str = REVENUE_WINDOW,
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, name: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     ``available_now`` processes everything available at start, then stops;
     otherwise the query runs continuously, every ``processing_time``.
+    ``state_partitions`` sets the number of shuffle/state partitions of a new
+    checkpoint (a restarted query keeps the number its checkpoint recorded):
+    size it by the state a job keeps, not by its input, since aggregates
+    combine rows before the shuffle.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -87,9 +92,17 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    if state_partitions is None:
+        return writer.start()
+    conf = SparkSession.active().conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()  # the query takes its own copy of the session settings here
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_to_end(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
     """Process all available input from the checkpoint's position, then stop."""
-    start(writer, checkpoint, available_now=True).awaitTermination()
+    start(writer, checkpoint, available_now=True, state_partitions=state_partitions).awaitTermination()

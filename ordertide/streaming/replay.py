@@ -12,6 +12,13 @@ watermark has closed are emitted before the next slot arrives.
 The feed path never changes, so the job itself can stop and restart from its
 checkpoint at any point.  A replay interrupted part way is rerun into a new
 folder with a new checkpoint.
+
+Slots may be released together when that cannot change the result: a slot
+none of whose rows the watermark would drop behaves the same whether it
+arrives alone or with the slot before it (its rows then meet an older, lower
+watermark and are kept either way, and the watermark after it is the same).
+``run`` therefore starts a new run only at slots holding late rows, which
+the caller computes in batch (``ordertide.operators.lateness``).
 """
 
 from __future__ import annotations
@@ -24,12 +31,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordertide.schema import ARRIVAL_BATCH
 from ordertide.streaming.jobs import start
 
 SLOT_COLUMN = "arrival_slot"
 SLOT_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
+def arrival_slot(arrival_col: str, size: str = ARRIVAL_BATCH) -> Column:
+    """The label of a row's arrival slot: the start of its ``size`` slot, as sortable text."""
+    return F.date_format(F.window(arrival_col, size).start, SLOT_FORMAT)
+
+
 @dataclass(frozen=True)
 class ArrivalReplay:
     """A staged history: ``folder/arrival_slot=<slot>/`` per slot, slots in arrival order."""
@@ -41,7 +54,7 @@ class ArrivalReplay:
     @classmethod
     def stage(cls, history: DataFrame, arrival_col: str, size: str, folder: str) -> ArrivalReplay:
         """Copy ``history`` to ``folder``, partitioned by the ``size`` slot of ``arrival_col``."""
-        return cls.stage_by(history, F.date_format(F.window(arrival_col, size).start, SLOT_FORMAT), folder)
+        return cls.stage_by(history, arrival_slot(arrival_col, size), folder)
 
     @classmethod
     def stage_by(cls, history: DataFrame, slot: Column, folder: str) -> ArrivalReplay:
@@ -60,20 +73,35 @@ class ArrivalReplay:
         """The stream of everything appended to ``feed``."""
         return spark.readStream.schema(self.schema).parquet(feed)
 
-    def release(self, spark: SparkSession, slot: str, feed: str) -> None:
-        """Append the rows of ``slot`` to ``feed``; only that slot's staged files are read."""
-        rows = spark.read.schema(self.schema).parquet(f"{self.folder}/{SLOT_COLUMN}={slot}")
+    def release(self, spark: SparkSession, slots: list[str], feed: str) -> None:
+        """Append the rows of ``slots`` to ``feed``; only those slots' staged files are read."""
+        rows = spark.read.schema(self.schema).parquet(*[f"{self.folder}/{SLOT_COLUMN}={s}" for s in slots])
         rows.write.mode("append").parquet(feed)
 
-    def run(self, spark: SparkSession, build: Callable[[DataFrame], DataStreamWriter], checkpoint: str,
-            feed: str, slots: tuple[str, ...] | None = None) -> StreamingQuery | None:
-        """Release each slot (all by default) to ``feed``, then run ``build(stream)`` over it to the end.
+    def runs(self, slots: tuple[str, ...] | None = None, breaks: set[str] | None = None) -> list[list[str]]:
+        """Group ``slots`` into runs: a new run starts at each slot in ``breaks`` (every slot if None)."""
+        groups: list[list[str]] = []
+        for slot in self.slots if slots is None else slots:
+            if not groups or breaks is None or slot in breaks:
+                groups.append([slot])
+            else:
+                groups[-1].append(slot)
+        return groups
 
-        Returns the last run's (stopped) query, whose progress tells the last batch id.
+    def run(self, spark: SparkSession, build: Callable[[DataFrame], DataStreamWriter], checkpoint: str,
+            feed: str, slots: tuple[str, ...] | None = None, breaks: set[str] | None = None,
+            state_partitions: int | None = None) -> StreamingQuery | None:
+        """Release the slots (all by default) to ``feed`` run by run; each run processes all it was given.
+
+        ``breaks`` names the slots that must start a new run (see the module
+        notes); by default every slot is its own run.  ``state_partitions``
+        applies to a new checkpoint (see ``start``).  Returns the last run's
+        (stopped) query, whose progress tells the last batch id.
         """
         query = None
-        for slot in self.slots if slots is None else slots:
-            self.release(spark, slot, feed)
-            query = start(build(self.feed_stream(spark, feed)), checkpoint, available_now=True)
+        for group in self.runs(slots, breaks):
+            self.release(spark, group, feed)
+            query = start(build(self.feed_stream(spark, feed)), checkpoint, available_now=True,
+                          state_partitions=state_partitions)
             query.awaitTermination()
         return query
