@@ -65,12 +65,15 @@ class LandedTopic:
     """Topic records landed as Parquet files under ``folder``.
 
     ``file_glob`` narrows the files read (for a folder shared with other
-    tables); ``max_files_per_trigger`` paces a stream over a long backlog.
+    tables).  ``max_files_per_trigger`` or ``max_bytes_per_trigger`` paces a
+    stream over a long backlog: a replay of a large history then runs as many
+    bounded micro-batches instead of one batch holding everything.
     """
 
     folder: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
@@ -78,6 +81,8 @@ class LandedTopic:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        if self.max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
         return reader.parquet(self.folder).select(*TOPIC_COLUMNS)
 
     def read(self, spark: SparkSession) -> DataFrame:

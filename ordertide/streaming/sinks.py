@@ -145,13 +145,20 @@ class ParquetTableSink:
         return spark.read.parquet(self.folder)
 
 
+def print_lines(rows: DataFrame) -> DataFrame:
+    """One text line per row, ``+I[v1, v2, ...]`` with ``null`` for NULL, built in the JVM."""
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in rows.columns]
+    return rows.select(F.concat(F.lit("+I["), F.concat_ws(", ", *cells), F.lit("]")).alias("line"))
+
+
 @dataclass(frozen=True)
 class PrintSink:
     """Prints every row of each micro-batch in full, one line per row.
 
-    Rows print where they are processed (each executor's standard output),
-    so nothing is gathered on the driver.  With ``audit_folder`` set, each
-    printed batch is also kept there, overwritten on retry.
+    Lines are built in the JVM and written where they are computed, a whole
+    Arrow batch at a time, so nothing is gathered on the driver: they appear
+    in each executor's output log (in local mode, the terminal).  With ``audit_folder`` set, each printed batch is
+    also kept there, overwritten on retry.
     """
 
     audit_folder: str | None = None
@@ -159,21 +166,31 @@ class PrintSink:
     @staticmethod
     def _printer():
         # Defined here so that it ships to executors by value, with no import of this package.
-        def print_rows(rows) -> None:
+        def print_batches(batches):
+            import pyarrow as pa
+
             out = sys.stdout
-            for row in rows:
-                out.write("+I[" + ", ".join("null" if v is None else str(v) for v in row) + "]\n")
-            out.flush()
+            for batch in batches:
+                lines = batch.column(0).to_pylist()
+                if lines:
+                    out.write("\n".join(lines) + "\n")
+                    out.flush()
+                yield pa.RecordBatch.from_pydict({"printed": [len(lines)]})
+
+        return print_batches
 
-        return print_rows
+    def print_rows(self, rows: DataFrame) -> int:
+        """Print ``rows`` on the executors; returns the number of lines printed."""
+        counts = print_lines(rows).mapInArrow(self._printer(), "printed long")
+        return counts.agg(F.sum("printed")).first()[0] or 0
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not self.audit_folder:
-            rows.foreachPartition(self._printer())
+            self.print_rows(rows)
             return
         rows.persist()
         try:
-            rows.foreachPartition(self._printer())
+            self.print_rows(rows)
             rows.write.mode("overwrite").parquet(f"{self.audit_folder}/batch_id={batch_id}")
         finally:
             rows.unpersist()

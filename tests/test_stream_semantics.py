@@ -114,3 +114,15 @@ def test_restart_after_failure_loses_and_repeats_nothing(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(sink.folder).select("batch_id").distinct().count() >= 3
+
+
+def test_print_sink_prints_every_row_in_full(spark):
+    from ordertide.streaming.sinks import PrintSink, print_lines
+
+    # Made-up rows for the test: a long value, a NULL and a non-ASCII one.
+    long_text = "x" * 5000
+    df = spark.createDataFrame([("a", long_text), ("b", None), ("ø", "c")], "k string, v string")
+    lines = sorted(r.line for r in print_lines(df).collect())
+    assert lines == sorted([f"+I[a, {long_text}]", "+I[b, null]", "+I[ø, c]"])
+    # Lines go to the executors' standard output, which the test process does not capture.
+    assert PrintSink().print_rows(df.repartition(2)) == 3
