@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.schema import REVENUE_WINDOW, TOTAL_TYPE
 
-# Reference SQL (DuckDB) for the batch aggregates below.  Views carry the table names.
+# Check SQL (DuckDB) for the batch aggregates below.  Views carry the table names.
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, COUNT(*) AS order_count,
        CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount,

@@ -27,7 +27,7 @@ CUSTOMER_VALUE_FIELDS = ("customer_id", "order_count", "total_amount", "last_eve
 WINDOW_KEY_FIELDS = ("window_start", "window_end", "region")
 WINDOW_VALUE_FIELDS = ("window_start", "window_end", "region", "order_count", "total_amount")
 
-# Reference SQL (DuckDB): the current per-customer totals held by the upsert topic.
+# Check SQL (DuckDB): the current per-customer totals held by the upsert topic.
 CUSTOMER_CHANGELOG_LATEST_SQL = """
 WITH rec AS (
   SELECT log_offset, msg_key, msg_value,
@@ -54,7 +54,7 @@ SELECT customer_id,
 FROM ranked WHERE rn = 1 AND msg_value IS NOT NULL
 """
 
-# Reference SQL (DuckDB): the current per-minute regional revenue held by the upsert topic.
+# Check SQL (DuckDB): the current per-minute regional revenue held by the upsert topic.
 WINDOW_CHANGELOG_LATEST_SQL_BODY = """
 WITH rec AS (
   SELECT log_offset, msg_key, msg_value,

@@ -15,7 +15,7 @@ from ordertide.schema import HIGH_VALUE_THRESHOLD, ORDER_COLUMNS
 
 ORDER_SUMMARY_COLUMNS = ("order_id", "customer_id", "amount", "event_time")
 
-# Reference SQL (DuckDB, over the landed order table): orders of at least 100.00.
+# Check SQL (DuckDB, over the landed order table): orders of at least 100.00.
 HIGH_VALUE_ORDERS_SQL = """
 SELECT order_id, customer_id, amount, timezone('UTC', event_time) AS event_time
 FROM order_events

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertide.schema import ARRIVAL_BATCH, REVENUE_WINDOW, WATERMARK_DELAY
 
-# Reference SQL (DuckDB): orders a one-minute windowed job with a 5-second
+# Check SQL (DuckDB): orders a one-minute windowed job with a 5-second
 # watermark drops when the landed table arrives in hourly batches.
 LATE_ORDERS_SQL = """
 WITH b AS (

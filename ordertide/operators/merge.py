@@ -17,7 +17,7 @@ from ordertide.schema import REVENUE_WINDOW, TOTAL_TYPE
 
 CUSTOMER_VALUES = ("order_count", "total_amount", "last_event_time")
 
-# Reference SQL (DuckDB): per-customer totals of the upsert topic merged with the landed orders.
+# Check SQL (DuckDB): per-customer totals of the upsert topic merged with the landed orders.
 MERGE_CUSTOMER_TOTALS_SQL = f"""
 WITH e AS ({CUSTOMER_CHANGELOG_LATEST_SQL}),
 n AS (SELECT customer_id, COUNT(*) AS order_count, SUM(amount) AS total_amount,
@@ -32,7 +32,7 @@ SELECT CASE WHEN n.order_count IS NOT NULL THEN n.customer_id ELSE e.customer_id
 FROM e FULL OUTER JOIN n ON e.customer_id IS NOT DISTINCT FROM n.customer_id
 """
 
-# Reference SQL (DuckDB): per-minute regional revenue of the upsert topic merged with the landed orders.
+# Check SQL (DuckDB): per-minute regional revenue of the upsert topic merged with the landed orders.
 MERGE_WINDOW_REVENUE_SQL = f"""
 WITH e AS ({WINDOW_CHANGELOG_LATEST_SQL}),
 n AS (SELECT make_timestamp((epoch_ms(event_time) // 60000) * 60000 * 1000) AS window_start,
@@ -49,7 +49,7 @@ FROM e FULL OUTER JOIN n ON e.window_start IS NOT DISTINCT FROM n.window_start
   AND e.window_end IS NOT DISTINCT FROM n.window_end AND e.region IS NOT DISTINCT FROM n.region
 """
 
-# Reference SQL (DuckDB): customers whose upserted totals disagree with totals recomputed from the topic.
+# Check SQL (DuckDB): customers whose upserted totals disagree with totals recomputed from the topic.
 RECONCILE_CUSTOMER_TOTALS_SQL = f"""
 WITH s AS (SELECT TRUE AS present, * FROM ({CUSTOMER_CHANGELOG_LATEST_SQL})),
 r AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.decode import KEPT, STATUS, decode_order_messages
 
-# Reference SQL (DuckDB) for the typed ingest of the order topic: strict JSON
+# Check SQL (DuckDB) for the typed ingest of the order topic: strict JSON
 # objects only, fields matched by exact name, amount rounded half up to cents,
 # event time read as UTC and truncated to milliseconds.
 INGESTED_ORDERS_SQL = """

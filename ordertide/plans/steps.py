@@ -40,7 +40,7 @@ from ordertide.streaming.sinks import ChangelogFolderSink
 
 ORDER_TOPIC = "order_messages"
 
-# Reference SQL (DuckDB) for the single steps.
+# Check SQL (DuckDB) for the single steps.
 PROJECT_ORDERS_SQL = """
 SELECT order_id, customer_id, product_id, amount, region, timezone('UTC', event_time) AS event_time
 FROM order_events

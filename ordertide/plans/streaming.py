@@ -61,7 +61,7 @@ WINDOW_KEY = ("window_start", "window_end", "region")
 # combined per task before the shuffle, so this stays small at any input size.
 WINDOW_STATE_PARTITIONS = 4
 
-# Reference SQL (DuckDB) for the streaming jobs' final tables.  Jobs over the
+# Check SQL (DuckDB) for the streaming jobs' final tables.  Jobs over the
 # order topic see the orders typed ingest keeps; INGESTED_ORDERS_SQL defines
 # them (CTE ``classified``, ``status = 'ok'``).
 _TOPIC_ORDERS = INGESTED_ORDERS_SQL + """, orders AS (

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordertide.functions.encode import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, json_text
+from ordertide.functions.encode import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, json_text, upsert_records
 from ordertide.schema import TOPIC_COLUMNS
 
 
@@ -76,9 +76,7 @@ class KafkaUpsertSink:
     key_columns: tuple[str, ...]
 
     def writer(self, rows: DataFrame, output_mode: str) -> DataStreamWriter:
-        records = rows.select(
-            json_text(*self.key_columns).alias("key"), json_text(*rows.columns).alias("value")
-        )
+        records = upsert_records(rows, self.key_columns)
         return (
             records.writeStream.outputMode(output_mode).format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)

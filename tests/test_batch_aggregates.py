@@ -18,12 +18,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_duckdb_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 

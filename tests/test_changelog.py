@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_duckdb_sql(spark, query, sql, scale):
     from tests.conftest import data_dir
 
     base = data_dir(scale)

@@ -59,15 +59,15 @@ def test_message_outcome(decoded, i):
         assert got == fields
 
 
-def test_ingest_matches_reference_sql(spark, sf001):
+def test_ingest_matches_duckdb_sql(spark, sf001):
     assert_same_rows(ingest.ingest_orders_json(spark, sf001), sf001, quality.INGEST_ORDERS_JSON_SQL)
 
 
-def test_quarantine_matches_reference_sql(spark, sf001):
+def test_quarantine_matches_duckdb_sql(spark, sf001):
     assert_same_rows(ingest.quarantine_malformed_messages(spark, sf001), sf001, quality.QUARANTINE_SQL)
 
 
-def test_quality_matches_reference_sql(spark, sf001):
+def test_quality_matches_duckdb_sql(spark, sf001):
     assert_same_rows(ingest.ingest_quality_summary(spark, sf001), sf001, quality.INGEST_QUALITY_SQL)
 
 

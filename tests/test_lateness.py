@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_late_orders_match_reference_sql(spark, scale):
+def test_late_orders_match_duckdb_sql(spark, scale):
     from tests.conftest import data_dir
 
     base = data_dir(scale)

@@ -20,12 +20,13 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_duckdb_sql(spark, query, sql, scale):
     base = data_dir(scale)
     assert_same_rows(query(spark, base), base, sql)
 
 
 def test_merge_rules(spark):
+    # Made-up totals and orders for the test, with NULL keys and NULL amounts.
     existing = spark.createDataFrame(
         [("c-1", 2, Decimal("10.00"), dt.datetime(2026, 3, 2, 10)),
          ("c-2", 1, None, dt.datetime(2026, 3, 2, 9)),

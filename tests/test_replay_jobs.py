@@ -7,12 +7,12 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
 
-def test_orders_per_minute_stream_matches_reference_sql(spark):
+def test_orders_per_minute_stream_matches_duckdb_sql(spark):
     base = data_dir("sf0.001")
     assert_same_rows(jobs.orders_per_minute_stream(spark, base), base, jobs.ORDERS_PER_MINUTE_STREAM_SQL)
 
 
-def test_revenue_by_region_window_job_matches_reference_sql(spark):
+def test_revenue_by_region_window_job_matches_duckdb_sql(spark):
     base = data_dir("sf0.001")
     assert_same_rows(jobs.revenue_by_region_window_job(spark, base), base,
                      jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL)

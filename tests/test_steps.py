@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_step_matches_reference_sql(spark, query, sql, scale):
+def test_step_matches_duckdb_sql(spark, query, sql, scale):
     base = data_dir(scale)
     assert_same_rows(query(spark, base), base, sql)

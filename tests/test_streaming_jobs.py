@@ -19,13 +19,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, query, sql):
+def test_job_matches_duckdb_sql(spark, query, sql):
     base = data_dir("sf0.01")
     assert_same_rows(query(spark, base), base, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
-def test_job_matches_reference_sql_on_odd_rows(spark, query, sql):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, query, sql):
     base = data_dir("odd")
     assert_same_rows(query(spark, base), base, sql)
 
