@@ -55,3 +55,20 @@ def test_message_format(spark):
                          '"region":"nørth \\"x\\"","event_time":"2026-03-10T13:00:15.100Z"}')
     assert list(json.loads(values[1])) == list(ORDER_COLUMNS)
     assert all(v is None for v in json.loads(values[1]).values())
+
+
+def test_kafka_records_take_the_topic_record_shape(spark):
+    from ordertide.schema import TOPIC_RECORD_SCHEMA
+    from ordertide.sources.topic import _from_kafka_columns
+
+    # Made-up rows shaped like Spark's Kafka source output (key and value are bytes).
+    rows = [(bytearray(b'{"customer_id":"c-1"}'), bytearray(b'{"order_id":"o-1"}'), "orders", 2, 41,
+             dt.datetime(2026, 3, 2, 10, 0, 0, 123000), 0),
+            (None, None, "orders", 0, 7, dt.datetime(2026, 3, 2, 10, 0, 1), 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                     "timestamp timestamp, timestampType int")
+    records = _from_kafka_columns(df)
+    assert records.schema == TOPIC_RECORD_SCHEMA
+    got = sorted(tuple(r) for r in records.collect())
+    assert got == [(0, 7, dt.datetime(2026, 3, 2, 10, 0, 1), None, None),
+                   (2, 41, dt.datetime(2026, 3, 2, 10, 0, 0, 123000), '{"customer_id":"c-1"}', '{"order_id":"o-1"}')]
