@@ -318,15 +318,15 @@ def cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lands the order topic and the per-customer totals, declares the job tables
     over them, then drops the definitions.  Returns, per table, whether it
-    existed and was dropped, and how many rows its location still holds.
+    was dropped, whether it is still defined, and how many rows its location
+    still holds.
     """
     prepare_session(spark)
     run = new_run_dir(spark, "cleanup_job")
-    raw = land_raw_topic(spark, base_dir)
-    totals = orders_by_customer_job(spark, base_dir)
     locations = {"orders_raw": f"{run}/orders_raw", "orders_by_customer": f"{run}/orders_by_customer"}
-    raw.write.parquet(locations["orders_raw"])
-    totals.write.parquet(locations["orders_by_customer"])
+    topic_records(spark, base_dir, ORDER_TOPIC).write.parquet(locations["orders_raw"])
+    raw = spark.read.parquet(locations["orders_raw"])
+    customer_totals(ingest_orders(raw)).write.parquet(locations["orders_by_customer"])
     report = []
     for name, schema in JOB_TABLES:
         create_table_if_not_exists(spark, name, schema, locations[name])
