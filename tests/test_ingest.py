@@ -59,16 +59,20 @@ def test_message_outcome(decoded, i):
         assert got == fields
 
 
-def test_ingest_matches_duckdb_sql(spark, sf001):
-    assert_same_rows(ingest.ingest_orders_json(spark, sf001), sf001, quality.INGEST_ORDERS_JSON_SQL)
-
+JOBS = [
+    (ingest.ingest_orders_json, quality.INGEST_ORDERS_JSON_SQL),
+    (ingest.quarantine_malformed_messages, quality.QUARANTINE_SQL),
+    (ingest.ingest_quality_summary, quality.INGEST_QUALITY_SQL),
+]
 
-def test_quarantine_matches_duckdb_sql(spark, sf001):
-    assert_same_rows(ingest.quarantine_malformed_messages(spark, sf001), sf001, quality.QUARANTINE_SQL)
 
+@pytest.mark.parametrize("query,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_duckdb_sql(spark, query, sql, scale):
+    from tests.conftest import data_dir
 
-def test_quality_matches_duckdb_sql(spark, sf001):
-    assert_same_rows(ingest.ingest_quality_summary(spark, sf001), sf001, quality.INGEST_QUALITY_SQL)
+    base = data_dir(scale)
+    assert_same_rows(query(spark, base), base, sql)
 
 
 def test_kept_and_quarantined_partition_the_topic(spark, odd):
