@@ -14,3 +14,15 @@ def test_sessions_run_in_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     prepare_session(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest
+
+    from ordertide.__main__ import find_job
+    from ordertide.plans import batch, streaming
+
+    assert find_job("orders_by_customer") is batch.orders_by_customer
+    assert find_job("revenue_by_region_window_job") is streaming.revenue_by_region_window_job
+    with pytest.raises(SystemExit):
+        find_job("prepare_session")  # imported helpers are not jobs
