@@ -24,7 +24,7 @@ from ordertide.operators.filters import project_order_summary as summary_columns
 from ordertide.operators.filters import project_orders as order_columns
 from ordertide.operators.lateness import arrival_batch, arrival_watermarks
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
-from ordertide.plans.tables import create_table_if_not_exists
+from ordertide.plans.tables import create_table_if_not_exists, insert_stream
 from ordertide.schema import ORDER_COLUMNS, ORDER_SCHEMA, REVENUE_WINDOW, TOPIC_RECORD_SCHEMA, WATERMARK_DELAY
 from ordertide.sources.tables import order_events, topic_records
 from ordertide.sources.topic import landed_topic
@@ -228,9 +228,5 @@ def table_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
     name = f"orders_filesystem_{uuid.uuid4().hex[:8]}"
     create_table_if_not_exists(spark, name, ORDER_SCHEMA, f"{run}/orders_filesystem")
     orders = orders_stream(landed_topic(base_dir, ORDER_TOPIC).read_stream(spark))
-    query = (
-        orders.writeStream.outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True).toTable(name)
-    )
-    query.awaitTermination()
+    insert_stream(orders, name, f"{run}/checkpoint").awaitTermination()
     return spark.table(name)

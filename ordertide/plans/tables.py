@@ -41,6 +41,17 @@ def insert_into(df: DataFrame, name: str) -> None:
     df.write.insertInto(_checked(name))
 
 
+def insert_stream(rows: DataFrame, name: str, checkpoint: str, available_now: bool = True):
+    """Continuously append a stream's rows to the table ``name``; returns the started query.
+
+    The checkpoint makes the insert exactly once across restarts.
+    """
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.toTable(_checked(name))
+
+
 def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
     """Drop the definition of ``name`` if present; an external table's files stay.
 

@@ -198,3 +198,21 @@ class PrintSink:
 
     def printed(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.audit_folder).drop("batch_id")
+
+
+@dataclass(frozen=True)
+class ConsoleSink:
+    """Spark's console sink: each micro-batch shown on the driver, untruncated.
+
+    It shows at most ``num_rows`` rows per batch and gathers them on the
+    driver, so it suits small debug streams; ``PrintSink`` prints every row
+    on the executors.
+    """
+
+    num_rows: int = 1000
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return (
+            rows.writeStream.outputMode("append").format("console")
+            .option("truncate", "false").option("numRows", self.num_rows)
+        )

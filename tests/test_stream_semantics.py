@@ -126,3 +126,13 @@ def test_print_sink_prints_every_row_in_full(spark):
     assert lines == sorted([f"+I[a, {long_text}]", "+I[b, null]", "+I[ø, c]"])
     # Lines go to the executors' standard output, which the test process does not capture.
     assert PrintSink().print_rows(df.repartition(2)) == 3
+
+
+def test_console_sink_shows_a_stream(spark):
+    from ordertide.streaming.sinks import ConsoleSink
+
+    run = new_run_dir(spark, "console_sink")
+    stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 3).load()
+    query = start(ConsoleSink(num_rows=10).writer(stream), f"{run}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 3
