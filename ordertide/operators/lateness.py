@@ -83,6 +83,28 @@ def late_orders_report(orders: DataFrame) -> DataFrame:
     )
 
 
+# Check SQL (DuckDB): per window and region, the orders and revenue the windowed job drops as late.
+LATE_ORDERS_BY_WINDOW_SQL = """
+WITH late AS (""" + LATE_ORDERS_SQL + """)
+SELECT make_timestamp((epoch_ms(event_time) // 60000) * 60000 * 1000) AS window_start,
+       make_timestamp((epoch_ms(event_time) // 60000 + 1) * 60000 * 1000) AS window_end,
+       region, COUNT(*) AS late_orders, CAST(SUM(amount) AS DECIMAL(18,2)) AS late_amount
+FROM late GROUP BY ALL
+"""
+
+
+def late_orders_by_window(orders: DataFrame, window: str = REVENUE_WINDOW) -> DataFrame:
+    """Per window and region, how many orders and how much revenue the windowed job drops as late."""
+    late = late_rows(orders, window=window)
+    grouped = late.groupBy(F.window("event_time", window).alias("window"), "region").agg(
+        F.count(F.lit(1)).alias("late_orders"), F.sum("amount").cast("decimal(18,2)").alias("late_amount")
+    )
+    return grouped.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "region", "late_orders", "late_amount",
+    )
+
+
 def slots_with_late_rows(orders: DataFrame, slot: Column, arrival_col: str = "ingest_time",
                          size: str = ARRIVAL_BATCH, window: str = REVENUE_WINDOW,
                          delay: str = WATERMARK_DELAY) -> set[str]:

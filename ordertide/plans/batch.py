@@ -75,3 +75,11 @@ def late_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     prepare_session(spark)
     return report(order_events(spark, base_dir))
+
+
+def late_orders_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per one-minute window and region: orders and revenue dropped as late under hourly arrival batches."""
+    from ordertide.operators.lateness import late_orders_by_window as by_window
+
+    prepare_session(spark)
+    return by_window(order_events(spark, base_dir))

@@ -17,6 +17,14 @@ def test_late_orders_match_duckdb_sql(spark, scale):
     assert_same_rows(batch.late_orders_report(spark, base), base, lateness.LATE_ORDERS_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_orders_by_window_match_duckdb_sql(spark, scale):
+    from tests.conftest import data_dir
+
+    base = data_dir(scale)
+    assert_same_rows(batch.late_orders_by_window(spark, base), base, lateness.LATE_ORDERS_BY_WINDOW_SQL)
+
+
 def test_scripted_arrivals(spark):
     # Made-up arrivals: one hourly batch per step; all times on 2024-01-01 UTC.
     t = lambda h, m, s, ms=0: dt.datetime(2024, 1, 1, h, m, s, ms * 1000)
