@@ -21,6 +21,18 @@ JSON_WRITE_OPTIONS = {
 }
 JSON_READ_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
+# Check SQL (DuckDB): the exact message text of every landed order.
+ENCODE_ORDERS_JSON_SQL = """
+SELECT '{"order_id":' || coalesce(to_json(order_id)::VARCHAR, 'null')
+    || ',"customer_id":' || coalesce(to_json(customer_id)::VARCHAR, 'null')
+    || ',"product_id":' || coalesce(to_json(product_id)::VARCHAR, 'null')
+    || ',"amount":' || coalesce(CAST(amount AS VARCHAR), 'null')
+    || ',"region":' || coalesce(to_json(region)::VARCHAR, 'null')
+    || ',"event_time":' || coalesce('"' || strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%g') || 'Z"', 'null')
+    || '}' AS value
+FROM order_events
+"""
+
 
 def json_text(*columns: str | Column) -> Column:
     """One JSON object with the given columns as fields, in the given order."""

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.decode import ingest_orders
@@ -44,6 +45,15 @@ def test_encoded_orders_decode_to_the_same_rows(spark):
     assert decoded.exceptAll(events).count() == 0 and events.exceptAll(decoded).count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encoded_text_matches_duckdb_sql(spark, scale):
+    from ordertide.functions.encode import ENCODE_ORDERS_JSON_SQL
+    from tests.helpers import assert_same_rows
+
+    base = data_dir(scale)
+    assert_same_rows(batch.encode_orders_json(spark, base), base, ENCODE_ORDERS_JSON_SQL)
+
+
 def test_message_format(spark):
     # Made-up order rows for the test, with NULLs, a negative amount and non-ASCII text.
     rows = [("o-1", "c‐001 ", None, Decimal("-3.00"), "nørth \"x\"", dt.datetime(2026, 3, 10, 13, 0, 15, 100000)),
