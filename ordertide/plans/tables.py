@@ -69,7 +69,16 @@ class VersionedTable:
         self.spark = spark
         self.name = _checked(name)
         self.root = root.rstrip("/")
-        self.version = -1
+
+    @property
+    def version(self) -> int:
+        """The version the table points at now; -1 when it does not exist yet."""
+        if not self.spark.catalog.tableExists(self.name):
+            return -1
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'")
+        location = details.first()["data_type"]
+        found = re.search(r"/version=(\d+)/?$", location or "")
+        return int(found.group(1)) if found else -1
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -84,5 +93,4 @@ class VersionedTable:
             self.spark.catalog.refreshTable(self.name)
         else:
             self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
-        self.version = version
         return self.read()

@@ -57,3 +57,6 @@ def test_versioned_table_switches_whole_versions(spark):
     second = table.commit(spark.range(5).where("id >= 3"))
     assert sorted(r.id for r in second.collect()) == [3, 4]
     assert sorted(r.id for r in spark.table("versioned_probe").collect()) == [3, 4]
+    again = VersionedTable(spark, "versioned_probe", table.root)  # a later job over the same table
+    assert again.version == 1
+    assert again.commit(spark.range(1)).count() == 1 and again.version == 2

@@ -136,3 +136,25 @@ def test_console_sink_shows_a_stream(spark):
     query = start(ConsoleSink(num_rows=10).writer(stream), f"{run}/checkpoint")
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] == 3
+
+
+def test_live_query_keeps_up_with_files_landing(spark):
+    base = data_dir("sf0.001")
+    run = new_run_dir(spark, "live_query")
+    topic = spark.read.parquet(f"{base}/order_messages.parquet")
+    parts = topic.randomSplit([1.0, 1.0, 1.0], seed=11)
+    sink = ChangelogFolderSink(f"{run}/totals", ("customer_id",))
+    parts[0].write.parquet(f"{run}/topic/part=0")
+    stream = LandedTopic(f"{run}/topic").read_stream(spark)
+    query = start(sink.writer(customer_totals_stream(stream), "update"), f"{run}/checkpoint",
+                  available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for i, part in enumerate(parts[1:], start=1):
+            part.write.parquet(f"{run}/topic/part={i}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    got = customer_changelog_latest(sink.records(spark))
+    want = customer_totals(ingest_orders(topic))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
