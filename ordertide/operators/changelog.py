@@ -123,14 +123,17 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
         & (F.col("r.text").isNull() | _is_object(F.col("r.v"), F.col("r.text")))
     )
     key_columns, required = decode_key(F.col("r.k"))
-    keyed = usable.select("log_offset", *key_columns, F.col("r.v").alias("v"), F.col("r.text").alias("text"))
+    # Only the parsed fields and a deletion flag travel through the shuffle, not the message text.
+    keyed = usable.select(
+        "log_offset", *key_columns, F.col("r.v").alias("v"), F.col("r.text").isNull().alias("deleted")
+    )
     for name in required:
         keyed = keyed.where(F.col(name).isNotNull())
-    names = [c for c in keyed.columns if c not in ("log_offset", "v", "text")]
+    names = [c for c in keyed.columns if c not in ("log_offset", "v", "deleted")]
     latest = keyed.groupBy(*names).agg(
-        F.max_by(F.struct("text", "v"), "log_offset").alias("latest")
+        F.max_by(F.struct("deleted", "v"), "log_offset").alias("latest")
     )
-    return latest.where(F.col("latest.text").isNotNull()).select(*names, F.col("latest.v").alias("value"))
+    return latest.where(~F.col("latest.deleted")).select(*names, F.col("latest.v").alias("value"))
 
 
 def _customer_key(k: Column):
