@@ -158,3 +158,35 @@ def test_live_query_keeps_up_with_files_landing(spark):
     got = customer_changelog_latest(sink.records(spark))
     want = customer_totals(ingest_orders(topic))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("sink_kind", ["raw_table", "json_files"])
+def test_file_sinks_resume_without_loss_or_repeats(spark, sink_kind):
+    from ordertide.schema import ORDER_SCHEMA as SCHEMA
+    from ordertide.streaming.jobs import orders_stream, run_to_end
+    from ordertide.streaming.sinks import JsonFilesSink, ParquetTableSink
+
+    base = data_dir("sf0.001")
+    run = new_run_dir(spark, f"resume_{sink_kind}")
+    topic = spark.read.parquet(f"{base}/order_messages.parquet")
+    first, second = topic.randomSplit([1.0, 1.0], seed=5)
+    source = LandedTopic(f"{run}/topic")
+
+    def job():
+        records = source.read_stream(spark)
+        if sink_kind == "raw_table":
+            return ParquetTableSink(f"{run}/out").writer(records)
+        return JsonFilesSink(f"{run}/out").writer(orders_stream(records))
+
+    first.write.parquet(f"{run}/topic/part=0")
+    run_to_end(job(), f"{run}/checkpoint")
+    run_to_end(job(), f"{run}/checkpoint")  # a restart with nothing new adds nothing
+    second.write.parquet(f"{run}/topic/part=1")
+    run_to_end(job(), f"{run}/checkpoint")
+
+    if sink_kind == "raw_table":
+        got, want = spark.read.parquet(f"{run}/out"), topic
+    else:
+        got, want = JsonFilesSink(f"{run}/out").read(spark, SCHEMA), ingest_orders(topic)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
