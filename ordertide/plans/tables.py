@@ -36,6 +36,18 @@ def create_table_if_not_exists(spark: SparkSession, name: str, schema: StructTyp
     return True
 
 
+def declare_view_if_not_exists(df: DataFrame, name: str) -> bool:
+    """Name a DataFrame (batch or stream) for SQL; do nothing if ``name`` exists.
+
+    Temporary views accept no ``IF NOT EXISTS``, so the catalog is asked first.
+    Returns True when the view was created by this call.
+    """
+    if df.sparkSession.catalog.tableExists(_checked(name)):
+        return False
+    df.createTempView(name)
+    return True
+
+
 def insert_into(df: DataFrame, name: str) -> None:
     """Append the rows of ``df`` to the table ``name`` (columns by position, as declared)."""
     df.write.insertInto(_checked(name))

@@ -17,3 +17,33 @@ def test_declare_insert_drop_keeps_the_files(spark):
     assert not drop_table_if_exists(spark, "lifecycle_totals")
     assert not spark.catalog.tableExists("lifecycle_totals")
     assert spark.read.schema(CUSTOMER_TOTALS_SCHEMA).parquet(location).count() == 2
+
+
+def test_sql_over_a_streaming_view(spark):
+    from ordertide.config import new_run_dir
+    from ordertide.functions.decode import ingest_orders
+    from ordertide.operators.aggregates import customer_totals
+    from ordertide.operators.changelog import customer_changelog_latest
+    from ordertide.plans.tables import declare_view_if_not_exists
+    from ordertide.sources.topic import landed_topic
+    from ordertide.streaming.jobs import run_to_end, topic_orders
+    from ordertide.streaming.sinks import ChangelogFolderSink
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    orders = topic_orders(landed_topic(base, "order_messages").read_stream(spark))
+    assert declare_view_if_not_exists(orders, "orders_raw_stream")
+    assert not declare_view_if_not_exists(orders, "orders_raw_stream")
+    totals = spark.sql("""
+        SELECT customer_id, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(18, 2)) AS total_amount,
+               MAX(event_time) AS last_event_time
+        FROM orders_raw_stream GROUP BY customer_id
+    """)
+    assert totals.isStreaming
+    run = new_run_dir(spark, "sql_over_stream")
+    sink = ChangelogFolderSink(f"{run}/totals", ("customer_id",))
+    run_to_end(sink.writer(totals, "update"), f"{run}/checkpoint")
+    spark.catalog.dropTempView("orders_raw_stream")
+    got = customer_changelog_latest(sink.records(spark))
+    want = customer_totals(ingest_orders(spark.read.parquet(f"{base}/order_messages.parquet")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
