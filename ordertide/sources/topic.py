@@ -22,22 +22,33 @@ from ordertide.schema import TOPIC_COLUMNS, TOPIC_RECORD_SCHEMA
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, read from the earliest offset of every partition."""
+    """A Kafka topic, read from the earliest offset of every partition.
+
+    Each query gets its own consumer group (named from ``group_id_prefix``), so
+    every job sees every record.  ``max_offsets_per_trigger`` bounds a
+    micro-batch when a job starts on a long backlog.
+    """
 
     bootstrap_servers: str
     topic: str
+    group_id_prefix: str = "ordertide"
+    max_offsets_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
 
+    def stream_options(self) -> dict:
+        opts = {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "true",
+            "groupIdPrefix": self.group_id_prefix,
+        }
+        if self.max_offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        return {**opts, **self.options}
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "true")
-            .options(**self.options)
-        )
-        return _from_kafka_columns(reader.load())
+        return _from_kafka_columns(spark.readStream.format("kafka").options(**self.stream_options()).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = (

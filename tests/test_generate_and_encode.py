@@ -82,3 +82,12 @@ def test_kafka_records_take_the_topic_record_shape(spark):
     got = sorted(tuple(r) for r in records.collect())
     assert got == [(0, 7, dt.datetime(2026, 3, 2, 10, 0, 1), None, None),
                    (2, 41, dt.datetime(2026, 3, 2, 10, 0, 0, 123000), '{"customer_id":"c-1"}', '{"order_id":"o-1"}')]
+
+
+def test_kafka_reader_options():
+    from ordertide.sources.topic import KafkaTopic
+
+    opts = KafkaTopic("broker:9092", "orders_raw", group_id_prefix="orders-by-customer",
+                      max_offsets_per_trigger=50000).stream_options()
+    assert opts["subscribe"] == "orders_raw" and opts["startingOffsets"] == "earliest"
+    assert opts["groupIdPrefix"] == "orders-by-customer" and opts["maxOffsetsPerTrigger"] == "50000"
