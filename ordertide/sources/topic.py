@@ -26,13 +26,16 @@ class KafkaTopic:
 
     Each query gets its own consumer group (named from ``group_id_prefix``), so
     every job sees every record.  ``max_offsets_per_trigger`` bounds a
-    micro-batch when a job starts on a long backlog.
+    micro-batch when a job starts on a long backlog.  ``min_partitions`` lets
+    Spark split a large topic partition over several tasks, so one hot
+    partition does not become one slow task.
     """
 
     bootstrap_servers: str
     topic: str
     group_id_prefix: str = "ordertide"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
     def stream_options(self) -> dict:
@@ -45,6 +48,8 @@ class KafkaTopic:
         }
         if self.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
         return {**opts, **self.options}
 
     def read_stream(self, spark: SparkSession) -> DataFrame:

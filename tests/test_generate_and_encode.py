@@ -88,6 +88,7 @@ def test_kafka_reader_options():
     from ordertide.sources.topic import KafkaTopic
 
     opts = KafkaTopic("broker:9092", "orders_raw", group_id_prefix="orders-by-customer",
-                      max_offsets_per_trigger=50000).stream_options()
+                      max_offsets_per_trigger=50000, min_partitions=64).stream_options()
     assert opts["subscribe"] == "orders_raw" and opts["startingOffsets"] == "earliest"
     assert opts["groupIdPrefix"] == "orders-by-customer" and opts["maxOffsetsPerTrigger"] == "50000"
+    assert opts["minPartitions"] == "64"
