@@ -25,12 +25,23 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.encode import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, json_text, upsert_records
-from ordertide.schema import TOPIC_COLUMNS
+from ordertide.schema import TOPIC_COLUMNS, TOPIC_RECORD_SCHEMA
+
+
+def read_folder(spark: SparkSession, folder: str, fmt: str, schema, options: dict | None = None) -> DataFrame:
+    """Read a sink's folder with a declared schema; an empty table if nothing was written yet."""
+    try:
+        return spark.read.format(fmt).schema(schema).options(**(options or {})).load(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def changelog_records(rows: DataFrame, key_columns: tuple[str, ...], sequence: int) -> DataFrame:
@@ -58,13 +69,9 @@ class ChangelogFolderSink:
     def writer(self, rows: DataFrame, output_mode: str) -> DataStreamWriter:
         return rows.writeStream.outputMode(output_mode).foreachBatch(self.write_batch)
 
-    def write_snapshot(self, rows: DataFrame, sequence: int) -> None:
-        """Write a batch table of rows as one changelog step (for example an initial load)."""
-        self.write_batch(rows, sequence)
-
     def records(self, spark: SparkSession) -> DataFrame:
-        """Every record written so far, as topic records."""
-        return spark.read.parquet(self.folder).select(*TOPIC_COLUMNS)
+        """Every record written so far, as topic records (none if no batch has run yet)."""
+        return read_folder(spark, self.folder, "parquet", TOPIC_RECORD_SCHEMA).select(*TOPIC_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -127,7 +134,7 @@ class JsonFilesSink:
         )
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        return spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(self.folder)
+        return read_folder(spark, self.folder, "json", schema, JSON_READ_OPTIONS)
 
 
 @dataclass(frozen=True)

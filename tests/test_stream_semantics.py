@@ -190,3 +190,14 @@ def test_file_sinks_resume_without_loss_or_repeats(spark, sink_kind):
         got, want = JsonFilesSink(f"{run}/out").read(spark, SCHEMA), ingest_orders(topic)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_topic_gives_empty_tables(spark):
+    import os
+
+    run = new_run_dir(spark, "empty_topic")
+    os.makedirs(f"{run}/topic", exist_ok=True)
+    sink = ChangelogFolderSink(f"{run}/totals", ("customer_id",))
+    stream = LandedTopic(f"{run}/topic").read_stream(spark)
+    start(sink.writer(customer_totals_stream(stream), "update"), f"{run}/checkpoint").awaitTermination()
+    assert customer_changelog_latest(sink.records(spark)).count() == 0
