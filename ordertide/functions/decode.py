@@ -63,10 +63,12 @@ def decode_order_messages(records: DataFrame, value_col: str = "msg_value") -> D
     is_object = raw.isNotNull() & raw[CORRUPT_FIELD].isNull() & is_single_json_text(value)
     all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in ORDER_COLUMNS])
     conversion_failed = raw["amount"].isNotNull() | raw["event_time"].isNotNull()
+    # Kept records are tested first: most records are kept, and a kept record
+    # is never blank, so the remaining tests run on rejected records only.
     status = (
-        F.when(is_blank(value), F.lit(REASON_EMPTY))
-        .when(is_object & ~(all_null & conversion_failed), F.lit(KEPT))
+        F.when(is_object & ~(all_null & conversion_failed), F.lit(KEPT))
         .when(is_object, F.lit(REASON_NO_FIELDS))
+        .when(is_blank(value), F.lit(REASON_EMPTY))
         .when(~is_strict_json(value), F.lit(REASON_NOT_JSON))
         .otherwise(F.lit(REASON_NOT_OBJECT))
     )
