@@ -52,18 +52,29 @@ class ArrivalReplay:
     schema: StructType
 
     @classmethod
-    def stage(cls, history: DataFrame, arrival_col: str, size: str, folder: str) -> ArrivalReplay:
+    def stage(cls, history: DataFrame, arrival_col: str, size: str, folder: str,
+              cluster: bool = False) -> ArrivalReplay:
         """Copy ``history`` to ``folder``, partitioned by the ``size`` slot of ``arrival_col``."""
-        return cls.stage_by(history, arrival_slot(arrival_col, size), folder)
+        order = F.col(arrival_col) if cluster else None
+        return cls.stage_by(history, arrival_slot(arrival_col, size), folder, cluster_by=order)
 
     @classmethod
-    def stage_by(cls, history: DataFrame, slot: Column, folder: str) -> ArrivalReplay:
+    def stage_by(cls, history: DataFrame, slot: Column, folder: str,
+                 cluster_by: Column | None = None) -> ArrivalReplay:
         """Copy ``history`` to ``folder``, partitioned by ``slot`` (text that sorts in arrival order).
 
-        One distributed write; each task writes the slots its rows fall in.
+        One distributed write; each task writes the slots its rows fall in,
+        which is few when the history is stored in arrival order (as landed
+        topics are).  For a history in another order, pass ``cluster_by``
+        (the arrival column): rows are first range-partitioned by slot and
+        that column, one shuffle that bounds the files to about one per task
+        and spreads a crowded slot over many tasks.
         """
         spark = history.sparkSession
-        history.withColumn(SLOT_COLUMN, slot).write.partitionBy(SLOT_COLUMN).parquet(folder)
+        staged = history.withColumn(SLOT_COLUMN, slot)
+        if cluster_by is not None:
+            staged = staged.repartitionByRange(F.col(SLOT_COLUMN), cluster_by)
+        staged.write.partitionBy(SLOT_COLUMN).parquet(folder)
         # One value per slot (168 for a week of hours): small enough to list.
         staged = spark.read.parquet(folder)
         slots = tuple(sorted(str(r[0]) for r in staged.select(SLOT_COLUMN).distinct().collect()))

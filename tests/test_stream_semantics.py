@@ -201,3 +201,13 @@ def test_empty_topic_gives_empty_tables(spark):
     stream = LandedTopic(f"{run}/topic").read_stream(spark)
     start(sink.writer(customer_totals_stream(stream), "update"), f"{run}/checkpoint").awaitTermination()
     assert customer_changelog_latest(sink.records(spark)).count() == 0
+
+
+def test_clustered_staging_keeps_every_row(spark):
+    base = data_dir("sf0.001")
+    events = spark.read.parquet(f"{base}/order_events.parquet").orderBy("customer_id")  # not in arrival order
+    run = new_run_dir(spark, "clustered_staging")
+    replay = ArrivalReplay.stage(events, "ingest_time", "1 hour", f"{run}/arrivals", cluster=True)
+    staged = spark.read.parquet(f"{run}/arrivals").drop("arrival_slot")
+    assert staged.count() == events.count() and staged.exceptAll(events).count() == 0
+    assert len(replay.slots) == events.select(F.date_trunc("hour", "ingest_time")).distinct().count()
