@@ -73,12 +73,12 @@ def ingest_quality(records: DataFrame, time_col: str = "log_time", size: str = "
     """Records received, decoded and dropped per ``size`` of broker time, plus kept rows lacking an event time."""
     decoded = decode_order_messages(records.select(time_col, "msg_value"))
     kept = F.col(STATUS) == KEPT
-    hourly = decoded.groupBy(F.window(time_col, size).alias("w")).agg(
+    hourly = decoded.groupBy(F.window(time_col, size).alias("window")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(kept, 1)).alias("kept"),
         F.count(F.when(~kept, 1)).alias("dropped"),
         F.count(F.when(kept & F.col("event_time").isNull(), 1)).alias("null_event_time"),
     )
     return hourly.select(
-        F.col("w.start").alias("hour_start"), "records", "kept", "dropped", "null_event_time"
+        F.col("window.start").alias("hour_start"), "records", "kept", "dropped", "null_event_time"
     )
