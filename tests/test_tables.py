@@ -9,7 +9,7 @@ def test_declare_insert_drop_keeps_the_files(spark):
     location = f"{new_run_dir(spark, 'table_lifecycle')}/totals"
     assert create_table_if_not_exists(spark, "lifecycle_totals", CUSTOMER_TOTALS_SCHEMA, location)
     assert not create_table_if_not_exists(spark, "lifecycle_totals", CUSTOMER_TOTALS_SCHEMA, location)
-    rows = spark.createDataFrame([("c-1", 2, None, None)], CUSTOMER_TOTALS_SCHEMA)
+    rows = spark.createDataFrame([("c-1", 2, None, None)], CUSTOMER_TOTALS_SCHEMA)  # a made-up totals row
     insert_into(rows, "lifecycle_totals")
     insert_into(rows, "lifecycle_totals")
     assert spark.table("lifecycle_totals").count() == 2
