@@ -1,18 +1,22 @@
-"""Event-time jobs replayed in hourly arrival batches over whole tables (slow: one run per hour)."""
+"""Event-time jobs replayed in hourly arrival batches over whole tables (slow: one run per hour with late rows)."""
 
 from __future__ import annotations
 
+import pytest
+
 from ordertide.plans import streaming as jobs
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
 
-def test_orders_per_minute_stream_matches_duckdb_sql(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_orders_per_minute_stream_matches_duckdb_sql(spark, scale):
+    base = data_dir(scale)
     assert_same_rows(jobs.orders_per_minute_stream(spark, base), base, jobs.ORDERS_PER_MINUTE_STREAM_SQL)
 
 
-def test_revenue_by_region_window_job_matches_duckdb_sql(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_revenue_by_region_window_job_matches_duckdb_sql(spark, scale):
+    base = data_dir(scale)
     assert_same_rows(jobs.revenue_by_region_window_job(spark, base), base,
                      jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL)
