@@ -9,6 +9,8 @@ costs one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +103,11 @@ def _is_object(parsed: Column, text: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & is_single_json_text(text)
 
 
+KeyDecoder = Callable[[Column], tuple[list[Column], tuple[str, ...]]]
+
+
 def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields: tuple[str, ...],
-                  decode_key) -> DataFrame:
+                  decode_key: KeyDecoder) -> DataFrame:
     """Current value per decoded key of an upsert topic, deletions removed.
 
     ``decode_key`` maps the key's parsed text fields to ``(columns, required)``:
