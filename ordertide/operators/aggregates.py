@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.keys import JOIN_COLUMNS, key_from_join_columns, null_safe_key
 from ordertide.schema import REVENUE_WINDOW, TOTAL_TYPE
 
 # Check SQL (DuckDB) for the batch aggregates below.  Views carry the table names.
@@ -82,6 +83,14 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(order_count(), total_amount(), last_event_time())
 
 
+def customer_totals_keyed(orders: DataFrame) -> DataFrame:
+    """``customer_totals`` grouped by the two join columns of ``customer_id`` (kept in front)."""
+    keyed = orders.select(*null_safe_key(F.col("customer_id")), "amount", "event_time")
+    totals = keyed.groupBy(*JOIN_COLUMNS).agg(order_count(), total_amount(), last_event_time())
+    return totals.select(*JOIN_COLUMNS, key_from_join_columns("customer_id"),
+                         "order_count", "total_amount", "last_event_time")
+
+
 def region_totals(orders: DataFrame) -> DataFrame:
     """Order count and revenue per ``region`` over all time, with no window."""
     return orders.groupBy("region").agg(order_count(), total_amount())

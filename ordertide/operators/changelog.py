@@ -22,6 +22,7 @@ from ordertide.functions.json_values import (
     to_event_time,
     to_long,
 )
+from ordertide.functions.keys import JOIN_COLUMNS, key_from_join_columns, null_safe_key
 from ordertide.schema import TOTAL_TYPE
 
 CUSTOMER_KEY_FIELDS = ("customer_id",)
@@ -141,10 +142,6 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
     return latest.where(~F.col("latest.deleted")).select(*names, F.col("latest.v").alias("value"))
 
 
-def _customer_key(k: Column):
-    return [k["customer_id"].alias("customer_id")], ()
-
-
 def _window_key(k: Column):
     return [
         to_event_time(k["window_start"]).alias("window_start"),
@@ -153,18 +150,28 @@ def _window_key(k: Column):
     ], ("window_start", "window_end")
 
 
-def customer_changelog_latest(records: DataFrame) -> DataFrame:
-    """The per-customer totals table that an upsert topic currently holds."""
-    latest = latest_values(records, CUSTOMER_KEY_FIELDS, CUSTOMER_VALUE_FIELDS, _customer_key)
+def _customer_join_key(k: Column):
+    return null_safe_key(k["customer_id"]), ()
+
+
+def customer_changelog_keyed(records: DataFrame) -> DataFrame:
+    """``customer_changelog_latest`` with the two join columns in front, partitioned by them."""
+    latest = latest_values(records, CUSTOMER_KEY_FIELDS, CUSTOMER_VALUE_FIELDS, _customer_join_key)
     v = F.col("value")
     return latest.select(
-        "customer_id",
+        *JOIN_COLUMNS,
+        key_from_join_columns("customer_id"),
         to_long(v["order_count"]).alias("order_count"),
         to_decimal(v["total_amount"], 18, 2).alias("total_amount"),
         to_event_time(v["last_event_time"]).alias("last_event_time"),
     )
 
 
+def customer_changelog_latest(records: DataFrame) -> DataFrame:
+    """The per-customer totals table that an upsert topic currently holds."""
+    return customer_changelog_keyed(records).drop(*JOIN_COLUMNS)
+
+
 def window_changelog_latest(records: DataFrame) -> DataFrame:
     """The per-window regional revenue table that an upsert topic currently holds."""
     latest = latest_values(records, WINDOW_KEY_FIELDS, WINDOW_VALUE_FIELDS, _window_key)

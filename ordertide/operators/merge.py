@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.aggregates import flatten_window, tumbling_window
+from ordertide.functions.keys import JOIN_COLUMNS, JOIN_KEY, key_from_join_columns, with_join_key
+from ordertide.operators.aggregates import customer_totals_keyed, flatten_window, tumbling_window
 from ordertide.operators.changelog import CUSTOMER_CHANGELOG_LATEST_SQL, WINDOW_CHANGELOG_LATEST_SQL
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
 from ordertide.schema import REVENUE_WINDOW, TOTAL_TYPE
@@ -95,20 +96,30 @@ def merge_customer_totals(existing: DataFrame, new_orders: DataFrame) -> DataFra
     Counts add, spend adds over non-NULL values, the latest event time is the
     greater one.  Customers with no new orders keep their row unchanged.
     """
-    new = new_orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("amount").alias("total_amount"),
-        F.max("event_time").alias("last_event_time"),
+    keyed = existing if JOIN_KEY in existing.columns else with_join_key(existing, "customer_id")
+    return merge_keyed_customer_totals(keyed, new_orders).drop(*JOIN_COLUMNS)
+
+
+def merge_keyed_customer_totals(existing: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """``merge_customer_totals`` for an existing table that carries the join columns of ``customer_id``.
+
+    The new orders are aggregated by the same columns, so the join needs no
+    further shuffle on that side (nor on the existing side if it comes
+    straight from an aggregation by them).
+    """
+    new = customer_totals_keyed(new_orders).select(
+        *JOIN_COLUMNS, *[F.col(v).alias(f"n_{v}") for v in CUSTOMER_VALUES]
     )
-    e, n = existing.alias("e"), new.alias("n")
-    joined = e.join(n, _null_safe_on("e", "n", ("customer_id",)), "full_outer")
-    has_new = F.col("n.order_count").isNotNull()
+    old = existing.select(*JOIN_COLUMNS, *[F.col(v).alias(f"e_{v}") for v in CUSTOMER_VALUES])
+    joined = old.join(new, list(JOIN_COLUMNS), "full_outer")
+    has_new = F.col("n_order_count").isNotNull()
     return joined.select(
-        F.when(has_new, F.col("n.customer_id")).otherwise(F.col("e.customer_id")).alias("customer_id"),
-        F.when(has_new, _add_counts(F.col("e.order_count"), F.col("n.order_count")))
-        .otherwise(F.col("e.order_count")).alias("order_count"),
-        _add_amounts(F.col("e.total_amount"), F.col("n.total_amount")).alias("total_amount"),
-        F.greatest(F.col("e.last_event_time"), F.col("n.last_event_time")).alias("last_event_time"),
+        *JOIN_COLUMNS,
+        key_from_join_columns("customer_id"),
+        F.when(has_new, _add_counts(F.col("e_order_count"), F.col("n_order_count")))
+        .otherwise(F.col("e_order_count")).alias("order_count"),
+        _add_amounts(F.col("e_total_amount"), F.col("n_total_amount")).alias("total_amount"),
+        F.greatest(F.col("e_last_event_time"), F.col("n_last_event_time")).alias("last_event_time"),
     )
 
 
@@ -137,17 +148,21 @@ def merge_window_revenue(existing: DataFrame, new_orders: DataFrame, size: str =
 def reconcile_customer_totals(sink: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Customers whose totals differ between ``sink`` and ``recomputed``, or who are on one side only.
 
-    Values compare with NULL equal to NULL; a side where the customer is absent shows NULLs.
+    Values compare with NULL equal to NULL; a side where the customer is absent
+    shows NULLs.  Sides that carry the join columns of ``customer_id`` (as the
+    keyed aggregates do) are joined without a further shuffle.
     """
-    s = sink.select(F.lit(True).alias("present"), "customer_id", *CUSTOMER_VALUES).alias("s")
-    r = recomputed.select(F.lit(True).alias("present"), "customer_id", *CUSTOMER_VALUES).alias("r")
-    joined = s.join(r, _null_safe_on("s", "r", ("customer_id",)), "full_outer")
-    agree = F.col("s.present").isNotNull() & F.col("r.present").isNotNull()
+    sides = []
+    for df, prefix in ((sink, "sink"), (recomputed, "recomputed")):
+        keyed = df if JOIN_KEY in df.columns else with_join_key(df, "customer_id")
+        sides.append(keyed.select(*JOIN_COLUMNS, F.lit(True).alias(f"in_{prefix}"),
+                                  *[F.col(v).alias(f"{prefix}_{v}") for v in CUSTOMER_VALUES]))
+    joined = sides[0].join(sides[1], list(JOIN_COLUMNS), "full_outer")
+    agree = F.col("in_sink").isNotNull() & F.col("in_recomputed").isNotNull()
     for v in CUSTOMER_VALUES:
-        agree = agree & F.col(f"s.{v}").eqNullSafe(F.col(f"r.{v}"))
+        agree = agree & F.col(f"sink_{v}").eqNullSafe(F.col(f"recomputed_{v}"))
     return joined.where(~agree).select(
-        F.when(F.col("s.present").isNotNull(), F.col("s.customer_id"))
-        .otherwise(F.col("r.customer_id")).alias("customer_id"),
-        *[F.col(f"s.{v}").alias(f"sink_{v}") for v in CUSTOMER_VALUES],
-        *[F.col(f"r.{v}").alias(f"recomputed_{v}") for v in CUSTOMER_VALUES],
+        key_from_join_columns("customer_id"),
+        *[f"sink_{v}" for v in CUSTOMER_VALUES],
+        *[f"recomputed_{v}" for v in CUSTOMER_VALUES],
     )

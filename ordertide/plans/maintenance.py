@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.config import new_run_dir, prepare_session
 from ordertide.functions.decode import ingest_orders
-from ordertide.operators.aggregates import customer_totals
-from ordertide.operators.changelog import customer_changelog_latest, window_changelog_latest
+from ordertide.operators.aggregates import customer_totals_keyed
+from ordertide.operators.changelog import customer_changelog_keyed, window_changelog_latest
 from ordertide.operators.merge import (
-    merge_customer_totals as merge_customers,
+    merge_keyed_customer_totals,
     merge_window_revenue as merge_windows,
     reconcile_customer_totals as reconcile,
 )
@@ -33,10 +33,11 @@ def merge_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     switches to the merged version in one atomic catalog update.
     """
     prepare_session(spark)
-    existing = customer_changelog_latest(topic_records(spark, base_dir, "customer_upserts"))
+    existing = customer_changelog_keyed(topic_records(spark, base_dir, "customer_upserts"))
     new_orders = order_events(spark, base_dir)
-    return _merge_into_table(spark, "customer_totals", existing,
-                             lambda current: merge_customers(current, new_orders))
+    merged = _merge_into_table(spark, "customer_totals", existing,
+                               lambda current: merge_keyed_customer_totals(current, new_orders))
+    return merged.select("customer_id", "order_count", "total_amount", "last_event_time")
 
 
 def merge_window_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,6 +56,6 @@ def reconcile_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     that job never drops an order, so its final table equals these totals.
     """
     prepare_session(spark)
-    sink = customer_changelog_latest(topic_records(spark, base_dir, "customer_upserts"))
-    recomputed = customer_totals(ingest_orders(topic_records(spark, base_dir, "order_messages")))
+    sink = customer_changelog_keyed(topic_records(spark, base_dir, "customer_upserts"))
+    recomputed = customer_totals_keyed(ingest_orders(topic_records(spark, base_dir, "order_messages")))
     return reconcile(sink, recomputed)

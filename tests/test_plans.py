@@ -48,3 +48,13 @@ def test_changelog_reduction_combines_per_task(spark):
     plan = executed_plan(changelog.customer_changelog_latest(spark, data_dir("sf0.01")))
     assert "partial_max_by" in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_reconcile_joins_on_the_aggregation_partitioning(spark):
+    from ordertide.plans import maintenance
+
+    df = maintenance.reconcile_customer_totals(spark, data_dir("sf0.01"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [join_key" in final
+    assert final.count("Exchange hashpartitioning") == 2  # one per aggregation, none for the join
