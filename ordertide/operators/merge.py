@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.keys import JOIN_COLUMNS, JOIN_KEY, key_from_join_columns, with_join_key
-from ordertide.operators.aggregates import customer_totals_keyed, flatten_window, tumbling_window
+from ordertide.functions.keys import JOIN_COLUMNS, JOIN_KEY, key_from_join_columns, null_safe_key, with_join_key
+from ordertide.operators.aggregates import customer_totals_keyed, tumbling_window
 from ordertide.operators.changelog import CUSTOMER_CHANGELOG_LATEST_SQL, WINDOW_CHANGELOG_LATEST_SQL
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
 from ordertide.schema import REVENUE_WINDOW, TOTAL_TYPE
@@ -72,14 +72,6 @@ WHERE s.present IS NULL OR r.present IS NULL
 """
 
 
-def _null_safe_on(left: str, right: str, keys: tuple[str, ...]) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _add_counts(existing: Column, new: Column) -> Column:
     return F.coalesce(existing, F.lit(0)) + F.coalesce(new, F.lit(0))
 
@@ -127,21 +119,28 @@ def merge_window_revenue(existing: DataFrame, new_orders: DataFrame, size: str =
     """Existing per-window regional revenue updated with ``new_orders``; new windows inserted.
 
     New orders without an event time are left out; lateness plays no part.
+    Both sides are keyed by window start, window end and the NULL-safe pair
+    of ``region``; the new orders are aggregated by exactly those columns, so
+    their side of the join needs no further shuffle.
     """
-    keys = ("window_start", "window_end", "region")
-    new = flatten_window(
+    window = tumbling_window(size)
+    new = (
         new_orders.where(F.col("event_time").isNotNull())
-        .groupBy(tumbling_window(size), "region")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount")),
-        "region", "order_count", "total_amount",
+        .select(window.start.alias("window_start"), window.end.alias("window_end"),
+                *null_safe_key(F.col("region")), "amount")
+        .groupBy("window_start", "window_end", *JOIN_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n_order_count"), F.sum("amount").alias("n_total_amount"))
     )
-    e, n = existing.alias("e"), new.alias("n")
-    joined = e.join(n, _null_safe_on("e", "n", keys), "full_outer")
-    has_new = F.col("n.order_count").isNotNull()
+    old = with_join_key(existing, "region").select(
+        "window_start", "window_end", *JOIN_COLUMNS,
+        F.col("order_count").alias("e_order_count"), F.col("total_amount").alias("e_total_amount"),
+    )
+    keys = ["window_start", "window_end", *JOIN_COLUMNS]
+    joined = old.join(new, keys, "full_outer")
     return joined.select(
-        *[F.when(has_new, F.col(f"n.{k}")).otherwise(F.col(f"e.{k}")).alias(k) for k in keys],
-        _add_counts(F.col("e.order_count"), F.col("n.order_count")).alias("order_count"),
-        _add_amounts(F.col("e.total_amount"), F.col("n.total_amount")).alias("total_amount"),
+        "window_start", "window_end", key_from_join_columns("region"),
+        _add_counts(F.col("e_order_count"), F.col("n_order_count")).alias("order_count"),
+        _add_amounts(F.col("e_total_amount"), F.col("n_total_amount")).alias("total_amount"),
     )
 
 
