@@ -2,7 +2,9 @@
 
 New orders are aggregated per key first, so the join sees at most one row
 per key on each side: a hot customer costs one row, not its order history.
-Keys match exactly, NULL matching NULL (``<=>``).
+Keys match exactly, NULL matching NULL: both sides carry the key as a pair
+of never-NULL columns (``ordertide.functions.keys``), so the full outer join
+is a plain equi-join that reuses the partitioning of the aggregations.
 """
 
 from __future__ import annotations
