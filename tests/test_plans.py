@@ -58,3 +58,21 @@ def test_reconcile_joins_on_the_aggregation_partitioning(spark):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "SortMergeJoin [join_key" in final
     assert final.count("Exchange hashpartitioning") == 2  # one per aggregation, none for the join
+
+
+def test_streaming_totals_combine_before_the_state_store(spark, capsys):
+    from ordertide.config import new_run_dir
+    from ordertide.sources.topic import landed_topic
+    from ordertide.streaming.jobs import customer_totals_stream, start
+    from ordertide.streaming.sinks import ChangelogFolderSink
+
+    run = new_run_dir(spark, "streaming_plan")
+    sink = ChangelogFolderSink(f"{run}/totals", ("customer_id",))
+    records = landed_topic(data_dir("sf0.001"), "order_messages").read_stream(spark)
+    query = start(sink.writer(customer_totals_stream(records), "update"), f"{run}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "partial_count(1)" in plan
+    assert plan.index("partial_count(1)") > plan.index("StateStoreSave")  # the partial aggregate feeds the store
+    assert not any(node in plan for node in PYTHON_NODES)
