@@ -30,7 +30,8 @@ from ordertide.llm.storage import Workspace, free_name
 HASH_SEED = 42
 # Fingerprints that only shape the upper tree (where to split); every fingerprint is searched.
 SHAPE_SAMPLE = 4096
-SHARD_SIZE = 20_000
+# Fingerprints per task: half a megabyte. Larger shards have less boundary to copy.
+SHARD_SIZE = 1 << 16
 LEAF_SIZE = 768
 # Share of a node that its larger child receives, band included, for random fingerprints and three bits.
 SHRINK = 0.64
