@@ -15,7 +15,16 @@ from tokenizers import Tokenizer
 GAPS = re.compile(r"[ \n\t\r]+")
 # Words whose ids a Python worker keeps between batches; others are encoded anew.
 REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 64
+WORDS_PER_CALL = 256
+
+
+class KnownWords(dict):
+    """Ids by word; words beyond the bound are held apart for one batch."""
+
+    passing: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.passing[word]
 
 
 class TextEncoder:
@@ -30,7 +39,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], dtype="<u4").tobytes()
         self.words_apart = words_apart
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = KnownWords({"": b""})
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, from a few words per call told apart by where their tokens lie."""
@@ -55,8 +64,7 @@ class TextEncoder:
         new = self._encode_words(list({w for words in split for w in words}.difference(known)))
         if len(known) + len(new) <= REMEMBERED_WORDS:
             known.update(new)
-        else:
-            known = {**new, **{w: known[w] for words in split for w in words if w in known}}
+        known.passing = new
         return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
 
 
@@ -72,7 +80,7 @@ def encoder(path: str, end_id: int, words_apart: bool) -> TextEncoder:
     return _ENCODERS[key]
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[slice]:
+def bounded_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[slice]:
     """Consecutive row ranges of at most ``max_bytes`` of text each (or one longer text)."""
     start, held = 0, 0
     for i, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
