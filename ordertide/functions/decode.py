@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.json_values import (
     CORRUPT_FIELD,
+    STRICT_TIMESTAMP_TEXT,
     is_blank,
     is_single_json_text,
     is_strict_json,
@@ -42,7 +43,7 @@ def _typed_order_columns(raw: Column) -> list[Column]:
         raw["product_id"].alias("product_id"),
         to_decimal(raw["amount"], 10, 2).alias("amount"),
         raw["region"].alias("region"),
-        to_event_time(raw["event_time"]).alias("event_time"),
+        to_event_time(raw["event_time"], STRICT_TIMESTAMP_TEXT).alias("event_time"),
     ]
 
 

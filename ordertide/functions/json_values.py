@@ -28,7 +28,10 @@ STRICT_JSON_OPTIONS = {
 
 # Text accepted as an event time: ISO-8601 with 'T' or a space, optional
 # fraction, optional 'Z' or +hh:mm offset (no zone means UTC).
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+# The same for messages: 'T' needs a zone, a space excludes one.
+STRICT_TIMESTAMP_TEXT = (r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})"
+                         r"| \d{2}:\d{2}:\d{2}(\.\d{1,9})?)\z")
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 BLANK_TEXT = r"^\s*$"
 
@@ -53,10 +56,13 @@ def is_single_json_text(value: Column) -> Column:
     """True when ``value`` is exactly one JSON value with only white space around it.
 
     Wrapping the text in brackets turns trailing content (a second value, stray
-    characters) into a second array element or a syntax error.
+    characters) into a second array element or a syntax error.  Text after the
+    array's end goes unread, so a value that closes the bracket itself is told by
+    a second wrapping, in which one more element must follow it.
     """
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == F.lit(1)
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == F.lit(2)
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def is_strict_json(value: Column) -> Column:
@@ -84,12 +90,12 @@ def to_long(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
-def to_event_time(text: Column) -> Column:
+def to_event_time(text: Column, pattern: str = TIMESTAMP_TEXT) -> Column:
     """Timestamp text as a UTC instant truncated to milliseconds; NULL if not a timestamp.
 
     Accepts ISO-8601 with 'Z' or an offset, and ``yyyy-MM-dd HH:mm:ss[.fff]``,
-    which is read as UTC whatever the session zone.
+    which is read as UTC whatever the session zone.  ``pattern`` narrows the notations.
     """
     zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
     instant = zoned.try_cast("timestamp")
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.date_trunc("millisecond", instant))
+    return F.when(text.rlike(pattern), F.date_trunc("millisecond", instant))

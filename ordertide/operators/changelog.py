@@ -113,9 +113,9 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
 
     ``decode_key`` maps the key's parsed text fields to ``(columns, required)``:
     the typed key columns, and the names among them that must not be NULL (a
-    record whose key lacks one is skipped).  Records whose key or non-NULL
-    value is not a JSON object are skipped too.  Returns the typed key columns
-    and ``value``, the text fields of the winning value.
+    record whose key lacks one is skipped).  Records are skipped too if their key or
+    non-NULL value is not a JSON object, or if the key has none of ``key_fields``.
+    Returns the typed key columns and the typed ``value_fields``.
     """
     key = parse_text_fields(F.col("msg_key"), key_fields)
     value = parse_text_fields(F.col("msg_value"), value_fields)
@@ -124,22 +124,31 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
         F.explode(F.array(F.struct(key.alias("k"), value.alias("v"), F.col("msg_value").alias("text"),
                                    F.col("msg_key").alias("key_text")))).alias("r"),
     )
+    # A key that is NULL in every field may name them, or be the key of something else.
+    named = F.arrays_overlap(F.json_object_keys("r.key_text"), F.array(*map(F.lit, key_fields)))
     usable = parsed.where(
         _is_object(F.col("r.k"), F.col("r.key_text"))
         & (F.col("r.text").isNull() | _is_object(F.col("r.v"), F.col("r.text")))
+        & (F.coalesce(*(F.col("r.k")[name] for name in key_fields)).isNotNull() | named)
     )
     key_columns, required = decode_key(F.col("r.k"))
-    # Only the parsed fields and a deletion flag travel through the shuffle, not the message text.
-    keyed = usable.select(
-        "log_offset", *key_columns, F.col("r.v").alias("v"), F.col("r.text").isNull().alias("deleted")
-    )
+    typed = [VALUE_TYPES[name](F.col("r.v")[name]).alias(name) for name in value_fields if name in VALUE_TYPES]
+    keyed = usable.select("log_offset", *key_columns, *typed, F.col("r.text").isNull().alias("deleted"))
     for name in required:
         keyed = keyed.where(F.col(name).isNotNull())
-    names = [c for c in keyed.columns if c not in ("log_offset", "v", "deleted")]
-    latest = keyed.groupBy(*names).agg(
-        F.max_by(F.struct("deleted", "v"), "log_offset").alias("latest")
-    )
-    return latest.where(~F.col("latest.deleted")).select(*names, F.col("latest.v").alias("value"))
+    values = [name for name in value_fields if name in VALUE_TYPES]
+    names = [c for c in keyed.columns if c not in ("log_offset", "deleted", *values)]
+    # One reduction per column: numbers, times and flags fit a hash aggregate, which needs no sort.
+    latest = keyed.groupBy(*names).agg(*(F.max_by(name, "log_offset").alias(name) for name in ("deleted", *values)))
+    return latest.where("NOT deleted").select(*names, *values)
+
+
+# How the value fields of upsert topics are read; fields not listed repeat the key.
+VALUE_TYPES = {
+    "order_count": to_long,
+    "total_amount": lambda text: to_decimal(text, 18, 2),
+    "last_event_time": to_event_time,
+}
 
 
 def _window_key(k: Column):
@@ -157,14 +166,7 @@ def _customer_join_key(k: Column):
 def customer_changelog_keyed(records: DataFrame) -> DataFrame:
     """``customer_changelog_latest`` with the two join columns in front, partitioned by them."""
     latest = latest_values(records, CUSTOMER_KEY_FIELDS, CUSTOMER_VALUE_FIELDS, _customer_join_key)
-    v = F.col("value")
-    return latest.select(
-        *JOIN_COLUMNS,
-        key_from_join_columns("customer_id"),
-        to_long(v["order_count"]).alias("order_count"),
-        to_decimal(v["total_amount"], 18, 2).alias("total_amount"),
-        to_event_time(v["last_event_time"]).alias("last_event_time"),
-    )
+    return latest.select(*JOIN_COLUMNS, key_from_join_columns("customer_id"), "order_count", "total_amount", "last_event_time")
 
 
 def customer_changelog_latest(records: DataFrame) -> DataFrame:
@@ -174,13 +176,7 @@ def customer_changelog_latest(records: DataFrame) -> DataFrame:
 
 def window_changelog_latest(records: DataFrame) -> DataFrame:
     """The per-window regional revenue table that an upsert topic currently holds."""
-    latest = latest_values(records, WINDOW_KEY_FIELDS, WINDOW_VALUE_FIELDS, _window_key)
-    v = F.col("value")
-    return latest.select(
-        "window_start", "window_end", "region",
-        to_long(v["order_count"]).alias("order_count"),
-        to_decimal(v["total_amount"], 18, 2).alias("total_amount"),
-    )
+    return latest_values(records, WINDOW_KEY_FIELDS, WINDOW_VALUE_FIELDS, _window_key)
 
 
 def hourly_rollup(windows: DataFrame) -> DataFrame:
@@ -203,10 +199,4 @@ def _region_key(k: Column):
 
 def region_changelog_latest(records: DataFrame) -> DataFrame:
     """The per-region running totals table that an upsert topic currently holds."""
-    latest = latest_values(records, REGION_KEY_FIELDS, REGION_VALUE_FIELDS, _region_key)
-    v = F.col("value")
-    return latest.select(
-        "region",
-        to_long(v["order_count"]).alias("order_count"),
-        to_decimal(v["total_amount"], 18, 2).alias("total_amount"),
-    )
+    return latest_values(records, REGION_KEY_FIELDS, REGION_VALUE_FIELDS, _region_key)

@@ -59,20 +59,33 @@ def arrival_watermarks(orders: DataFrame, arrival_col: str = "ingest_time", size
     )
 
 
+# Arrival batches whose watermarks are sent to every task: over a century of hours.
+BROADCAST_BATCHES = 1_000_000
+
+
+def with_watermark(rows: DataFrame, arrival_col: str = "ingest_time", size: str = ARRIVAL_BATCH,
+                   delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Rows with an event time, with their ``arrival_batch`` and the ``watermark`` in force there.
+
+    The watermarks, one row per arrival batch, are counted first and then sent to
+    every task, so the rows themselves are not shuffled.
+    """
+    marks = arrival_watermarks(rows, arrival_col, size, delay)
+    known = marks.select(F.unix_micros("arrival_batch"), F.unix_micros("watermark")).limit(BROADCAST_BATCHES + 1).collect()
+    if len(known) <= BROADCAST_BATCHES:
+        local = rows.sparkSession.createDataFrame([tuple(r) for r in known], "b long, w long")
+        marks = F.broadcast(local.select(F.timestamp_micros("b").alias("arrival_batch"), F.timestamp_micros("w").alias("watermark")))
+    timed = rows.where(F.col("event_time").isNotNull()).withColumn("arrival_batch", arrival_batch(arrival_col, size))
+    return timed.join(marks, "arrival_batch")
+
+
 def late_rows(orders: DataFrame, arrival_col: str = "ingest_time", size: str = ARRIVAL_BATCH,
               window: str = REVENUE_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Rows a windowed job drops as late: their window ended at or before their batch's watermark.
 
     Adds ``watermark``.  Rows behind the watermark whose window is still open are kept.
     """
-    # The watermark table has one row per arrival batch (168 for a week of hours).
-    # No hint: adaptive execution measures it after its aggregate and turns the
-    # join into a broadcast when it is small, or keeps the shuffle join if not.
-    marks = arrival_watermarks(orders, arrival_col, size, delay)
-    timed = orders.where(F.col("event_time").isNotNull()).withColumn(
-        "arrival_batch", arrival_batch(arrival_col, size)
-    )
-    joined = timed.join(marks, "arrival_batch")
+    joined = with_watermark(orders, arrival_col, size, delay)
     return joined.where(F.window("event_time", window).end <= F.col("watermark")).drop("arrival_batch")
 
 

@@ -30,7 +30,7 @@ WITH raw AS (
   SELECT *,
          TRY_CAST(round(TRY_CAST(amount_text AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) AS amount,
          CASE WHEN regexp_full_match(time_text,
-                 '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?')
+                 '\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})| \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?)')
               THEN date_trunc('millisecond', TRY_CAST(
                    CASE WHEN regexp_matches(time_text, '(Z|[+-]\\d{2}:\\d{2})$') THEN time_text
                         ELSE time_text || 'Z' END AS TIMESTAMPTZ)) END AS event_time

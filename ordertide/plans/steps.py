@@ -22,11 +22,11 @@ from ordertide.operators.aggregates import (
 from ordertide.operators.changelog import customer_changelog_latest, window_changelog_latest
 from ordertide.operators.filters import project_order_summary as summary_columns
 from ordertide.operators.filters import project_orders as order_columns
-from ordertide.operators.lateness import arrival_batch, arrival_watermarks
+from ordertide.operators.lateness import with_watermark
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
 from ordertide.plans.tables import create_table_if_not_exists, insert_stream
 from ordertide.schema import ORDER_COLUMNS, ORDER_SCHEMA, REVENUE_WINDOW, TOPIC_RECORD_SCHEMA, WATERMARK_DELAY
-from ordertide.sources.tables import order_events, topic_records
+from ordertide.sources.tables import order_events, table_path, topic_records
 from ordertide.sources.topic import landed_topic
 from ordertide.streaming.jobs import (
     customer_totals_stream,
@@ -159,10 +159,8 @@ def stream_watermark_out_of_order(spark: SparkSession, base_dir: str) -> DataFra
     force, and how many rows were behind it yet counted (window open) or dropped (window closed)."""
     prepare_session(spark)
     events = order_events(spark, base_dir).where(F.col("event_time").isNotNull())
-    marks = arrival_watermarks(events)
-    timed = events.withColumn("arrival_batch", arrival_batch("ingest_time"))
     window_end = F.window("event_time", REVENUE_WINDOW).end
-    joined = timed.join(marks, "arrival_batch")
+    joined = with_watermark(events)
     return joined.groupBy("arrival_batch", "watermark").agg(
         F.count(F.lit(1)).alias("rows_with_time"),
         F.max("event_time").alias("max_event_time"),
@@ -210,12 +208,10 @@ def sink_upsert_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_create_if_not_exists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declare the raw topic table over a landed copy of the topic, twice (the second is a no-op)."""
+    """Declare the raw topic table over the landed topic, twice (the second is a no-op)."""
     prepare_session(spark)
-    run = new_run_dir(spark, "table_create_if_not_exists")
     name = f"orders_raw_{uuid.uuid4().hex[:8]}"
-    location = f"{run}/orders_raw"
-    topic_records(spark, base_dir, ORDER_TOPIC).write.parquet(location)
+    location = table_path(base_dir, ORDER_TOPIC)
     assert create_table_if_not_exists(spark, name, TOPIC_RECORD_SCHEMA, location)
     assert not create_table_if_not_exists(spark, name, TOPIC_RECORD_SCHEMA, location)
     return spark.table(name)

@@ -3,7 +3,9 @@
 Each function starts the job's streaming query on the topic from its earliest
 record, runs it until the input is consumed, and returns what its sink then
 holds.  Checkpoints and sink folders of a run live together under the shared
-checkpoint folder, one new folder per run.
+checkpoint folder, one new folder per run.  A job that takes ``run_dir`` keeps
+them there instead: called again with the same folder, after a failure or a
+planned stop, it resumes where its checkpoint stands.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from ordertide.schema import (
     TOPIC_COLUMNS,
     TOPIC_RECORD_SCHEMA,
 )
-from ordertide.sources.tables import order_events, topic_records
+from ordertide.sources.tables import order_events, stream_path, table_path, topic_records
 from ordertide.sources.topic import landed_topic
 from ordertide.streaming.jobs import (
     customer_totals_stream,
@@ -51,6 +53,7 @@ from ordertide.streaming.sinks import (
     JsonFilesSink,
     ParquetTableSink,
     PrintSink,
+    read_folder,
 )
 from ordertide.streaming.state import saved_customer_totals
 
@@ -148,7 +151,7 @@ GROUP BY ALL
 """
 
 
-def orders_by_customer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def orders_by_customer_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Main job: running order count, spend and latest event time per customer, upserted by customer.
 
     Reads the order topic from its earliest record, keeps per-customer state,
@@ -156,30 +159,30 @@ def orders_by_customer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     upsert topic's current table once the topic is consumed.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "orders_by_customer_job")
+    run = run_dir or new_run_dir(spark, "orders_by_customer_job")
     sink = ChangelogFolderSink(f"{run}/orders_by_customer", ("customer_id",))
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(customer_totals_stream(records), "update"), f"{run}/checkpoint")
     return customer_changelog_latest(sink.records(spark))
 
 
-def order_counts_by_region_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_counts_by_region_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running order count and revenue per region, kept current and upserted by region."""
     prepare_session(spark)
-    run = new_run_dir(spark, "order_counts_by_region_job")
+    run = run_dir or new_run_dir(spark, "order_counts_by_region_job")
     sink = ChangelogFolderSink(f"{run}/order_counts_by_region", ("region",))
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(region_totals_stream(records), "update"), f"{run}/checkpoint")
     return region_changelog_latest(sink.records(spark))
 
 
-def high_value_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def high_value_orders_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stateless job: orders of at least 100.00 appended, four columns, as keyless JSON messages.
 
     Returns the output topic's messages decoded back into rows.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "high_value_orders_job")
+    run = run_dir or new_run_dir(spark, "high_value_orders_job")
     sink = AppendTopicSink(f"{run}/high_value_orders")
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(high_value_stream(records)), f"{run}/checkpoint")
@@ -188,37 +191,37 @@ def high_value_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_messages(sink.messages(spark), schema).select(*ORDER_SUMMARY_COLUMNS)
 
 
-def print_debug_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def print_debug_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Debug job: print every decoded order, all six columns, untruncated; returns the rows printed."""
     prepare_session(spark)
-    run = new_run_dir(spark, "print_debug_job")
+    run = run_dir or new_run_dir(spark, "print_debug_job")
     sink = PrintSink(audit_folder=f"{run}/printed")
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(orders_stream(records)), f"{run}/checkpoint")
-    return sink.printed(spark).select(*ORDER_COLUMNS)
+    return sink.printed(spark, ORDER_SCHEMA)
 
 
-def filesystem_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def filesystem_sink_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Archive job: every decoded order appended as JSON lines to one unpartitioned folder.
 
     Returns the folder read back with the declared six-column schema.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "filesystem_sink_job")
+    run = run_dir or new_run_dir(spark, "filesystem_sink_job")
     sink = JsonFilesSink(f"{run}/orders_filesystem")
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(orders_stream(records)), f"{run}/checkpoint")
     return sink.read(spark, ORDER_SCHEMA)
 
 
-def land_raw_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def land_raw_topic(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land every order-topic record, unchanged and exactly once, in an append-only raw table."""
     prepare_session(spark)
-    run = new_run_dir(spark, "land_raw_topic")
+    run = run_dir or new_run_dir(spark, "land_raw_topic")
     sink = ParquetTableSink(f"{run}/orders_raw")
     records = landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)
     run_to_end(sink.writer(records.select(*TOPIC_COLUMNS)), f"{run}/checkpoint")
-    return sink.read(spark).select(*TOPIC_COLUMNS)
+    return sink.read(spark, TOPIC_RECORD_SCHEMA).select(*TOPIC_COLUMNS)
 
 
 def revenue_by_region_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +252,7 @@ def orders_per_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = ParquetTableSink(f"{run}/orders_per_minute")
     replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), f"{run}/checkpoint", f"{run}/feed",
                breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
-    return sink.read(spark)
+    return sink.read(spark, "window_start timestamp, window_end timestamp, order_count bigint")
 
 
 # The planned stop of the snapshot job: every record before this broker time is processed, none after.
@@ -275,64 +278,54 @@ def customer_totals_snapshot_resume(spark: SparkSession, base_dir: str) -> DataF
         return sink.writer(customer_totals_stream(stream), "update")
 
     feed = f"{run}/feed"
-    stopped = replay.run(spark, build, checkpoint, feed, slots=("a_before",))
-    snapshot_batch = stopped.lastProgress["batchId"] if stopped and stopped.lastProgress else None
-    snapshot = saved_customer_totals(spark, checkpoint, snapshot_batch)
+    before, after = (tuple(s for s in replay.slots if s == name) for name in ("a_before", "b_after"))
+    stopped = replay.run(spark, build, checkpoint, feed, slots=before)
     kept = f"{run}/snapshot_totals"
-    snapshot.write.parquet(kept)
-    replay.run(spark, build, checkpoint, feed, slots=("b_after",))
+    if stopped:
+        batch = stopped.lastProgress["batchId"] if stopped.lastProgress else None
+        saved_customer_totals(spark, checkpoint, batch).write.parquet(kept)
+    replay.run(spark, build, checkpoint, feed, slots=after)
     final = customer_changelog_latest(sink.records(spark))
-    return spark.read.parquet(kept).select(F.lit("snapshot").alias("phase"), "*").unionByName(
+    return read_folder(spark, kept, "parquet", CUSTOMER_TOTALS_SCHEMA).select(F.lit("snapshot").alias("phase"), "*").unionByName(
         final.select(F.lit("final").alias("phase"), "*")
     )
 
 
-def customer_totals_history_plus_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_totals_history_plus_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-customer totals over the landed order history plus the live order topic, in one table.
 
     One streaming query reads both: the history folder is consumed once (its
     files are then in the checkpoint's source log), the topic continues.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "customer_totals_history_plus_stream")
-    history_schema = spark.read.parquet(f"{base_dir.rstrip('/')}/order_events.parquet").schema
-    history = (
-        spark.readStream.schema(history_schema).option("pathGlobFilter", "order_events.parquet")
-        .parquet(base_dir).select(*ORDER_COLUMNS)
-    )
+    run = run_dir or new_run_dir(spark, "customer_totals_history_plus_stream")
+    history_schema = order_events(spark, base_dir).schema
+    history = spark.readStream.schema(history_schema).parquet(stream_path(base_dir, "order_events")).select(*ORDER_COLUMNS)
     topic = topic_orders(landed_topic(base_dir, ORDER_TOPIC).read_stream(spark)).select(*ORDER_COLUMNS)
     sink = ChangelogFolderSink(f"{run}/orders_by_customer", ("customer_id",))
     run_to_end(sink.writer(customer_totals(history.unionByName(topic)), "update"), f"{run}/checkpoint")
     return customer_changelog_latest(sink.records(spark))
 
 
-# Tables of the order jobs: (name, schema) of each source and sink with a location.
-JOB_TABLES = (
-    ("orders_raw", TOPIC_RECORD_SCHEMA),
-    ("orders_by_customer", CUSTOMER_TOTALS_SCHEMA),
-)
+# Tables of the order jobs: the name of each, and the landed topic it is declared over.
+JOB_TABLES = (("orders_raw", ORDER_TOPIC), ("orders_by_customer", "customer_upserts"))
 
 
 def cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop the order jobs' table definitions if they exist, leaving their data in place.
 
-    Lands the order topic and the per-customer totals, declares the job tables
-    over them, then drops the definitions.  Returns, per table, whether it
-    was dropped, whether it is still defined, and how many rows its location
-    still holds.
+    Declares the job tables over the landed topics, then drops the definitions.
+    Returns, per table, whether it was dropped, whether it is still defined, and
+    how many rows its location still holds.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "cleanup_job")
-    locations = {"orders_raw": f"{run}/orders_raw", "orders_by_customer": f"{run}/orders_by_customer"}
-    topic_records(spark, base_dir, ORDER_TOPIC).write.parquet(locations["orders_raw"])
-    raw = spark.read.parquet(locations["orders_raw"])
-    customer_totals(ingest_orders(raw)).write.parquet(locations["orders_by_customer"])
     report = []
-    for name, schema in JOB_TABLES:
-        create_table_if_not_exists(spark, name, schema, locations[name])
+    for name, topic in JOB_TABLES:
+        location = table_path(base_dir, topic)
+        create_table_if_not_exists(spark, name, TOPIC_RECORD_SCHEMA, location)
         dropped = drop_table_if_exists(spark, name)
-        remaining = spark.read.parquet(locations[name]).count()
-        report.append((name, locations[name], dropped, spark.catalog.tableExists(name), remaining))
+        remaining = topic_records(spark, base_dir, topic).count()
+        report.append((name, location, dropped, spark.catalog.tableExists(name), remaining))
     return spark.createDataFrame(
         report, "table_name string, location string, dropped boolean, still_defined boolean, rows_kept bigint"
     )

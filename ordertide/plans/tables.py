@@ -10,6 +10,7 @@ the new one, never a half-written mix.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,9 +68,12 @@ def insert_stream(rows: DataFrame, name: str, checkpoint: str, available_now: bo
 def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
     """Drop the definition of ``name`` if present; an external table's files stay.
 
-    Returns True when a table was dropped.
+    Returns True when a table was dropped.  A managed table owns its files, which
+    would go with it, so dropping one raises a ``ValueError``.
     """
     existed = spark.catalog.tableExists(_checked(name))
+    if existed and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return existed
 
@@ -98,7 +102,8 @@ class VersionedTable:
     def commit(self, content: DataFrame) -> DataFrame:
         """Write ``content`` as the next version and switch the table to it in one catalog update."""
         version = self.version + 1
-        path = f"{self.root}/version={version}"
+        # A folder per attempt: what a failed write left behind does not stand in the way of the next.
+        path = f"{self.root}/attempt={uuid.uuid4().hex[:12]}/version={version}"
         content.write.mode("errorifexists").parquet(path)
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")

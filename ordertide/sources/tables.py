@@ -20,6 +20,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """``table_path`` as a pattern: a file stream takes a single file only from a pattern, and a folder from either."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 

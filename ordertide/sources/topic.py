@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.schema import TOPIC_COLUMNS, TOPIC_RECORD_SCHEMA
+from ordertide.sources.tables import stream_path
 
 
 @dataclass(frozen=True)
@@ -110,4 +111,4 @@ class LandedTopic:
 
 def landed_topic(base_dir: str, name: str) -> LandedTopic:
     """The landed topic ``<base_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return LandedTopic(base_dir.rstrip("/"), file_glob=f"{name}.parquet")
+    return LandedTopic(stream_path(base_dir, name))

@@ -28,7 +28,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertide.functions.decode import ingest_orders
 from ordertide.operators.aggregates import customer_totals, region_totals, window_order_counts, window_revenue_by_region
 from ordertide.operators.filters import high_value_orders, project_orders
-from ordertide.operators.quality import ingest_quality
 from ordertide.schema import HIGH_VALUE_THRESHOLD, REVENUE_WINDOW, WATERMARK_DELAY
 
 
@@ -62,15 +61,6 @@ def orders_stream(records: DataFrame) -> DataFrame:
     return project_orders(topic_orders(records))
 
 
-def ingest_quality_stream(records: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Hourly records received, kept and dropped by typed ingest, per hour of broker time (append mode).
-
-    Broker time only moves forward within a partition, so a short delay closes
-    each hour soon after it ends; an hour is emitted once, complete.
-    """
-    return ingest_quality(records.withWatermark("log_time", delay))
-
-
 def windowed_revenue_stream(orders: DataFrame, size: str = REVENUE_WINDOW,
                             delay: str = WATERMARK_DELAY) -> DataFrame:
     """Order count and revenue per region per closed tumbling window (append mode)."""

@@ -76,7 +76,7 @@ class ArrivalReplay:
             staged = staged.repartitionByRange(F.col(SLOT_COLUMN), cluster_by)
         staged.write.partitionBy(SLOT_COLUMN).parquet(folder)
         # One value per slot (168 for a week of hours): small enough to list.
-        staged = spark.read.parquet(folder)
+        staged = spark.read.schema(staged.schema).parquet(folder)
         slots = tuple(sorted(str(r[0]) for r in staged.select(SLOT_COLUMN).distinct().collect()))
         return cls(folder, slots, StructType([f for f in staged.schema.fields if f.name != SLOT_COLUMN]))
 

@@ -146,8 +146,9 @@ class ParquetTableSink:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode("append").format("parquet").option("path", self.folder)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.folder)
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """Every row written so far (none if no batch has run yet)."""
+        return read_folder(spark, self.folder, "parquet", schema)
 
 
 def print_lines(rows: DataFrame) -> DataFrame:
@@ -193,33 +194,13 @@ class PrintSink:
         if not self.audit_folder:
             self.print_rows(rows)
             return
-        rows.persist()
-        try:
-            self.print_rows(rows)
-            rows.write.mode("overwrite").parquet(f"{self.audit_folder}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        kept = f"{self.audit_folder}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(kept)
+        self.print_rows(rows.sparkSession.read.schema(rows.schema).parquet(kept))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode("append").foreachBatch(self.write_batch)
 
-    def printed(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.audit_folder).drop("batch_id")
-
-
-@dataclass(frozen=True)
-class ConsoleSink:
-    """Spark's console sink: each micro-batch shown on the driver, untruncated.
-
-    It shows at most ``num_rows`` rows per batch and gathers them on the
-    driver, so it suits small debug streams; ``PrintSink`` prints every row
-    on the executors.
-    """
-
-    num_rows: int = 1000
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return (
-            rows.writeStream.outputMode("append").format("console")
-            .option("truncate", "false").option("numRows", self.num_rows)
-        )
+    def printed(self, spark: SparkSession, schema) -> DataFrame:
+        """Every row printed so far (none if no batch has run yet)."""
+        return read_folder(spark, self.audit_folder, "parquet", schema)

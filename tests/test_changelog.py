@@ -27,7 +27,7 @@ def test_matches_duckdb_sql(spark, query, sql, scale):
 
 def test_customer_changelog_rules(spark):
     # Made-up upsert records: spacing variants of one key, a deletion, a
-    # truncated value that must be ignored, a null customer key and a re-send.
+    # truncated value that must be ignored, a null customer key, a re-send and a key without the customer.
     records = [
         (0, 1, '{"customer_id":"c-1"}', '{"customer_id":"c-1","order_count":1,"total_amount":5.00,"last_event_time":"2026-03-02 10:00:00.000"}'),
         (0, 2, '{"customer_id": "c-1"}', '{"customer_id":"c-1","order_count":2,"total_amount":7.50,"last_event_time":"2026-03-02 10:05:00.000"}'),
@@ -36,6 +36,7 @@ def test_customer_changelog_rules(spark):
         (0, 5, '{"customer_id":"c-2"}', None),
         (1, 1, '{"customer_id":null}', '{"customer_id":null,"order_count":4,"total_amount":"1.005","last_event_time":"2026-03-02T10:00:00.000Z"}'),
         (1, 2, '{"customer_id":null}', '{"customer_id":null,"order_count":4,"total_amount":"1.005","last_event_time":"2026-03-02T10:00:00.000Z"}'),
+        (1, 4, '{"other":1}', '{"customer_id":null,"order_count":8}'),
         (1, 3, 'not a key', '{"customer_id":"c-9","order_count":1}'),
     ]
     df = spark.createDataFrame(records, "log_partition int, log_offset long, msg_key string, msg_value string")

@@ -28,7 +28,12 @@ MESSAGES = [
     ('{"event_time":"yesterday"}', "no_fields", None),
     ('{"order_id":"i","amount":', "not_json", None),
     ("{'order_id':'j'}", "not_json", None),
+    ('{"order_id":"l","event_time":"2026-03-10T13:00:15"}', "ok", ("l", None, None, None, None, None)),
+    ('{"order_id":"m","event_time":"2026-03-10 13:00:15+01:00"}', "ok", ("m", None, None, None, None, None)),
+    ('{"order_id":"n","event_time":"2026-03-10 13:00:15\\n"}', "ok", ("n", None, None, None, None, None)),
     ('{"a":1} trailing', "not_json", None),
+    ('{"order_id":"o"}] trailing', "not_json", None),
+    ('{"order_id":"p"}]', "not_json", None),
     ('{"a":1}{"b":2}', "not_json", None),
     ('{"amount":NaN}', "not_json", None),
     ("not json", "not_json", None),

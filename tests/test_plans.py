@@ -41,12 +41,13 @@ def test_ingest_parses_each_message_once_without_shuffle(spark):
 def test_late_report_broadcasts_only_the_per_batch_watermarks(spark):
     plan = executed_plan(batch.late_orders_report(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
-    assert "Exchange SinglePartition" in plan  # the running maximum over one row per arrival batch
+    assert "Exchange hashpartitioning" not in plan  # the orders themselves stay where they are
 
 
 def test_changelog_reduction_combines_per_task(spark):
     plan = executed_plan(changelog.customer_changelog_latest(spark, data_dir("sf0.01")))
     assert "partial_max_by" in plan
+    assert "SortAggregate" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 

@@ -128,16 +128,6 @@ def test_print_sink_prints_every_row_in_full(spark):
     assert PrintSink().print_rows(df.repartition(2)) == 3
 
 
-def test_console_sink_shows_a_stream(spark):
-    from ordertide.streaming.sinks import ConsoleSink
-
-    run = new_run_dir(spark, "console_sink")
-    stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 3).load()
-    query = start(ConsoleSink(num_rows=10).writer(stream), f"{run}/checkpoint")
-    query.awaitTermination()
-    assert query.lastProgress["numInputRows"] == 3
-
-
 def test_live_query_keeps_up_with_files_landing(spark):
     base = data_dir("sf0.001")
     run = new_run_dir(spark, "live_query")
@@ -211,21 +201,3 @@ def test_clustered_staging_keeps_every_row(spark):
     staged = spark.read.parquet(f"{run}/arrivals").drop("arrival_slot")
     assert staged.count() == events.count() and staged.exceptAll(events).count() == 0
     assert len(replay.slots) == events.select(F.date_trunc("hour", "ingest_time")).distinct().count()
-
-
-def test_quality_stream_emits_closed_hours_equal_to_batch(spark):
-    from ordertide.operators.quality import ingest_quality
-    from ordertide.streaming.jobs import ingest_quality_stream
-    from ordertide.streaming.sinks import ParquetTableSink
-
-    base = data_dir("sf0.001")
-    run = new_run_dir(spark, "quality_stream")
-    topic = spark.read.parquet(f"{base}/order_messages.parquet")
-    source = LandedTopic(base, file_glob="order_messages.parquet")  # broker time in order, one batch
-    sink = ParquetTableSink(f"{run}/quality")
-    start(sink.writer(ingest_quality_stream(source.read_stream(spark))), f"{run}/checkpoint").awaitTermination()
-    got = sink.read(spark)
-    last = topic.agg(F.max("log_time")).first()[0]
-    want = ingest_quality(topic).where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(last) - F.expr("INTERVAL 1 MINUTE"))
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from ordertide.config import new_run_dir
-from ordertide.plans.tables import create_table_if_not_exists, drop_table_if_exists, insert_into
+from ordertide.plans.tables import VersionedTable, create_table_if_not_exists, drop_table_if_exists, insert_into
 from ordertide.schema import CUSTOMER_TOTALS_SCHEMA
 
 
@@ -47,3 +50,19 @@ def test_sql_over_a_streaming_view(spark):
     got = customer_changelog_latest(sink.records(spark))
     want = customer_totals(ingest_orders(spark.read.parquet(f"{base}/order_messages.parquet")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_managed_table_is_not_dropped(spark):
+    spark.range(3).write.saveAsTable("owned_rows")
+    with pytest.raises(ValueError, match="managed"):
+        drop_table_if_exists(spark, "owned_rows")
+    assert spark.table("owned_rows").count() == 3
+    spark.sql("DROP TABLE owned_rows")
+
+
+def test_versioned_table_commits_after_a_failed_write(spark):
+    table = VersionedTable(spark, "retried_totals", new_run_dir(spark, "retried_totals"))
+    with pytest.raises(Exception, match="made up"):
+        table.commit(spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("made up"))).alias("id")))
+    assert table.commit(spark.range(2)).count() == 2
+    assert table.commit(spark.range(5)).count() == 5 and table.version == 1
