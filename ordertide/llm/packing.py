@@ -5,7 +5,7 @@ other pieces are packed.  Documents are dealt by hash into groups of a bounded
 number of bytes, each packed in one task: best fit first, then a local search
 that empties the least filled sequence by exchanges.  An exchange moves tokens
 from that sequence into gaps of fuller ones (a document moved, one for one, or
-two for one), so the sum of squared fills rises with every step.  A group ends
+two for one), so the sum of squared fills rises with every step and the search ends.  A group ends
 at most about one sequence above its lower bound, whatever the table's size.
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from ordertide.llm.tokens import bounded_slices, encoder
 
 GROUP_BYTES = 32 << 20
+# Least filled sequences that the search tries to empty before it gives up.
+DONORS = 64
 _PIECE_FIELDS = [StructField("piece", IntegerType()), StructField("start", LongType()),
                  StructField("length", LongType()), StructField("ids", BinaryType())]
 
@@ -46,13 +48,12 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, weakest: int, capacity: int) -> bool:
-    """Move as many tokens as one step can out of bin ``weakest``; False if no step is left."""
-    own = np.flatnonzero(bins == weakest)
-    room = free[bins] + sizes
-    room[own] = -1
-    other = np.where(free < capacity, free, -1)
-    other[weakest] = -1
+def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, donor: int, capacity: int) -> bool:
+    """Move as many tokens as one step can from bin ``donor`` to a fuller one; False if no step is left."""
+    own = np.flatnonzero(bins == donor)
+    other = np.where((free < capacity) & (free <= free[donor]), free, -1)
+    other[donor] = -1
+    room = np.where(other[bins] >= 0, free[bins] + sizes, -1)
     best, step = 0, None
     for size, items in [(int(sizes[i]), (i,)) for i in own] + [
             (int(sizes[i] + sizes[j]), (i, j)) for i, j in combinations(own[np.argsort(-sizes[own])][:12], 2)]:
@@ -71,8 +72,8 @@ def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, weakest: in
     items, partner, target = step
     bins[list(items)] = target
     if partner is not None:
-        bins[partner] = weakest
-    free[weakest] += best
+        bins[partner] = donor
+    free[donor] += best
     free[target] -= best
     return True
 
@@ -83,13 +84,11 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     bins = _best_fit(sizes, capacity)
     free = capacity - np.bincount(bins, weights=sizes).astype(np.int64)
     least = math.ceil(int(sizes.sum()) / capacity)
-    while (used := int((free < capacity).sum())) > least:
-        weakest = int(np.argmax(np.where(free < capacity, free, -1)))
-        while free[weakest] < capacity and _exchange(sizes, bins, free, weakest, capacity):
-            pass
-        if free[weakest] < capacity:
+    while (free < capacity).sum() > least:
+        # The least filled bin gives first; if it is stuck, others make larger gaps for it.
+        donors = np.argsort(np.where(free < capacity, -free, 1), kind="stable")[:DONORS]
+        if not any(0 < free[d] < capacity and _exchange(sizes, bins, free, int(d), capacity) for d in donors):
             break
-        assert int((free < capacity).sum()) < used
     return bins
 
 

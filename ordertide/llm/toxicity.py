@@ -146,7 +146,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
 
     chosen = docs.select(F.col(doc_id).alias("label_id"), F.col(text).alias("text")).join(known, "label_id")
     rows = chosen.select("label_id", *categories, buckets("text").alias("words")).toArrow().to_pandas().sort_values("label_id")
-    texts, fold = [w.astype(np.int64) for w in rows["words"]], np.arange(len(rows)) % folds
+    texts, fold = [w.astype(np.int64) for w in rows["words"]], np.random.default_rng(seed).permutation(len(rows)) % folds
     earlier, models, thresholds = np.empty((len(rows), 0)), [], []
     for category in categories:
         target = rows[category].to_numpy(dtype=np.float64)
