@@ -23,11 +23,9 @@ from ordertide.operators.changelog import (
     window_changelog_latest,
 )
 from ordertide.operators.filters import ORDER_SUMMARY_COLUMNS
-from ordertide.operators.lateness import slots_with_late_rows
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
 from ordertide.plans.tables import create_table_if_not_exists, drop_table_if_exists
 from ordertide.schema import (
-    ARRIVAL_BATCH,
     CUSTOMER_TOTALS_SCHEMA,
     ORDER_COLUMNS,
     ORDER_SCHEMA,
@@ -46,7 +44,7 @@ from ordertide.streaming.jobs import (
     windowed_counts_stream,
     windowed_revenue_stream,
 )
-from ordertide.streaming.replay import ArrivalReplay, arrival_slot
+from ordertide.streaming.replay import ArrivalReplay
 from ordertide.streaming.sinks import (
     AppendTopicSink,
     ChangelogFolderSink,
@@ -224,31 +222,30 @@ def land_raw_topic(spark: SparkSession, base_dir: str, run_dir: str | None = Non
     return sink.read(spark, TOPIC_RECORD_SCHEMA).select(*TOPIC_COLUMNS)
 
 
-def revenue_by_region_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_region_window_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Event-time job: orders and revenue per region per closed one-minute window, upserted by window.
 
     The topic arrives in hourly batches of broker time; the 5-second watermark
     moves between them, late orders are dropped, and each window is emitted
-    once, when the watermark passes its end.
+    once, when the watermark passes its end.  Messages are decoded once, when
+    the batches are staged.
     """
     prepare_session(spark)
-    run = new_run_dir(spark, "revenue_by_region_window_job")
-    records = topic_records(spark, base_dir, ORDER_TOPIC)
-    replay = ArrivalReplay.stage(records, "log_time", ARRIVAL_BATCH, f"{run}/arrivals")
-    breaks = slots_with_late_rows(ingest_orders(records, keep=("log_time",)), arrival_slot("log_time"), "log_time")
+    run = run_dir or new_run_dir(spark, "revenue_by_region_window_job")
+    orders = ingest_orders(topic_records(spark, base_dir, ORDER_TOPIC), keep=("log_time",))
+    replay, breaks = ArrivalReplay.open_or_stage(orders.select("log_time", "event_time", "region", "amount"), "log_time", run)
     sink = ChangelogFolderSink(f"{run}/revenue_by_region_window", WINDOW_KEY)
-    replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(topic_orders(s)), "append"),
+    replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(s), "append"),
                f"{run}/checkpoint", f"{run}/feed", breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
     return window_changelog_latest(sink.records(spark))
 
 
-def orders_per_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def orders_per_minute_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Orders per closed one-minute window, from the landed orders replayed in hourly arrival batches."""
     prepare_session(spark)
-    run = new_run_dir(spark, "orders_per_minute_stream")
-    history = order_events(spark, base_dir)
-    replay = ArrivalReplay.stage(history, "ingest_time", ARRIVAL_BATCH, f"{run}/arrivals")
-    breaks = slots_with_late_rows(history, arrival_slot("ingest_time"), "ingest_time")
+    run = run_dir or new_run_dir(spark, "orders_per_minute_stream")
+    history = order_events(spark, base_dir).select("ingest_time", "event_time")
+    replay, breaks = ArrivalReplay.open_or_stage(history, "ingest_time", run)
     sink = ParquetTableSink(f"{run}/orders_per_minute")
     replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), f"{run}/checkpoint", f"{run}/feed",
                breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)

@@ -4,14 +4,15 @@ Event-time jobs depend on how input is cut into micro-batches: the watermark
 moves between batches, and what it has passed is dropped.  To rerun history
 with known arrival batches (for a backfill, or to reproduce what a live job
 did), the history is staged once, partitioned by arrival slot.  The job's
-stream watches one feed folder; each slot is appended to the feed and the job
-runs until it has consumed it, from the same checkpoint every time.  Each run
+stream watches one feed folder; each slot's files are moved into the feed and the
+job runs until it has consumed them, from the same checkpoint every time.  Each run
 ends with Spark's no-data batch when the watermark moved, so windows the new
 watermark has closed are emitted before the next slot arrives.
 
-The feed path never changes, so the job itself can stop and restart from its
-checkpoint at any point.  A replay interrupted part way is rerun into a new
-folder with a new checkpoint.
+The feed path never changes, so the job can stop and restart from its checkpoint
+at any point.  ``open_or_stage`` also remembers the staged history and its runs, so
+an interrupted replay, called again with the same folder, goes on with the run
+it stopped in.
 
 Slots may be released together when that cannot change the result: a slot
 none of whose rows the watermark would drop behaves the same whether it
@@ -25,17 +26,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordertide.operators.lateness import slots_with_late_rows
 from ordertide.schema import ARRIVAL_BATCH
 from ordertide.streaming.jobs import start
+from ordertide.streaming.sinks import read_folder
 
 SLOT_COLUMN = "arrival_slot"
 SLOT_FORMAT = "yyyyMMdd'T'HHmmss"
+# What is kept about a staged history: where it lies, and per slot whether a new run starts there.
+PLAN_SCHEMA = "folder string, slot string, starts_run boolean"
 
 
 def arrival_slot(arrival_col: str, size: str = ARRIVAL_BATCH) -> Column:
@@ -80,14 +86,48 @@ class ArrivalReplay:
         slots = tuple(sorted(str(r[0]) for r in staged.select(SLOT_COLUMN).distinct().collect()))
         return cls(folder, slots, StructType([f for f in staged.schema.fields if f.name != SLOT_COLUMN]))
 
+    @classmethod
+    def open_or_stage(cls, history: DataFrame, arrival_col: str, run_dir: str) -> tuple[ArrivalReplay, set[str]]:
+        """The replay kept in ``run_dir`` and the slots that start a new run; staged first if there is none.
+
+        A resumed replay covers the history as it was when it was staged.  A staging
+        that was interrupted is done again in a folder of its own.
+        """
+        spark = history.sparkSession
+        plan = read_folder(spark, f"{run_dir}/plan", "parquet", PLAN_SCHEMA).collect()
+        if plan:
+            schema = StructType([f for f in history.schema.fields if f.name != SLOT_COLUMN])
+            return cls(plan[0].folder, tuple(sorted(p.slot for p in plan)), schema), {p.slot for p in plan if p.starts_run}
+        replay = cls.stage(history, arrival_col, ARRIVAL_BATCH, f"{run_dir}/arrivals-{uuid4().hex[:12]}")
+        staged = spark.read.schema(history.withColumn(SLOT_COLUMN, F.lit("")).schema).parquet(replay.folder)
+        breaks = slots_with_late_rows(staged, F.col(SLOT_COLUMN), arrival_col)
+        rows = [(replay.folder, slot, slot in breaks) for slot in replay.slots]
+        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/plan")
+        return replay, breaks
+
     def feed_stream(self, spark: SparkSession, feed: str) -> DataFrame:
         """The stream of everything appended to ``feed``."""
         return spark.readStream.schema(self.schema).parquet(feed)
 
     def release(self, spark: SparkSession, slots: list[str], feed: str) -> None:
-        """Append the rows of ``slots`` to ``feed``; only those slots' staged files are read."""
-        rows = spark.read.schema(self.schema).parquet(*[f"{self.folder}/{SLOT_COLUMN}={s}" for s in slots])
-        rows.write.mode("append").parquet(feed)
+        """Move the staged files of ``slots`` to ``feed``; files that are there already stay as they are."""
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        target = path(feed)
+        files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(target)
+        for slot in slots:
+            for status in files.listStatus(path(f"{self.folder}/{SLOT_COLUMN}={slot}")):
+                name = status.getPath().getName()
+                moved = path(target, f"{slot}-{name}")
+                if name.startswith("part-") and not files.exists(moved) and not files.rename(status.getPath(), moved):
+                    raise OSError(f"could not move {status.getPath()} to {feed}")
+
+    def released(self, spark: SparkSession, feed: str) -> set[str]:
+        """The slots of which ``feed`` holds files."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(feed)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        return {name.split("-part-")[0] for name in names if "-part-" in name}
 
     def runs(self, slots: tuple[str, ...] | None = None, breaks: set[str] | None = None) -> list[list[str]]:
         """Group ``slots`` into runs: a new run starts at each slot in ``breaks`` (every slot if None)."""
@@ -106,11 +146,13 @@ class ArrivalReplay:
 
         ``breaks`` names the slots that must start a new run (see the module
         notes); by default every slot is its own run.  ``state_partitions``
-        applies to a new checkpoint (see ``start``).  Returns the last run's
-        (stopped) query, whose progress tells the last batch id.
+        applies to a new checkpoint (see ``start``).  Runs that were complete before
+        a later one began are skipped.  Returns the last run's (stopped) query, whose
+        progress tells the last batch id.
         """
-        query = None
-        for group in self.runs(slots, breaks):
+        query, groups, begun = None, self.runs(slots, breaks), self.released(spark, feed)
+        latest = max((i for i, group in enumerate(groups) if begun.intersection(group)), default=0)
+        for group in groups[latest:]:
             self.release(spark, group, feed)
             query = start(build(self.feed_stream(spark, feed)), checkpoint, available_now=True,
                           state_partitions=state_partitions)

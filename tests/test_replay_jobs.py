@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ordertide.config import new_run_dir
 from ordertide.plans import streaming as jobs
+from ordertide.streaming import replay
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -20,3 +22,26 @@ def test_revenue_by_region_window_job_matches_duckdb_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(jobs.revenue_by_region_window_job(spark, base), base,
                      jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.orders_per_minute_stream, jobs.ORDERS_PER_MINUTE_STREAM_SQL),
+    (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL),
+], ids=["orders_per_minute_stream", "revenue_by_region_window_job"])
+def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql):
+    base, run, begun = data_dir("sf0.001"), new_run_dir(spark, "interrupted_replay"), []
+
+    def start_or_stop(*args, **kwargs):
+        begun.append(1)
+        if len(begun) == 2:
+            raise InterruptedError("made-up stop after a slot was released, before its run")
+        return start(*args, **kwargs)
+
+    start = replay.start
+    monkeypatch.setattr(replay, "start", start_or_stop)
+    with pytest.raises(InterruptedError):
+        job(spark, base, run)
+    assert_same_rows(job(spark, base, run), base, sql)
+    runs = len(begun)
+    assert_same_rows(job(spark, base, run), base, sql)  # complete: only the last run is looked at again
+    assert len(begun) == runs + 1
