@@ -15,37 +15,49 @@ from ordertide.operators.merge import (
     merge_window_revenue as merge_windows,
     reconcile_customer_totals as reconcile,
 )
-from ordertide.plans.tables import VersionedTable
+from ordertide.plans.tables import VersionedTable, drop_table_if_exists
 from ordertide.sources.tables import order_events, topic_records
 
 
-def _merge_into_table(spark: SparkSession, job: str, existing: DataFrame, merge) -> DataFrame:
-    """Load ``existing`` as version 0 of a table, then commit ``merge(current)`` as version 1."""
-    table = VersionedTable(spark, f"{job}_{uuid.uuid4().hex[:8]}", new_run_dir(spark, job))
-    current = table.commit(existing)
-    return table.commit(merge(current))
+def _merge_into_table(spark: SparkSession, job: str, table: str | None, existing: DataFrame, merge) -> DataFrame:
+    """Commit ``merge(current)`` as the next version of ``table``, which starts out as ``existing``.
+
+    Without a name, the table serves this call only: its definition is dropped
+    again, and the result is read from its files.
+    """
+    name = table or f"{job}_{uuid.uuid4().hex[:8]}"
+    versions = VersionedTable(spark, name, f"{new_run_dir(spark, job)}/{name}")
+    current = versions.commit(existing) if versions.version < 0 else versions.read()
+    merged = versions.commit(merge(current))
+    if table is None:
+        merged = spark.read.schema(merged.schema).parquet(versions.location)
+        drop_table_if_exists(spark, name)
+    return merged
 
 
-def merge_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the landed orders into the per-customer totals read back from the upsert topic.
+def merge_customer_totals(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed orders into a table of per-customer totals.
 
-    Matched customers are updated and new ones inserted; the totals table
-    switches to the merged version in one atomic catalog update.
+    ``table`` names the catalog table to update; if it does not exist, it starts out
+    as the totals read back from the upsert topic.  Matched customers are updated
+    and new ones inserted; the table switches to the merged version in one atomic
+    catalog update.  Every call adds all orders of ``order_events`` again, so land
+    only new ones there.
     """
     prepare_session(spark)
     existing = customer_changelog_keyed(topic_records(spark, base_dir, "customer_upserts"))
     new_orders = order_events(spark, base_dir)
-    merged = _merge_into_table(spark, "customer_totals", existing,
+    merged = _merge_into_table(spark, "customer_totals", table, existing,
                                lambda current: merge_keyed_customer_totals(current, new_orders))
     return merged.select("customer_id", "order_count", "total_amount", "last_event_time")
 
 
-def merge_window_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the landed orders into the per-minute regional revenue read back from its upsert topic."""
+def merge_window_revenue(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed orders into a table of per-minute regional revenue; ``table`` as in ``merge_customer_totals``."""
     prepare_session(spark)
     existing = window_changelog_latest(topic_records(spark, base_dir, "window_upserts"))
     new_orders = order_events(spark, base_dir)
-    return _merge_into_table(spark, "window_revenue", existing,
+    return _merge_into_table(spark, "window_revenue", table, existing,
                              lambda current: merge_windows(current, new_orders))
 
 

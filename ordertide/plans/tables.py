@@ -87,14 +87,26 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     @property
-    def version(self) -> int:
-        """The version the table points at now; -1 when it does not exist yet."""
+    def location(self) -> str | None:
+        """The folder the table points at now; None when it does not exist yet."""
         if not self.spark.catalog.tableExists(self.name):
+            return None
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()["data_type"]
+
+    @property
+    def version(self) -> int:
+        """The version the table points at now; -1 when it does not exist yet.
+
+        Raises a ``ValueError`` for a table of that name that has no versions, so
+        that its definition is never pointed elsewhere.
+        """
+        location = self.location
+        if location is None:
             return -1
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'")
-        location = details.first()["data_type"]
-        found = re.search(r"/version=(\d+)/?$", location or "")
-        return int(found.group(1)) if found else -1
+        found = re.search(r"/version=(\d+)/?$", location)
+        if not found:
+            raise ValueError(f"{self.name} exists and is not a versioned table")
+        return int(found.group(1))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -60,3 +60,27 @@ def test_versioned_table_switches_whole_versions(spark):
     again = VersionedTable(spark, "versioned_probe", table.root)  # a later job over the same table
     assert again.version == 1
     assert again.commit(spark.range(1)).count() == 1 and again.version == 2
+
+
+@pytest.mark.parametrize("job", [maintenance.merge_customer_totals, maintenance.merge_window_revenue], ids=lambda job: job.__name__)
+def test_merge_updates_a_named_table_and_leaves_no_other(spark, job):
+    base, name = data_dir("sf0.001"), f"kept_{job.__name__}"
+    before = {t.name for t in spark.catalog.listTables()}
+    once = job(spark, base).agg({"order_count": "sum"}).first()[0]
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert job(spark, base, name).agg({"order_count": "sum"}).first()[0] == once
+    events = spark.read.parquet(f"{base}/order_events.parquet")
+    added = events.count() if job is maintenance.merge_customer_totals else events.where("event_time IS NOT NULL").count()
+    assert job(spark, base, name).agg({"order_count": "sum"}).first()[0] == once + added
+    assert spark.table(name).agg({"order_count": "sum"}).first()[0] == once + added
+
+
+def test_merge_refuses_a_table_without_versions(spark):
+    from ordertide.config import new_run_dir
+
+    folder = new_run_dir(spark, "plain_table")
+    spark.range(2).write.parquet(folder)
+    spark.sql(f"CREATE TABLE plain_totals (id bigint) USING parquet LOCATION '{folder}'")
+    with pytest.raises(ValueError):
+        maintenance.merge_customer_totals(spark, data_dir("sf0.001"), "plain_totals")
+    assert spark.table("plain_totals").count() == 2
