@@ -203,4 +203,4 @@ class PrintSink:
 
     def printed(self, spark: SparkSession, schema) -> DataFrame:
         """Every row printed so far (none if no batch has run yet)."""
-        return read_folder(spark, self.audit_folder, "parquet", schema)
+        return read_folder(spark, self.audit_folder, "parquet", schema).drop("batch_id")

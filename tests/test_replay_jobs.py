@@ -24,16 +24,16 @@ def test_revenue_by_region_window_job_matches_duckdb_sql(spark, scale):
                      jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL)
 
 
-@pytest.mark.parametrize("job,sql", [
-    (jobs.orders_per_minute_stream, jobs.ORDERS_PER_MINUTE_STREAM_SQL),
-    (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL),
+@pytest.mark.parametrize("job,sql,stop", [
+    (jobs.orders_per_minute_stream, jobs.ORDERS_PER_MINUTE_STREAM_SQL, 2),
+    (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL, 1),
 ], ids=["orders_per_minute_stream", "revenue_by_region_window_job"])
-def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql):
+def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql, stop):
     base, run, begun = data_dir("sf0.001"), new_run_dir(spark, "interrupted_replay"), []
 
     def start_or_stop(*args, **kwargs):
         begun.append(1)
-        if len(begun) == 2:
+        if len(begun) == stop:
             raise InterruptedError("made-up stop after a slot was released, before its run")
         return start(*args, **kwargs)
 
