@@ -1,15 +1,19 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-In each pass a vector gets a key of random-hyperplane signs.  Sorted by that key,
-similar vectors tend to lie close together, so each is compared with a bounded
-window of neighbours.  The number of passes follows from the number of vectors,
-so that a pair at the threshold is missed with at most a small, stated chance.
-Verified pairs of all passes are joined into groups.
-
-A window cannot hold all partners of a vector in a large group, so links are
-counted afterwards, exactly, among the members of each group.  Large groups are
-cut into blocks and compared block by block in separate tasks.  Equal vectors
-count as one with a weight throughout.
+"""Near-duplicate embeddings by random projection passes.
+
+In each pass the vectors are halved again and again by random hyperplanes, until
+runs of a bounded size are left, and all vectors of a run are compared.  Every
+cut goes through the middle of what it divides, so crowded regions are divided
+as evenly as sparse ones.  A vector's distance from each cut tells the chance
+that a partner at the threshold lay on its side.  Vectors whose chance of a
+missed partner is still above the stated one after all passes, as in very dense
+regions, are compared with each other without exception.  The number of passes
+is the one with the least total work, measured on a sample.  Verified pairs are
+joined into groups.
+
+Partners in a large group need not meet in a run, so links are counted
+afterwards, exactly, among the members of each group.  Large groups are cut into
+blocks and compared block by block in separate tasks.  Equal vectors count as
+one with a weight throughout.
 """
 
 from __future__ import annotations
@@ -25,71 +29,134 @@ from ordertide.llm.components import components_of_stars, local_roots
 from ordertide.llm.storage import Workspace, free_name
 from ordertide.llm.vectors import matrix, unit_rows, usable
 
-WINDOW = 512
-KEY_BITS = 63
+# Vectors compared with each other in one call.
+RUN = 4096
+TILE = 1024
+# Sampled vectors per run, and at least; numbers in a sample at most.  Beyond that runs grow, and none is left out.
+SAMPLED_PER_RUN = 64
+LEAST_SAMPLE = 10_000
+SAMPLE_NUMBERS = 1 << 24
 BLOCK = 2048
 # Small groups compared together in one call.
 GROUPS_PER_TASK = 500
 
+_GRID = np.linspace(-8, 8, 4001)
+_NORMAL = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _GRID])
 
-def passes_needed(vectors: int, threshold: float, missed: float) -> int:
-    """Passes after which a pair at ``threshold`` was in no common window with chance ``missed`` at most.
 
-    A pair shares a window if its keys agree until fewer than ``WINDOW`` vectors are left.
+def _middles(run: np.ndarray, at: np.ndarray, runs: int) -> np.ndarray:
+    """The median of ``at`` in each run."""
+    counts = np.bincount(run, minlength=runs)
+    middle = np.cumsum(counts) - counts + np.maximum(counts - 1, 0) // 2
+    return at[np.lexsort((at, run))[np.minimum(middle, len(at) - 1)]]
+
+
+def _divide(units: np.ndarray, number: int, levels: int, threshold: float, seed: int,
+            cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's run in pass ``number``, and the least chance that a partner at ``threshold`` or nearer is in it too.
+
+    Missing ``cuts`` are placed in the middle of the given vectors and appended.  For a
+    Gaussian direction g and unit vectors x and y of cosine c, g.y is normal with mean
+    c * g.x and variance 1 - c * c once g.x is known.
     """
-    bits = max(0.0, math.log2(max(vectors, 1) / WINDOW)) + 1
-    together = (1 - math.acos(threshold) / math.pi) ** bits
-    return max(1, math.ceil(math.log(missed) / math.log1p(-min(together, 1 - 1e-9))))
-
-
-def _window_stars(nodes: np.ndarray, units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Verified links between neighbours of a sorted run, as (node, smallest node reached)."""
-    left, right = [], []
-    for at in range(0, len(units), WINDOW):
-        i, j = np.nonzero(units[at:at + WINDOW] @ units[at:at + 2 * WINDOW].T >= threshold)
-        left.append(at + i[i < j])
-        right.append(at + j[i < j])
+    run, chance = np.zeros(len(units), dtype=np.int64), np.ones(len(units))
+    planes = np.random.default_rng([seed, units.shape[1], number]).standard_normal((units.shape[1], levels))
+    spread = math.sqrt(max(1 - threshold * threshold, 1e-18))
+    for level, at in enumerate((units @ planes).T):
+        if level == len(cuts):
+            cuts.append(_middles(run, at, 1 << level))
+        cut = cuts[level][run]
+        above = at > cut
+        margin = np.where(above, threshold * at - cut, cut - threshold * at) / spread
+        # Here a partner nearer than the threshold is the likeliest to be cut off.
+        nearer = (at * cut > threshold * cut * cut) & (at * cut < cut * cut)
+        margin = np.where(nearer, np.sqrt(np.maximum(cut * cut - at * at, 0)), margin)
+        chance *= np.interp(margin, _GRID, _NORMAL)
+        run = 2 * run + above
+    return run, chance
+
+
+def _plan(sample: np.ndarray, count: int, threshold: float, missed: float, seed: int) -> tuple[list[list[np.ndarray]], int]:
+    """The cuts of each pass, and the blocks in which the vectors left open are compared, for the least work.
+
+    Work is counted in copies of the table: one per pass, and one of the open vectors per further block.
+    """
+    levels = math.ceil(math.log2(count / RUN))
+    blocks = math.ceil(2 * count / RUN)
+    passes, best = [], (blocks - 1, 0, blocks)
+    left = np.ones(len(sample))
+    while len(passes) + 1 < best[0]:
+        cuts: list[np.ndarray] = []
+        left *= 1 - _divide(sample, len(passes), levels, threshold, seed, cuts)[1]
+        passes.append(cuts)
+        share = (left > missed).mean()
+        blocks = math.ceil(2 * count * (share + 1 / len(sample)) / RUN)
+        best = min(best, (len(passes) + share * (blocks - 1), len(passes), blocks))
+    return passes[:best[1]], best[2]
+
+
+def _runs(units: np.ndarray, nodes: np.ndarray, plan: tuple, threshold: float, missed: float, seed: int) -> list[np.ndarray]:
+    """The numbers of all runs that each vector is compared in."""
+    passes, blocks = plan
+    runs, left = np.empty((len(units), len(passes)), dtype=np.int64), np.ones(len(units))
+    for number, cuts in enumerate(passes):
+        run, chance = _divide(units, number, len(cuts), threshold, seed, cuts)
+        runs[:, number] = (number << 32) + run
+        left *= 1 - chance
+    found = list(runs)
+    others = np.arange(blocks)
+    for row in np.flatnonzero(left > missed):
+        own = nodes[row] % blocks
+        other = others[others != own] if blocks > 1 else others
+        found[row] = np.concatenate([runs[row], -1 - np.minimum(own, other) * blocks - np.maximum(own, other)])
+    return found
+
+
+def _stars(nodes: np.ndarray, units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Verified links within a run, as (node, smallest node reached)."""
+    order = np.argsort(nodes)
+    nodes, units = nodes[order], units[order]
+    left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for a in range(0, len(units), TILE):
+        for b in range(a, len(units), TILE):
+            i, j = np.nonzero(units[a:a + TILE] @ units[b:b + TILE].T >= threshold)
+            i, j = a + i, b + j
+            root = local_roots(len(units), i[i < j], j[i < j])
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            left.append(root[linked])
+            right.append(linked)
     left, right = np.concatenate(left), np.concatenate(right)
-    order = np.argsort(nodes, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    root = local_roots(len(nodes), rank[left], rank[right])
-    linked = np.unique(np.concatenate([rank[left], rank[right]]))
-    return nodes[order[linked]], nodes[order[root[linked]]]
+    root = local_roots(len(units), left, right)
+    linked = np.unique(np.concatenate([left, right]))
+    return nodes[linked], nodes[root[linked]]
 
 
 def _groups(nodes: DataFrame, threshold: float, missed: float, seed: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` for nodes that some pass linked."""
-    count = nodes.count()
-    passes = passes_needed(count, threshold, missed)
+    """``(node, component)`` for nodes that some run linked."""
+    nodes = nodes.select("node", "embedding", F.size("embedding").alias("dims"))
+    plans = {}
+    for dims, count in nodes.groupBy("dims").count().where(F.col("count") > RUN).collect():
+        wanted = min(max(LEAST_SAMPLE, SAMPLED_PER_RUN * count / RUN), SAMPLE_NUMBERS / dims)
+        sample = nodes.where(F.col("dims") == dims).sample(min(1.0, wanted / count), seed).select("embedding").toPandas()
+        plans[dims] = _plan(unit_rows(matrix(sample["embedding"])), count, threshold, missed, seed)
 
     @F.pandas_udf("array<long>")
-    def keys(vectors: pd.Series) -> pd.Series:
+    def runs(vectors: pd.Series, node: pd.Series) -> pd.Series:
         result = [None] * len(vectors)
         lengths = vectors.str.len().to_numpy()
-        powers = 1 << np.arange(KEY_BITS, dtype=np.int64)
         for dims in np.unique(lengths):
             at = np.flatnonzero(lengths == dims)
-            planes = np.random.default_rng([seed, dims]).standard_normal((dims, KEY_BITS * passes))
-            signs = unit_rows(matrix(vectors.iloc[at])) @ planes > 0
-            for row, key in zip(at, signs.reshape(len(at), passes, KEY_BITS) @ powers):
-                result[row] = key
+            found = _runs(unit_rows(matrix(vectors.iloc[at])), node.to_numpy()[at], plans.get(int(dims), ([], 1)), threshold, missed, seed)
+            for row, numbers in zip(at, found):
+                result[row] = numbers
         return pd.Series(result)
 
-    def compare(batches):
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            for _, rows in batch.groupby("dims"):
-                node, root = _window_stars(rows["node"].to_numpy(), unit_rows(matrix(rows["embedding"])), threshold)
-                yield pd.DataFrame({"node": node, "root": root})
-            rest = batch.tail(WINDOW)
-
-    rows_per_task = 32 * WINDOW
-    keyed = nodes.select("node", "embedding", F.size("embedding").alias("dims"), F.posexplode(keys("embedding")).alias("pass", "key"))
-    order = ("dims", "pass", "key", "node")
-    runs = keyed.repartitionByRange(max(1, math.ceil(count * passes / rows_per_task)), *order).sortWithinPartitions(*order)
-    return components_of_stars(runs.mapInPandas(compare, "node long, root long"), work)
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        node, root = _stars(rows["node"].to_numpy(), unit_rows(matrix(rows["embedding"])), threshold)
+        return pd.DataFrame({"node": node, "root": root})
+
+    dealt = nodes.select("*", F.explode(runs("embedding", "node")).alias("run"))
+    return components_of_stars(dealt.groupBy("dims", "run").applyInPandas(compare, "node long, root long"), work)
 
 
 def _count_links(members: DataFrame, threshold: float, work: Workspace) -> DataFrame:

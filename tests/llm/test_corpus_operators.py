@@ -96,6 +96,45 @@ def test_vector_groups_and_links_equal_brute_force(spark):
     assert vector_dedup.group_near_vectors(vectors.limit(0)).count() == 0
 
 
+def _crowded_vectors(draw: np.random.Generator) -> np.ndarray:
+    """A region of pairwise cosine near 0.8 with 400 isolated pairs at about 0.953, and vectors all around."""
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    centre = unit(draw.standard_normal((1, 96)))
+    region = unit(centre * 0.8 ** 0.5 + 0.2 ** 0.5 * unit(draw.standard_normal((5000, 96))))
+    partners = unit(region[:400] + 0.318 * unit(draw.standard_normal((400, 96))))
+    return np.vstack([region, partners, draw.standard_normal((2000, 96))])
+
+
+@pytest.mark.parametrize(("run", "missed"), [(None, 1e-3), (512, 1e-4)])
+def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, run, missed):
+    if run:
+        monkeypatch.setattr(vector_dedup, "RUN", run)
+    rows = _crowded_vectors(np.random.default_rng(6))
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 500
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.group_near_vectors(vectors, missed=missed).select("vec_id", "n_links").collect()}
+    assert [i for i, n in enumerate(links) if got[i] != n] == []
+
+
+def test_passes_keep_their_stated_chance():
+    """Cuts fitted to a sample, applied to all vectors: pairs meet as often as the vectors' own chances say."""
+    rows = _crowded_vectors(np.random.default_rng(7))
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    met, stated = [], []
+    for number in range(60):
+        cuts: list[np.ndarray] = []
+        vector_dedup._divide(units[::3], number, 4, 0.95, 0, cuts)
+        run, chance = vector_dedup._divide(units, number, 4, 0.95, 0, cuts)
+        assert np.bincount(run).max() < 2 * len(run) / 16
+        met.append((run[:400] == run[5000:5400]).mean())
+        stated.append(chance[:400].mean())
+    assert np.mean(stated) - 0.01 < np.mean(met) < np.mean(stated) + 0.05
+
+
 def test_links_of_a_group_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)
     draw = np.random.default_rng(5)
