@@ -3,17 +3,16 @@
 Documents longer than a sequence are cut; whole sequences stand alone, and all
 other pieces are packed.  Documents are dealt by hash into groups of a bounded
 number of bytes, each packed in one task: best fit first, then a local search
-that empties the least filled sequence by exchanges.  An exchange moves tokens
-from that sequence into gaps of fuller ones (a document moved, one for one, or
-two for one), so the sum of squared fills rises with every step and the search ends.  A group ends
-at most about one sequence above its lower bound, whatever the table's size.
+that empties sequences by exchanges, the least filled first.  An exchange moves
+tokens from a sequence into gaps of fuller ones (one or two documents moved, or
+exchanged for one), so the sum of squared fills rises with every step.  The
+search ends at the lower bound, or when no sequence has an exchange left.
 """
 
 from __future__ import annotations
 
 import bisect
 import math
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,6 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from ordertide.llm.tokens import bounded_slices, encoder
 
 GROUP_BYTES = 32 << 20
-# Least filled sequences that the search tries to empty before it gives up.
-DONORS = 64
 _PIECE_FIELDS = [StructField("piece", IntegerType()), StructField("start", LongType()),
                  StructField("length", LongType()), StructField("ids", BinaryType())]
 
@@ -50,31 +47,35 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, donor: int, capacity: int) -> bool:
     """Move as many tokens as one step can from bin ``donor`` to a fuller one; False if no step is left."""
+    takes = (free > 0) & (free < capacity) & (free <= free[donor])
+    takes[donor] = False
+    # What may come back: one item of a fuller bin, or nothing (-1).
+    items, gaps = np.flatnonzero(takes[bins]), np.flatnonzero(takes)
+    back = np.concatenate([np.full(len(gaps), -1), items])
+    target = np.concatenate([gaps, bins[items]])
+    size = np.where(back < 0, 0, sizes[back])
+    room = free[target] + size
+    order = np.argsort(room, kind="stable")
+    back, target, size, room = back[order], target[order], size[order], room[order]
+    least = np.minimum.accumulate(size[::-1])[::-1]
+    # Two items of each size stand for all single items and pairs.
     own = np.flatnonzero(bins == donor)
-    other = np.where((free < capacity) & (free <= free[donor]), free, -1)
-    other[donor] = -1
-    room = np.where(other[bins] >= 0, free[bins] + sizes, -1)
-    best, step = 0, None
-    for size, items in [(int(sizes[i]), (i,)) for i in own] + [
-            (int(sizes[i] + sizes[j]), (i, j)) for i, j in combinations(own[np.argsort(-sizes[own])][:12], 2)]:
-        if size <= best:
-            continue
-        target = int(np.argmin(np.where(other >= size, other, np.iinfo(np.int64).max)))
-        if other[target] >= size:
-            best, step = size, (items, None, target)
-            continue
-        gain = np.where((room >= size) & (sizes < size), size - sizes, 0)
-        partner = int(np.argmax(gain))
-        if gain[partner] > best:
-            best, step = int(gain[partner]), (items, partner, int(bins[partner]))
-    if step is None:
+    own = own[np.argsort(sizes[own], kind="stable")]
+    own = own[np.concatenate([[True, True], sizes[own[2:]] != sizes[own[:-2]]])[:len(own)]]
+    first, second = np.triu_indices(len(own), 1)
+    given = np.concatenate([sizes[own], sizes[own[first]] + sizes[own[second]]])
+    at = np.searchsorted(room, given)
+    gain = np.where(at < len(room), given - np.append(least, 0)[at], 0)
+    step = int(np.argmax(gain))
+    if gain[step] <= 0:
         return False
-    items, partner, target = step
-    bins[list(items)] = target
-    if partner is not None:
-        bins[partner] = donor
-    free[donor] += best
-    free[target] -= best
+    chosen = at[step] + int(np.argmin(size[at[step]:]))
+    pair = step - len(own)
+    bins[own[step] if pair < 0 else own[[first[pair], second[pair]]]] = target[chosen]
+    if back[chosen] >= 0:
+        bins[back[chosen]] = donor
+    free[donor] += gain[step]
+    free[target[chosen]] -= gain[step]
     return True
 
 
@@ -84,11 +85,15 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     bins = _best_fit(sizes, capacity)
     free = capacity - np.bincount(bins, weights=sizes).astype(np.int64)
     least = math.ceil(int(sizes.sum()) / capacity)
-    while (free < capacity).sum() > least:
-        # The least filled bin gives first; if it is stuck, others make larger gaps for it.
-        donors = np.argsort(np.where(free < capacity, -free, 1), kind="stable")[:DONORS]
-        if not any(0 < free[d] < capacity and _exchange(sizes, bins, free, int(d), capacity) for d in donors):
-            break
+    moved = True
+    while moved and (free < capacity).sum() > least:
+        # The least filled bins give first; steps of the others make larger gaps for them.
+        moved = False
+        for donor in np.argsort(-free, kind="stable"):
+            if 0 < free[donor] < capacity and _exchange(sizes, bins, free, int(donor), capacity):
+                moved = True
+                if free[donor] == capacity and (free < capacity).sum() <= least:
+                    break
     return bins
 
 

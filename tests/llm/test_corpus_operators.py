@@ -7,6 +7,7 @@ import json
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -170,6 +171,19 @@ def test_exchanges_empty_bins_that_best_fit_leaves():
     assert len(set(after)) == 40  # 600 tokens, all bins full
 
 
+def test_search_ends_only_when_no_exchange_is_left():
+    sizes = np.random.default_rng(1).integers(900, 2100, 900)
+    bins = packing.pack(sizes, 4096)
+    free = 4096 - np.bincount(bins, weights=sizes).astype(int)
+    assert free.min() >= 0 and len(set(bins)) > -(-sizes.sum() // 4096)
+    for donor in set(bins):
+        own = sizes[bins == donor]
+        fuller = (free <= free[donor]) & (free < 4096) & (np.arange(len(free)) != donor)
+        for given in [*own, *(a + b for a, b in combinations(own, 2))]:
+            assert not (fuller & (free >= given)).any()
+            assert not (fuller[bins] & (sizes < given) & (free[bins] + sizes >= given)).any()
+
+
 def test_words_encoded_apart_equal_the_whole_text(vocabulary):
     # Made-up text with combining marks, special tokens, rare white space and digits.
     texts = ["It's 42,000 o'clock!  été ́x <|endoftext|> a b\x0bc İstanbul ΣΑΣ", "", None, "x" * 3000, "\n\na\tb\r\n"]
