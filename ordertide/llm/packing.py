@@ -1,9 +1,9 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 Documents longer than a sequence are cut; whole sequences stand alone, and all
-other pieces are packed.  Documents are dealt by hash into groups of a bounded
-number of bytes, each packed in one task: best fit first, then a local search
-that empties sequences by exchanges, the least filled first.  An exchange moves
+other pieces are packed.  Each task packs the documents it reads, in groups of a
+bounded size, so no text or token moves between tasks: best fit first, then a
+local search that empties sequences by exchanges, the least filled first.  An exchange moves
 tokens from a sequence into gaps of fuller ones (one or two documents moved, or
 exchanged for one), so the sum of squared fills rises with every step.  The
 search ends at the lower bound, or when no sequence has an exchange left.
@@ -16,15 +16,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, NullType, StructField, StructType
 
-from ordertide.llm.tokens import bounded_slices, encoder
+from ordertide.llm.tokens import encoder
+from ordertide.llm.words import bounded_slices, owners
 
-GROUP_BYTES = 32 << 20
-_PIECE_FIELDS = [StructField("piece", IntegerType()), StructField("start", LongType()),
-                 StructField("length", LongType()), StructField("ids", BinaryType())]
+# Text per task, and the ids and other columns that a task holds before it packs them.
+TASK_TEXT_BYTES = 32 << 20
+GROUP_BYTES = 64 << 20
+WRITTEN_BYTES = 8 << 20
+_PIECE_FIELDS = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()),
+                 StructField("ids", BinaryType()), StructField("sequence_id", LongType()), StructField("offset", LongType())]
 
 
 def _best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -97,6 +102,27 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _placed(rows: pa.Table, ids: np.ndarray, lengths: np.ndarray, capacity: int, first: int) -> tuple[pa.Table, int]:
+    """The pieces of one group of documents with their places; sequences are numbered from ``first``."""
+    cuts = -(-lengths // capacity)
+    row = owners(cuts)
+    piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    size = np.minimum(capacity, lengths[row] - piece * capacity)
+    bins = pack(size, capacity)
+    order = np.argsort(bins, kind="stable")
+    before = np.cumsum(size[order]) - size[order]
+    begins = np.flatnonzero(np.diff(bins[order], prepend=-1))
+    offset = np.empty(len(bins), dtype=np.int64)
+    offset[order] = before - np.repeat(before[begins], np.diff([*begins, len(bins)]))
+    ends = 4 * np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+    pieces = rows.take(pa.array(row))
+    for name, values in (("piece", pa.array(piece, pa.int32())), ("start", pa.array(piece * capacity)), ("length", pa.array(size)),
+                         ("ids", held), ("sequence_id", pa.array(first + bins)), ("offset", pa.array(offset))):
+        pieces = pieces.append_column(name, values)
+    return pieces, first + int(bins.max(initial=-1)) + 1
+
+
 def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                    words_apart: bool = False, text: str = "text") -> DataFrame:
     """The pieces of all documents, placed in sequences of at most ``capacity`` tokens.
@@ -107,40 +133,36 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     and consists of the end id.  Repeated rows are packed as often as they occur.
     Columns of ``docs`` with the names of new columns are replaced.
     """
-    docs = docs.drop("piece", "start", "length", "ids", "sequence_id", "offset", "pack_group")
+    docs = docs.drop("piece", "start", "length", "ids", "sequence_id", "offset")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, math.ceil(total / GROUP_BYTES))
-    kept = [c for c in docs.columns if c != text]
-    hashed = [f.name for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
-    dealt = docs.select(*kept, F.pmod(F.xxhash64(*hashed), F.lit(groups)).alias("pack_group"), F.col(text).alias("text"))
-    schema = dealt.drop("text").schema
-
-    def tokenise(batches):
-        encode = encoder(tokenizer_path, end_id, words_apart).encode
+    kept = docs.drop(text).columns
+    # Small partitions are read together, since each task may leave one sequence part empty.
+    read = docs.select(*kept, F.col(text).alias("text")).coalesce(max(1, math.ceil(total / TASK_TEXT_BYTES)))
+
+    def place(batches):
+        encode, first = encoder(tokenizer_path, end_id, words_apart).encode_array, TaskContext.get().partitionId() << 32
+        rows, found, held = [], [], 0
+
+        def packed():
+            pieces, after = _placed(pa.Table.from_batches(rows), *map(np.concatenate, zip(*found)), capacity, first)
+            step = max(1, len(pieces) * WRITTEN_BYTES // max(held, 1))
+            for at in range(0, len(pieces), step):
+                some = pieces.slice(at, step)
+                yield from some.set_column(some.schema.get_field_index("ids"), "ids", some["ids"].cast(pa.binary())).combine_chunks().to_batches()
+            return after
+
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
+            others = pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.nulls(len(texts))], names=[*batch.schema.names[:-1], "text"])
             for part in bounded_slices(texts):
-                ids = encode(texts[part].to_pylist())
-                cuts = [(row, number, at) for row, x in enumerate(ids) for number, at in enumerate(range(0, len(x), 4 * capacity))]
-                cut = [ids[row][at:at + 4 * capacity] for row, _, at in cuts]
-                rows = batch.slice(part.start, part.stop - part.start).take(pa.array([c[0] for c in cuts], pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:-1], pa.array([c[1] for c in cuts], pa.int32()), pa.array([c[2] // 4 for c in cuts], pa.int64()),
-                     pa.array([len(x) // 4 for x in cut], pa.int64()), pa.array(cut, pa.binary())],
-                    names=[*rows.schema.names[:-1], "piece", "start", "length", "ids"])
-
-    def place(group: pa.Table) -> pa.Table:
-        sizes = group.column("length").to_numpy()
-        bins = pack(sizes, capacity)
-        order = np.argsort(bins, kind="stable")
-        before = np.cumsum(sizes[order]) - sizes[order]
-        first = np.flatnonzero(np.diff(bins[order], prepend=-1))
-        offset = np.empty(len(bins), dtype=np.int64)
-        offset[order] = before - np.repeat(before[first], np.diff([*first, len(bins)]))
-        sequence = (group.column("pack_group").to_numpy() << 32) + bins
-        return (group.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(sequence, pa.int64()))
-                .append_column("offset", pa.array(offset, pa.int64())))
-
-    pieces = StructType([*schema.fields, *_PIECE_FIELDS])
-    placed = StructType([*schema.fields[:-1], *_PIECE_FIELDS, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.mapInArrow(tokenise, pieces).groupBy("pack_group").applyInArrow(place, placed)
+                rows.append(others.slice(part.start, part.stop - part.start))
+                found.append(encode(texts[part]))
+                held += rows[-1].nbytes + found[-1][0].nbytes
+                if held >= GROUP_BYTES:
+                    first = yield from packed()
+                    rows, found, held = [], [], 0
+        if rows:
+            yield from packed()
+
+    placed = StructType([*read.schema.fields[:-1], StructField("text", NullType()), *_PIECE_FIELDS])
+    return read.mapInArrow(place, placed).drop("text")

@@ -26,7 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.tokens import bounded_slices, encoder
+from ordertide.llm.tokens import encoder
+from ordertide.llm.words import bounded_slices
 
 # Frame marks and layout of the public seekable format; the mark before the document ids is one free for own use.
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -120,11 +121,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ordered = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
     def documents(batches):
-        encode = encoder(tokenizer_path, end_id, words_apart).encode
+        encode = encoder(tokenizer_path, end_id, words_apart).encode_array
         for batch in batches:
             ids, texts = batch.columns
             for part in bounded_slices(texts):
-                yield from zip(ids[part].to_pylist(), encode(texts[part].to_pylist()))
+                tokens, lengths = encode(texts[part])
+                for number, end, length in zip(ids[part].to_pylist(), np.cumsum(lengths).tolist(), lengths.tolist()):
+                    yield number, tokens[end - length:end].tobytes()
 
     def write(batches):
         store, base = _open(folder)

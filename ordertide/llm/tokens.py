@@ -3,69 +3,129 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# White space at which a text may be cut when a tokenizer treats words independently.
-GAPS = re.compile(r"[ \n\t\r]+")
+from ordertide.llm.words import owners, split_words, spread
+
 # Words whose ids a Python worker keeps between batches; others are encoded anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 256
+# Plain letters, which every word-level split keeps in one piece, and the punctuation after them.
+PLAIN_WORD = r"^(?P<stem>[A-Za-z]+)(?P<tail>[.,;:!?]*)$"
 
 
-class KnownWords(dict):
-    """Ids by word; words beyond the bound are held apart for one batch."""
+class WordIds:
+    """Ids of known words, as Arrow and numpy arrays: ``ids[starts[i]:starts[i] + counts[i]]`` for word i."""
 
-    passing: dict[str, bytes] = {}
+    def __init__(self):
+        self.words = pa.array([], pa.string())
+        self.ids = np.empty(0, dtype="<u4")
+        self.counts = np.empty(0, dtype=np.int64)
+        self.used = np.empty(0, dtype=bool)
 
-    def __missing__(self, word: str) -> bytes:
-        return self.passing[word]
+    def add(self, words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember more words; when there are too many, those not asked for since the last time go first."""
+        if len(self.words) + len(words) > REMEMBERED_WORDS:
+            starts = np.cumsum(self.counts) - self.counts
+            self.ids = self.ids[spread(starts[self.used], self.counts[self.used])]
+            self.words, self.counts = self.words.filter(pa.array(self.used)), self.counts[self.used]
+            self.used = np.zeros(len(self.words), dtype=bool)
+            if len(self.words) + len(words) > REMEMBERED_WORDS:
+                return
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        self.used = np.concatenate([self.used, np.zeros(len(words), dtype=bool)])
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, ending each with ``end_id``.
+    """Encodes texts to unsigned 32-bit ids, ending each with ``end_id``.
 
-    With ``words_apart`` the vocabulary must drop white space and never join
-    what it separates.  Then a text's ids are those of its words in turn, and a
+    With ``words_apart`` the vocabulary must drop white space, ignore case, and join
+    neither what white space separates nor letters with punctuation after them.  Then a text's ids are those of its words in turn, and a
     word that comes again is looked up instead of encoded again.
     """
 
     def __init__(self, path: str, end_id: int = 1, words_apart: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.end_id = end_id
         self.words_apart = words_apart
-        self.known = KnownWords({"": b""})
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word, from a few words per call told apart by where their tokens lie."""
+        self.known = WordIds()
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and their number per word.
+
+        Words of small letters go straight to the vocabulary's merges.  Others are
+        encoded many to a call and told apart by where their tokens lie.
+        """
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        merged = self.tokenizer.model.tokenize
+        simple = [[token.id for token in merged(word)] for word, is_plain in zip(words, plain) if is_plain]
+        rest_ids, rest_counts = self._encode_lines([word for word, is_plain in zip(words, plain) if not is_plain])
+        # Both kinds back in the order of the words.
+        order = np.argsort(np.argsort(~np.array(plain, dtype=bool), kind="stable"))
+        counts = np.concatenate([np.array([len(x) for x in simple], dtype=np.int64), rest_counts])
+        pool = np.concatenate([np.fromiter(chain.from_iterable(simple), dtype="<u4"), rest_ids])
+        return pool[spread((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
+    def _encode_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lines = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        encoded: dict[str, bytes] = {}
+        ids, counts = [np.empty(0, dtype="<u4")], [np.empty(0, dtype=np.int64)]
         for line, result in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-            ids = np.array(result.ids, dtype="<u4").tobytes()
             begins = np.array([begin for begin, _ in result.offsets], dtype=np.int64)
             ends = np.cumsum([len(word) + 1 for word in line])
-            cuts = [0, *(4 * np.searchsorted(begins, ends)).tolist()]
-            encoded.update((word, ids[a:b]) for word, a, b in zip(line, cuts, cuts[1:]))
-        return encoded
+            ids.append(np.array(result.ids, dtype="<u4"))
+            counts.append(np.diff(np.searchsorted(begins, ends), prepend=0))
+        return np.concatenate(ids), np.concatenate(counts)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; a null text has just the end id."""
-        texts = [t or "" for t in texts]
+    def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and their number per text; a null text has just the end id."""
         if not self.words_apart:
-            results = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(r.ids, dtype="<u4").tobytes() + self.end for r in results]
-        split = [GAPS.split(t) for t in texts]
+            results = self.tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
+            ids = [np.array([*r.ids, self.end_id], dtype="<u4") for r in results]
+            return np.concatenate([np.empty(0, dtype="<u4"), *ids]), np.array([len(x) for x in ids], dtype=np.int64)
+        words, words_of = split_words(texts)
+        coded = words.dictionary_encode()
+        # A different word is a stem and a tail: "Stone," has the ids of "stone" and of ",".
+        parts = pc.extract_regex(coded.dictionary, PLAIN_WORD)
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "stem")), coded.dictionary)
+        pieces = pa.concat_arrays([stems, pc.fill_null(pc.struct_field(parts, "tail"), "")]).dictionary_encode()
+        starts, counts, pool = self._look_up(pieces.dictionary)
+        piece = pieces.indices.to_numpy().astype(np.int64).reshape(2, -1).T
+        # Every text's words, then the end.
+        piece = np.vstack([piece, [len(starts) - 1, len(starts) - 2]])
+        code = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(words_of), len(piece) - 1)
+        lengths = np.bincount(owners(words_of + 1), weights=counts[piece].sum(axis=1)[code], minlength=len(texts)).astype(np.int64)
+        code = piece[code].ravel()
+        return pool[spread(starts[code], counts[code])], lengths
+
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece lie in the last array returned; two more places stand for nothing and the end id."""
         known = self.known
-        new = self._encode_words(list({w for words in split for w in words}.difference(known)))
-        if len(known) + len(new) <= REMEMBERED_WORDS:
-            known.update(new)
-        known.passing = new
-        return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
+        place = pc.fill_null(pc.index_in(pieces, known.words), -1).to_numpy()
+        old = place >= 0
+        new_words = pieces.filter(pa.array(~old))
+        new_ids, new_counts = self._encode_words(new_words.to_pylist())
+        pool = np.concatenate([known.ids, new_ids, np.array([self.end_id], dtype="<u4")])
+        starts, counts = np.full(len(pieces) + 2, len(pool) - 1), np.zeros(len(pieces) + 2, dtype=np.int64)
+        at = np.flatnonzero(old)
+        starts[at], counts[at] = (np.cumsum(known.counts) - known.counts)[place[at]], known.counts[place[at]]
+        at = np.flatnonzero(~old)
+        starts[at], counts[at] = len(known.ids) + np.cumsum(new_counts) - new_counts, new_counts
+        counts[-1] = 1
+        known.used[place[old]] = True
+        known.add(new_words, new_ids, new_counts)
+        return starts, counts, pool
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian bytes."""
+        ids, lengths = self.encode_array(pa.array(texts, pa.string()))
+        ends = np.cumsum(lengths)
+        return [ids[end - length:end].tobytes() for end, length in zip(ends, lengths)]
 
 
 _ENCODERS: dict[tuple, TextEncoder] = {}
@@ -78,15 +138,3 @@ def encoder(path: str, end_id: int, words_apart: bool) -> TextEncoder:
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(*key)
     return _ENCODERS[key]
-
-
-def bounded_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[slice]:
-    """Consecutive row ranges of at most ``max_bytes`` of text each (or one longer text)."""
-    start, held = 0, 0
-    for i, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
-        if held and held + size > max_bytes:
-            yield slice(start, i)
-            start, held = i, 0
-        held += size
-    if len(texts):
-        yield slice(start, len(texts))

@@ -50,6 +50,8 @@ class LinearModel:
 
 def fit_linear(texts: list[np.ndarray], earlier: np.ndarray, target: np.ndarray, penalty: float, steps: int = 200) -> LinearModel:
     """Logistic regression with an absolute-value penalty, by accelerated proximal gradient steps."""
+    if not texts:  # nothing to learn from: even odds for every text
+        return LinearModel(np.zeros(BUCKETS, dtype=np.float32), np.zeros(earlier.shape[1]), 0.0)
     count, share = len(texts), (target.sum() + 0.5) / (len(target) + 1)
     row, column = np.repeat(np.arange(count), [len(t) for t in texts]), np.concatenate([*texts, np.empty(0, np.int64)])
     seen = np.bincount(column, minlength=BUCKETS)

@@ -186,7 +186,7 @@ def test_search_ends_only_when_no_exchange_is_left():
 
 def test_words_encoded_apart_equal_the_whole_text(vocabulary):
     # Made-up text with combining marks, special tokens, rare white space and digits.
-    texts = ["It's 42,000 o'clock!  été ́x <|endoftext|> a b\x0bc İstanbul ΣΑΣ", "", None, "x" * 3000, "\n\na\tb\r\n"]
+    texts = ["STONE, stone. Stone?! rock's. a.b 7. (x)", "It's 42,000 o'clock!  été ́x <|endoftext|> a b\x0bc İstanbul ΣΑΣ", "", None, "x" * 3000, "\n\na\tb\r\n"]
     assert packing.encoder(vocabulary, 1, True).encode(texts) == packing.encoder(vocabulary, 1, False).encode(texts)
 
 
@@ -227,7 +227,10 @@ def test_toxicity_chain_on_held_out_texts(spark, no_docs):
     assert sum(r.rejected == bool(r.toxic) for r in new) / len(new) > 0.98
     assert chain.score(no_docs).count() == 0
     untrained = toxicity.fit_toxicity_chain(no_docs, labels, ["quality", "toxic"])
-    assert untrained.score(data).where("rejected").count() == 0
+    scored = untrained.score(data)
+    assert scored.where("NOT rejected AND p_toxic BETWEEN 0 AND 1").count() == data.count()
+    one = toxicity.fit_toxicity_chain(data.limit(1), data.limit(1), ["quality", "toxic"])
+    assert one.score(data).where("rejected IS NULL OR isnan(p_toxic)").count() == 0
 
 
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
