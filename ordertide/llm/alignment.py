@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ordertide.llm.storage import Workspace
+from ordertide.llm.tokens import WordIds
 from ordertide.llm.words import bounded_slices, owners, spread
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 # Pairs with this share of all occurrences in texts are sent to every task; there can be only so many.
 FREQUENT_SHARE = 1 / 200_000
 # Pairs of one group are listed directly up to this number; larger groups are counted by id first.
@@ -51,8 +53,10 @@ class ByteLevelSide:
             pieces[number] = bytes(letters[c] for c in piece) if all(c in letters for c in piece) else piece.encode()
         self.pieces = pa.array(pieces, pa.binary())
 
-    def encode(self, texts: list[str]) -> list:
-        return [r.ids for r in self.tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each with a space in front, and their number per word."""
+        return _flat([r.ids for r in self.tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)])
 
 
 class PieceSide:
@@ -64,20 +68,69 @@ class PieceSide:
         self.pieces = pa.array([bytes([int(self.model.id_to_piece(i)[3:-1], 16)]) if self.model.is_byte(i)
                                 else self.model.id_to_piece(i).replace("▁", " ").encode() for i in numbers], pa.binary())
 
-    def encode(self, texts: list[str]) -> list:
-        return self.model.encode(texts, num_threads=1)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each with a space in front, and their number per word."""
+        return _flat(self.model.encode(words, num_threads=1))
+
+
+class TokenizerPair:
+    """Both vocabularies, and the words whose ids are known under them."""
+
+    def __init__(self, byte_path: str, piece_path: str):
+        self.a, self.b = ByteLevelSide(byte_path), PieceSide(piece_path)
+        self.known = WordIds()
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the number of its ids on the first side, these, and those of the second side."""
+        (a, a_of), (b, b_of) = self.a.encode(words), self.b.encode(words)
+        counts = 1 + a_of + b_of
+        starts = np.cumsum(counts) - counts
+        held = np.empty(int(counts.sum()), dtype="<u4")
+        held[starts], held[spread(starts + 1, a_of)], held[spread(starts + 1 + a_of, b_of)] = a_of, a, b
+        return held, counts
+
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """On each side, the ids of all texts laid end to end and their number per text."""
+        parts, parts_of = _spaced_words(texts)
+        coded, row = parts.dictionary_encode(), owners(parts_of)
+        starts, counts, pool = self.known.look_up(coded.dictionary, self._encode)
+        code, first = coded.indices.to_numpy(), pool[starts].astype(np.int64)
+        return [(pool[spread(begins[code], numbers[code])].astype(np.int64),
+                 np.bincount(row, weights=numbers[code], minlength=len(texts)).astype(np.int64))
+                for begins, numbers in ((starts + 1, first), (starts + 1 + first, counts - 1 - first))]
 
 
 @cache
-def sides(byte_path: str, piece_path: str) -> tuple[ByteLevelSide, PieceSide]:
+def tokenizer_pair(byte_path: str, piece_path: str) -> TokenizerPair:
     """This Python worker's tokenizers; loaded once."""
-    return ByteLevelSide(byte_path), PieceSide(piece_path)
+    return TokenizerPair(byte_path, piece_path)
 
 
 def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
     """All ids laid end to end, and their number per text."""
     counts = np.array([len(x) for x in lists], dtype=np.int64)
-    return np.concatenate([np.empty(0, np.int64), *(np.array(x, dtype=np.int64) for x in lists)]), counts
+    return np.fromiter(chain.from_iterable(lists), dtype="<u4", count=int(counts.sum())), counts
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at spaces that follow a printable ASCII character, and the number of parts per text.
+
+    Neither vocabulary joins anything across such a space, so each part can be encoded
+    by itself, with its space in front.
+    """
+    texts = pa.concat_arrays([texts])
+    bounds = np.frombuffer(texts.buffers()[1], dtype=np.int32)[:len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[:bounds[-1]]
+    cut = np.concatenate([[False], (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)])[:len(data)]
+    filled = np.diff(bounds) > 0
+    cut[bounds[:-1][filled]] = cut[bounds[1:][filled] - 1] = False  # a text's first and last character stay
+    cuts = np.flatnonzero(cut)
+    before = np.searchsorted(cuts, bounds)
+    # Without the cut spaces, parts begin where a text begins or a space was.
+    begins = np.sort(np.concatenate([bounds[:-1] - before[:-1], cuts - np.arange(len(cuts))]))
+    ends = pa.array(np.append(begins, len(data) - len(cuts)), pa.int32())
+    return pa.StringArray.from_buffers(len(begins), ends.buffers()[1], pa.py_buffer(data[~cut])), np.diff(before) + 1
 
 
 def _spelt(side, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
@@ -111,15 +164,16 @@ def _written(size: int, marks: str) -> pa.Array:
     return pa.array([f"{i}{mark}" for i in range(size) for mark in marks])
 
 
-def align_texts(texts: pa.Array, a_side, b_side) -> dict[str, pa.Array]:
+def align_texts(texts: pa.Array, tokenizers: TokenizerPair) -> dict[str, pa.Array]:
     """Per text: tokens on both sides, groups, links, digest of the groups, and the linked pairs with their number.
 
     A text that is null or empty, or whose tokens do not spell it byte for byte on
     both sides, has no tokens.
     """
-    plain = pc.fill_null(texts, "").to_pylist()
-    (a, a_of), (b, b_of) = (_flat(side.encode(plain)) for side in (a_side, b_side))
-    (a_len, a_bytes, a_to), (b_len, b_bytes, b_to) = _spelt(a_side, a, a_of), _spelt(b_side, b, b_of)
+    texts = pc.fill_null(texts, "")
+    plain = texts.to_pylist()
+    (a, a_of), (b, b_of) = tokenizers.encode(texts)
+    (a_len, a_bytes, a_to), (b_len, b_bytes, b_to) = _spelt(tokenizers.a, a, a_of), _spelt(tokenizers.b, b, b_of)
     sound = np.zeros(len(plain), dtype=bool)
     a_from, b_from = np.concatenate([[0], a_to[:-1]]), np.concatenate([[0], b_to[:-1]])
     for i, text in enumerate(plain):
@@ -141,8 +195,8 @@ def align_texts(texts: pa.Array, a_side, b_side) -> dict[str, pa.Array]:
     # "a,a|b;a|b,b" for each text: tokens of both sides in the order of the groups, each with the mark after it.
     text_ends = np.diff(group_row, append=-1) != 0
     a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
-    a_text = _written(len(a_side.pieces), ",|;").take(pa.array(3 * a + a_last))
-    b_text = _written(len(b_side.pieces), ",; ").take(pa.array(3 * b + b_last * (1 + text_ends[b_group])))
+    a_text = _written(len(tokenizers.a.pieces), ",|;").take(pa.array(3 * a + a_last))
+    b_text = _written(len(tokenizers.b.pieces), ",; ").take(pa.array(3 * b + b_last * (1 + text_ends[b_group])))
     order = np.empty(len(a) + len(b), dtype=np.int64)
     order[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]] = np.arange(len(a))
     order[np.arange(len(b)) + np.cumsum(in_a)[b_group]] = len(a) + np.arange(len(b))
@@ -194,11 +248,11 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str, text: str
     rows = docs.select(F.struct(*docs.drop(text).columns).alias("kept"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
 
     def align(batches):
-        both = sides(byte_path, piece_path)
+        tokenizers = tokenizer_pair(byte_path, piece_path)
         for batch in batches:
             texts = batch.column(2)
             for part in bounded_slices(texts, SLICE_BYTES):
-                found = align_texts(texts[part], *both)
+                found = align_texts(texts[part], tokenizers)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], batch.column(1)[part], *found.values()], names=["kept", "row", *found])
 
     added = StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<struct<pair:long,links:long>>")

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm import (
+    alignment,
+    filter_audit,
+    language_model,
     mixing,
     nearest,
     packing,
@@ -41,9 +44,9 @@ def _table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> Data
     return spark.read.parquet(f"{base_dir}/{name}.parquet").select(*columns)
 
 
-def vocabulary() -> str:
-    """The word-level vocabulary, which drops white space, so words can be encoded one by one."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file; by default the word-level one, which drops white space, so words can be encoded one by one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,3 +125,23 @@ def mixed_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus with sources weighted by the square root of their bytes, repeated and shuffled."""
     docs = _table(spark, base_dir, "documents", "*")
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, exponent=0.5))
+
+
+def scored_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document under the language model, with a tenth of them held out by id."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = language_model.score_texts(docs.withColumn("held_out", held_out), "held_out")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes at each step of every order, per source."""
+    docs, labels = _table(spark, base_dir, "documents", "doc_id", "text", "source"), _table(spark, base_dir, "labels", "*")
+    return filter_audit.audit_filters(docs, labels)
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary correspond in every document."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return alignment.align_tokenizers(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))

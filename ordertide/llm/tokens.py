@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,21 @@ class WordIds:
         self.counts = np.empty(0, dtype=np.int64)
         self.used = np.empty(0, dtype=bool)
 
-    def add(self, words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
+    def look_up(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and number of each distinct word's ids in the last array returned; ``encode`` gives those of new words."""
+        place = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+        old = place >= 0
+        new_words = words.filter(pa.array(~old))
+        new_ids, new_counts = encode(new_words.to_pylist())
+        pool = np.concatenate([self.ids, new_ids])
+        starts, counts = np.empty(len(words), dtype=np.int64), np.empty(len(words), dtype=np.int64)
+        starts[old], counts[old] = (np.cumsum(self.counts) - self.counts)[place[old]], self.counts[place[old]]
+        starts[~old], counts[~old] = len(self.ids) + np.cumsum(new_counts) - new_counts, new_counts
+        self.used[place[old]] = True
+        self._add(new_words, new_ids, new_counts)
+        return starts, counts, pool
+
+    def _add(self, words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
         """Remember more words; when there are too many, those not asked for since the last time go first."""
         if len(self.words) + len(words) > REMEMBERED_WORDS:
             starts = np.cumsum(self.counts) - self.counts
@@ -94,33 +109,16 @@ class TextEncoder:
         parts = pc.extract_regex(coded.dictionary, PLAIN_WORD)
         stems = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "stem")), coded.dictionary)
         pieces = pa.concat_arrays([stems, pc.fill_null(pc.struct_field(parts, "tail"), "")]).dictionary_encode()
-        starts, counts, pool = self._look_up(pieces.dictionary)
+        starts, counts, pool = self.known.look_up(pieces.dictionary, self._encode_words)
         piece = pieces.indices.to_numpy().astype(np.int64).reshape(2, -1).T
-        # Every text's words, then the end.
-        piece = np.vstack([piece, [len(starts) - 1, len(starts) - 2]])
+        # Every text's words, then the end: one more piece, with nothing after it.
+        piece = np.vstack([piece, [len(starts), len(starts) + 1]])
+        starts, counts, pool = np.append(starts, [len(pool)] * 2), np.append(counts, [1, 0]), np.append(pool, np.uint32(self.end_id))
         code = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(words_of), len(piece) - 1)
         lengths = np.bincount(owners(words_of + 1), weights=counts[piece].sum(axis=1)[code], minlength=len(texts)).astype(np.int64)
         code = piece[code].ravel()
         return pool[spread(starts[code], counts[code])], lengths
 
-    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the ids of each piece lie in the last array returned; two more places stand for nothing and the end id."""
-        known = self.known
-        place = pc.fill_null(pc.index_in(pieces, known.words), -1).to_numpy()
-        old = place >= 0
-        new_words = pieces.filter(pa.array(~old))
-        new_ids, new_counts = self._encode_words(new_words.to_pylist())
-        pool = np.concatenate([known.ids, new_ids, np.array([self.end_id], dtype="<u4")])
-        starts, counts = np.full(len(pieces) + 2, len(pool) - 1), np.zeros(len(pieces) + 2, dtype=np.int64)
-        at = np.flatnonzero(old)
-        starts[at], counts[at] = (np.cumsum(known.counts) - known.counts)[place[at]], known.counts[place[at]]
-        at = np.flatnonzero(~old)
-        starts[at], counts[at] = len(known.ids) + np.cumsum(new_counts) - new_counts, new_counts
-        counts[-1] = 1
-        known.used[place[old]] = True
-        known.add(new_words, new_ids, new_counts)
-        return starts, counts, pool
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian bytes."""
         ids, lengths = self.encode_array(pa.array(texts, pa.string()))
