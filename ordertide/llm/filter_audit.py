@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import permutations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,33 +29,40 @@ from ordertide.llm.words import bounded_slices, owners, split_words
 # Filters in the order of their bits; a document fails A with too few words, B with too few different ones,
 # C with too many capitals, D with a reserved mark, and E if its text is that of a document with a smaller id.
 FILTERS = "ABCDE"
+HASH_SEED = 42  # that of Spark's own function
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 50, 65, 5
 CAPITALS, MARKS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 
 
 def word_numbers(words: pa.Array, exceptions: dict[str, int]) -> np.ndarray:
-    """Each word's number in the corpus: 63 bits of its hash, or the one given to it in ``exceptions``."""
-    return np.array([exceptions.get(w, xxhash.xxh64_intdigest(w) >> 1) for w in words.to_pylist()], dtype=np.int64)
+    """Each word's number in the corpus: its 64-bit hash, or the one given to it in ``exceptions``."""
+    listed = words.to_pylist()
+    numbers = np.fromiter(map(xxhash.xxh64_intdigest, listed, repeat(HASH_SEED)), dtype=np.uint64, count=len(listed)).view(np.int64)
+    for at in (i for i, w in enumerate(listed) if w in exceptions) if exceptions else ():
+        numbers[at] = exceptions[listed[at]]
+    return numbers
 
 
 def meeting_words(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """Numbers below zero for the words of the corpus whose hash another word has too.
+    """Free numbers for the words of the corpus whose hash another word has too.
 
-    With 63 bits, a corpus of ten billion different words has about five of them.
+    A second hash tells words with one number apart.  A corpus of ten billion different
+    words has about three such pairs, so they fit on the driver.
     """
 
-    def numbered(batches):
+    def different(batches):
         for batch in batches:
             for part in bounded_slices(batch.column(0)):
-                words = pc.unique(split_words(batch.column(0)[part])[0])
-                yield pa.RecordBatch.from_arrays([words, pa.array(word_numbers(words, {}))], names=["word", "number"])
+                yield pa.RecordBatch.from_arrays([pc.unique(split_words(batch.column(0)[part])[0])], names=["word"])
 
-    words = docs.select(text).mapInArrow(numbered, "word string, number long")
-    ends = words.groupBy("number").agg(F.min("word").alias("low"), F.max("word").alias("high")).where("low != high").select("number")
-    if not (shared := [r.number for r in ends.collect()]):
+    words = docs.select(text).mapInArrow(different, "word string").select("word", F.xxhash64("word").alias("number"))
+    other = words.select("number", F.xxhash64(F.lit(1), "word").alias("other"))
+    ends = other.groupBy("number").agg(F.min("other").alias("low"), F.max("other").alias("high")).where("low != high")
+    if not (shared := [r.number for r in ends.select("number").collect()]):
         return {}
-    met = words.where(F.col("number").isin(shared)).select("word").distinct().orderBy("word").collect()
-    return {r.word: -1 - i for i, r in enumerate(met)}
+    met = [r.word for r in words.where(F.col("number").isin(shared)).select("word").distinct().orderBy("word").collect()]
+    small = {r.number for r in words.where(F.col("number").between(0, 100 * len(met))).select("number").distinct().collect()}
+    return dict(zip(met, (n for n in range(100 * len(met)) if n not in small)))
 
 
 @dataclass

@@ -169,19 +169,24 @@ def _contexts(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 @dataclass
 class LogBilinearModel:
-    """Vectors of the classes as contexts (one and two places back) and as targets, with a bias each: rows of one matrix."""
+    """Vectors of the classes as contexts (one and two places back) and as targets, and a bias each.
+
+    The vectors are the rows of one matrix; its last column holds the biases, in the targets' rows.
+    """
 
     weights: np.ndarray
 
     @classmethod
     def start(cls, shares: np.ndarray, seed: int = 0) -> LogBilinearModel:
         """Random vectors near zero, and biases that give each class its share of the corpus."""
-        vectors = np.random.default_rng(seed).normal(0, 0.1, (3, len(shares), DIMENSIONS))
-        return cls(np.concatenate([vectors.reshape(3 * len(shares), -1), np.tile(np.log(shares)[:, None], DIMENSIONS)]).astype(np.float32))
+        vectors = np.random.default_rng(seed).normal(0, 0.1, (3, len(shares), DIMENSIONS + 1))
+        vectors[:, :, -1] = [[0.5], [0.5], [0.0]]  # a context's last numbers add up to one, which carries the bias
+        vectors[2, :, -1] = np.log(shares)
+        return cls(vectors.reshape(3 * len(shares), -1).astype(np.float32))
 
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        one, two, target, bias = np.split(self.weights, 4)
-        return one, two, target, bias[:, 0]
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        one, two, target = np.split(self.weights, 3)
+        return one, two, target
 
     def train(self, target: np.ndarray, before: np.ndarray, earlier: np.ndarray, shares: np.ndarray, rng: np.random.Generator,
               past: np.ndarray) -> None:
@@ -189,32 +194,32 @@ class LogBilinearModel:
         size = len(shares)
         order = rng.permutation(len(target))
         log_noise = np.log(NOISE * shares).astype(np.float32)
-        for at in range(0, len(order), MINIBATCH):
+        noises = rng.choice(size, (-(-len(order) // MINIBATCH), NOISE), p=shares)
+        one, two, vectors = self.parts()
+        for noise, at in zip(noises, range(0, len(order), MINIBATCH)):
             some = order[at:at + MINIBATCH]
-            one, two, vectors, bias = self.parts()
             t, b, e = target[some], before[some], earlier[some]
-            noise = rng.choice(size, NOISE, p=shares)
-            guess = one[b] + two[e]
-            follows = np.einsum("ij,ij->i", guess, vectors[t]) + bias[t] - log_noise[t]
-            random = guess @ vectors[noise].T + bias[noise] - log_noise[noise]
+            guess, wanted, random = one[b] + two[e], vectors[t], vectors[noise]
             # Slopes of the log-likelihood of telling the token that follows from the random ones.
-            up, down = 1 / (1 + np.exp(np.clip(follows, -30, 30))), -1 / (1 + np.exp(np.clip(-random, -30, 30)))
-            to_guess = up[:, None] * vectors[t] + down @ vectors[noise]
-            rows = np.concatenate([b, size + e, 2 * size + t, 2 * size + noise, 3 * size + t, 3 * size + noise])
-            slopes = np.concatenate([to_guess, to_guess, up[:, None] * guess, down.T @ guess,
-                                     np.repeat(up[:, None], DIMENSIONS, 1), np.repeat(down.sum(axis=0)[:, None], DIMENSIONS, 1)])
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, wanted) - log_noise[t]))
+            down = -1 / (1 + np.exp(log_noise[noise] - guess @ random.T))
+            to_guess = up[:, None] * wanted + down @ random
+            to_guess[:, -1] = 0
+            rows = np.concatenate([b, size + e, 2 * size + t, 2 * size + noise]).astype(np.uint16)
+            slopes = np.concatenate([to_guess, to_guess, up[:, None] * guess, down.T @ guess])
             by_row = np.argsort(rows, kind="stable")
-            changed, first = np.unique(rows[by_row], return_index=True)
-            slope = np.add.reduceat(slopes[by_row], first, axis=0)
+            ordered = rows[by_row]
+            first = np.flatnonzero(np.diff(ordered, prepend=np.uint16(65535)))
+            slope, changed = np.add.reduceat(slopes[by_row], first, axis=0), ordered[first]
             past[changed] += slope**2
-            self.weights[changed] += PACE * slope / np.sqrt(past[changed] + 1e-6)
+            self.weights[changed] += PACE * slope / np.sqrt(past[changed])
 
     def log_norms(self, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The logarithm of the sum over all classes, for each context."""
-        one, two, target, bias = self.parts()
+        one, two, target = self.parts()
         found = np.empty(len(before))
         for at in range(0, len(before), MINIBATCH):
-            scores = (one[before[at:at + MINIBATCH]] + two[earlier[at:at + MINIBATCH]]) @ target.T + bias
+            scores = (one[before[at:at + MINIBATCH]] + two[earlier[at:at + MINIBATCH]]) @ target.T
             top = scores.max(axis=1, keepdims=True)
             found[at:at + MINIBATCH] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
         return found
@@ -255,7 +260,7 @@ def fit_model(encoded: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> LogB
 def _with_class_scores(encoded: DataFrame, vocabulary: Vocabulary, model: LogBilinearModel) -> DataFrame:
     """``encoded`` without its words, with ``in_class``: the sum of the log10 chances of its classes, less what tells words apart."""
     size, within = len(vocabulary.class_tokens), vocabulary.log_within_class()
-    one, two, vectors, bias = model.parts()
+    one, two, vectors = model.parts()
     rows = encoded.drop("others").select(*(c for c in encoded.columns if c not in ("others", "classes")), "classes")
 
     def score(batches):
@@ -267,7 +272,7 @@ def _with_class_scores(encoded: DataFrame, vocabulary: Vocabulary, model: LogBil
                 context = before * size + earlier
                 new = np.unique(context[np.isnan(norms[context])])
                 norms[new] = model.log_norms(new // size, new % size)
-                logs = np.einsum("ij,ij->i", one[before] + two[earlier], vectors[target]) + bias[target] - norms[context]
+                logs = np.einsum("ij,ij->i", one[before] + two[earlier], vectors[target]) - norms[context]
                 total = np.bincount(row, weights=logs / math.log(10) - within[target], minlength=part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([*(c[part] for c in batch.columns[:-1]), pa.array(total)],
                                                  names=[*batch.schema.names[:-1], "in_class"])
