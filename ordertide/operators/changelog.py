@@ -107,20 +107,23 @@ def _is_object(parsed: Column, text: Column) -> Column:
 KeyDecoder = Callable[[Column], tuple[list[Column], tuple[str, ...]]]
 
 
-def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields: tuple[str, ...],
-                  decode_key: KeyDecoder) -> DataFrame:
-    """Current value per decoded key of an upsert topic, deletions removed.
+RECORD_ORDER = ("log_offset", "log_partition")
+
+
+def decoded_records(records: DataFrame, key_fields: tuple[str, ...], value_fields: tuple[str, ...],
+                    decode_key: KeyDecoder, keep: tuple[str, ...] = ("log_offset",)) -> DataFrame:
+    """The usable records of an upsert topic with typed keys and values, and whether each is a deletion (``deleted``).
 
     ``decode_key`` maps the key's parsed text fields to ``(columns, required)``:
     the typed key columns, and the names among them that must not be NULL (a
     record whose key lacks one is skipped).  Records are skipped too if their key or
     non-NULL value is not a JSON object, or if the key has none of ``key_fields``.
-    Returns the typed key columns and the typed ``value_fields``.
+    ``keep`` names record columns carried in front.
     """
     key = parse_text_fields(F.col("msg_key"), key_fields)
     value = parse_text_fields(F.col("msg_value"), value_fields)
     parsed = records.select(
-        "log_offset",
+        *keep,
         F.explode(F.array(F.struct(key.alias("k"), value.alias("v"), F.col("msg_value").alias("text"),
                                    F.col("msg_key").alias("key_text")))).alias("r"),
     )
@@ -133,9 +136,20 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
     )
     key_columns, required = decode_key(F.col("r.k"))
     typed = [VALUE_TYPES[name](F.col("r.v")[name]).alias(name) for name in value_fields if name in VALUE_TYPES]
-    keyed = usable.select("log_offset", *key_columns, *typed, F.col("r.text").isNull().alias("deleted"))
+    keyed = usable.select(*keep, *key_columns, *typed, F.col("r.text").isNull().alias("deleted"))
     for name in required:
         keyed = keyed.where(F.col(name).isNotNull())
+    return keyed
+
+
+def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields: tuple[str, ...],
+                  decode_key: KeyDecoder) -> DataFrame:
+    """Current value per decoded key of an upsert topic, deletions removed.
+
+    Returns the typed key columns and the typed ``value_fields``; see
+    ``decoded_records`` for what is read.
+    """
+    keyed = decoded_records(records, key_fields, value_fields, decode_key)
     values = [name for name in value_fields if name in VALUE_TYPES]
     names = [c for c in keyed.columns if c not in ("log_offset", "deleted", *values)]
     # One reduction per column: numbers, times and flags fit a hash aggregate, which needs no sort.
@@ -143,6 +157,20 @@ def latest_values(records: DataFrame, key_fields: tuple[str, ...], value_fields:
     return latest.where("NOT deleted").select(*names, *values)
 
 
+def surviving_records(records: DataFrame, key_fields: tuple[str, ...], value_fields: tuple[str, ...],
+                      decode_key: KeyDecoder) -> DataFrame:
+    """The one record per decoded key that still counts, unchanged; none for a key whose latest record deletes it.
+
+    Reading what is left gives the same current table as reading all ``records``.  Which
+    record wins is decided on numbers alone; the winners' texts are fetched in a second step.
+    """
+    keyed = decoded_records(records, key_fields, value_fields, decode_key, keep=RECORD_ORDER)
+    names = [c for c in keyed.columns if c not in (*RECORD_ORDER, "deleted", *VALUE_TYPES)]
+    place = F.struct(*RECORD_ORDER, "deleted")
+    latest = keyed.groupBy(*names).agg(F.max(place).alias("latest")).where("NOT latest.deleted")
+    return records.join(latest.select("latest.log_offset", "latest.log_partition"), list(RECORD_ORDER), "left_semi").select(*records.columns)
+
+
 # How the value fields of upsert topics are read; fields not listed repeat the key.
 VALUE_TYPES = {
     "order_count": to_long,
@@ -200,3 +228,21 @@ def _region_key(k: Column):
 def region_changelog_latest(records: DataFrame) -> DataFrame:
     """The per-region running totals table that an upsert topic currently holds."""
     return latest_values(records, REGION_KEY_FIELDS, REGION_VALUE_FIELDS, _region_key)
+
+
+def surviving_customer_records(records: DataFrame) -> DataFrame:
+    """``surviving_records`` of the per-customer totals topic."""
+    return surviving_records(records, CUSTOMER_KEY_FIELDS, CUSTOMER_VALUE_FIELDS, _customer_join_key)
+
+
+def surviving_window_records(records: DataFrame) -> DataFrame:
+    """``surviving_records`` of the per-window regional revenue topic."""
+    return surviving_records(records, WINDOW_KEY_FIELDS, WINDOW_VALUE_FIELDS, _window_key)
+
+
+def customer_versions(records: DataFrame) -> DataFrame:
+    """Every usable record of the per-customer totals topic: record order, time, customer, values, ``deleted``."""
+    def customer(k: Column):
+        return [k["customer_id"].alias("customer_id")], ()
+
+    return decoded_records(records, CUSTOMER_KEY_FIELDS, CUSTOMER_VALUE_FIELDS, customer, keep=(*RECORD_ORDER, "log_time"))

@@ -94,17 +94,18 @@ def merge_customer_totals(existing: DataFrame, new_orders: DataFrame) -> DataFra
     return merge_keyed_customer_totals(keyed, new_orders).drop(*JOIN_COLUMNS)
 
 
-def merge_keyed_customer_totals(existing: DataFrame, new_orders: DataFrame) -> DataFrame:
+def merge_keyed_customer_totals(existing: DataFrame, new_orders: DataFrame, sides: bool = False) -> DataFrame:
     """``merge_customer_totals`` for an existing table that carries the join columns of ``customer_id``.
 
-    The new orders are aggregated by the same columns, so the join needs no
+    With ``sides``, ``existed`` and ``new_orders`` tell whether a customer was in the table and
+    how many new orders it has.  The new orders are aggregated by the same columns, so the join needs no
     further shuffle on that side (nor on the existing side if it comes
     straight from an aggregation by them).
     """
     new = customer_totals_keyed(new_orders).select(
         *JOIN_COLUMNS, *[F.col(v).alias(f"n_{v}") for v in CUSTOMER_VALUES]
     )
-    old = existing.select(*JOIN_COLUMNS, *[F.col(v).alias(f"e_{v}") for v in CUSTOMER_VALUES])
+    old = existing.select(*JOIN_COLUMNS, F.lit(True).alias("existed"), *[F.col(v).alias(f"e_{v}") for v in CUSTOMER_VALUES])
     joined = old.join(new, list(JOIN_COLUMNS), "full_outer")
     has_new = F.col("n_order_count").isNotNull()
     return joined.select(
@@ -114,6 +115,7 @@ def merge_keyed_customer_totals(existing: DataFrame, new_orders: DataFrame) -> D
         .otherwise(F.col("e_order_count")).alias("order_count"),
         _add_amounts(F.col("e_total_amount"), F.col("n_total_amount")).alias("total_amount"),
         F.greatest(F.col("e_last_event_time"), F.col("n_last_event_time")).alias("last_event_time"),
+        *([F.coalesce("existed", F.lit(False)).alias("existed"), F.coalesce("n_order_count", F.lit(0)).alias("new_orders")] if sides else []),
     )
 
 
@@ -167,3 +169,43 @@ def reconcile_customer_totals(sink: DataFrame, recomputed: DataFrame) -> DataFra
         *[f"sink_{v}" for v in CUSTOMER_VALUES],
         *[f"recomputed_{v}" for v in CUSTOMER_VALUES],
     )
+
+
+# Check SQL (DuckDB): one line per day of landed orders, merged one after the other into a totals table.
+DAILY_LOADS_SQL = """
+WITH o AS (SELECT epoch_ms(ingest_time) // 86400000 AS day, customer_id, amount FROM order_events),
+first AS (SELECT customer_id, MIN(day) AS first_day FROM o GROUP BY customer_id),
+c AS (SELECT o.day, o.customer_id, first_day, COUNT(*) AS n, SUM(amount) AS a
+      FROM o JOIN first ON o.customer_id IS NOT DISTINCT FROM first.customer_id GROUP BY ALL),
+d AS (SELECT day, SUM(n) AS n, COUNT(*) FILTER (WHERE day = first_day) AS inserted, COUNT(*) FILTER (WHERE day > first_day) AS updated,
+             SUM(a) AS a FROM c GROUP BY day)
+SELECT CAST(make_timestamp(day * 86400000 * 1000) AS DATE) AS load_date, n::BIGINT AS new_orders, inserted AS inserted_customers,
+       updated AS updated_customers, (SUM(inserted) OVER w)::BIGINT AS table_customers, (SUM(n) OVER w)::BIGINT AS table_orders,
+       CAST(SUM(a) OVER w AS DECIMAL(18,2)) AS table_amount
+FROM d WINDOW w AS (ORDER BY day)
+"""
+
+
+def corrected_windows(published: DataFrame, correct: DataFrame) -> DataFrame:
+    """The rows of ``correct`` that ``published`` lacks or shows with another count or amount.
+
+    Both hold windowed revenue per region.  The published values follow the correct
+    ones, NULL if the window was not published.
+    """
+    values = ("order_count", "total_amount")
+    keys = ["window_start", "window_end", *JOIN_COLUMNS]
+    shown = with_join_key(published, "region").select(*keys, F.lit(True).alias("shown"), *(F.col(v).alias(f"published_{v}") for v in values))
+    joined = with_join_key(correct, "region").join(shown, keys, "left")
+    same = F.col("shown") & F.col("order_count").eqNullSafe(F.col("published_order_count")) & F.col("total_amount").eqNullSafe(
+        F.col("published_total_amount"))
+    return joined.where(~F.coalesce(same, F.lit(False))).select(*correct.columns, *(f"published_{v}" for v in values))
+
+
+def changed_customers(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Customers whose totals in ``later`` are new or differ from ``earlier``, with the values before and after."""
+    old = with_join_key(earlier, "customer_id").select(*JOIN_COLUMNS, F.lit(True).alias("known"), *(F.col(v).alias(f"previous_{v}") for v in CUSTOMER_VALUES))
+    joined = with_join_key(later, "customer_id").join(old, list(JOIN_COLUMNS), "left")
+    same = F.col("known").isNotNull()
+    for v in CUSTOMER_VALUES:
+        same = same & F.col(v).eqNullSafe(F.col(f"previous_{v}"))
+    return joined.where(~same).select("customer_id", *(f"previous_{v}" for v in CUSTOMER_VALUES), *CUSTOMER_VALUES)

@@ -18,7 +18,9 @@ from ordertide.operators.aggregates import (
     window_revenue_by_region,
 )
 from ordertide.operators.filters import high_value_orders as high_value_filter
-from ordertide.sources.tables import order_events
+from ordertide.operators.history import with_totals_at_event_time
+from ordertide.operators.trends import activity_trend, delivery_lag
+from ordertide.sources.tables import order_events, topic_records
 
 
 def orders_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +85,21 @@ def late_orders_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
     prepare_session(spark)
     return by_window(order_events(spark, base_dir))
+
+
+def enrich_orders_with_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed order with its customer's running totals as they stood when the order happened."""
+    prepare_session(spark)
+    return with_totals_at_event_time(order_events(spark, base_dir), topic_records(spark, base_dir, "customer_upserts"))
+
+
+def delivery_lag_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far orders arrive behind their event time, per hour: to watch delivery and judge the watermark delay."""
+    prepare_session(spark)
+    return delivery_lag(order_events(spark, base_dir))
+
+
+def hourly_activity_trend_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's orders and revenue per hour beside the hour before and the same hour a day earlier."""
+    prepare_session(spark)
+    return activity_trend(order_events(spark, base_dir))

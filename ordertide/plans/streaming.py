@@ -34,6 +34,7 @@ from ordertide.schema import (
 )
 from ordertide.sources.tables import order_events, stream_path, table_path, topic_records
 from ordertide.sources.topic import landed_topic
+from ordertide.streaming.batches import BatchFolders, read_folder
 from ordertide.streaming.jobs import (
     customer_totals_stream,
     high_value_stream,
@@ -44,14 +45,13 @@ from ordertide.streaming.jobs import (
     windowed_counts_stream,
     windowed_revenue_stream,
 )
-from ordertide.streaming.replay import ArrivalReplay
+from ordertide.streaming.replay import ArrivalReplay, PacedReplay
 from ordertide.streaming.sinks import (
     AppendTopicSink,
     ChangelogFolderSink,
     JsonFilesSink,
     ParquetTableSink,
     PrintSink,
-    read_folder,
 )
 from ordertide.streaming.state import saved_customer_totals
 
@@ -232,11 +232,11 @@ def revenue_by_region_window_job(spark: SparkSession, base_dir: str, run_dir: st
     """
     prepare_session(spark)
     run = run_dir or new_run_dir(spark, "revenue_by_region_window_job")
-    orders = ingest_orders(topic_records(spark, base_dir, ORDER_TOPIC), keep=("log_time",))
-    replay, breaks = ArrivalReplay.open_or_stage(orders.select("log_time", "event_time", "region", "amount"), "log_time", run)
+    records = topic_records(spark, base_dir, ORDER_TOPIC)
+    orders = ingest_orders(records, keep=("log_time",)).select("log_time", "event_time", "region", "amount")
+    replay = PacedReplay.open_or_stage(orders, "log_time", run, arrivals=records)
     sink = ChangelogFolderSink(f"{run}/revenue_by_region_window", WINDOW_KEY)
-    replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(s), "append"),
-               f"{run}/checkpoint", f"{run}/feed", breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
+    replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(s), "append"), run, WINDOW_STATE_PARTITIONS)
     return window_changelog_latest(sink.records(spark))
 
 
@@ -245,10 +245,9 @@ def orders_per_minute_stream(spark: SparkSession, base_dir: str, run_dir: str |
     prepare_session(spark)
     run = run_dir or new_run_dir(spark, "orders_per_minute_stream")
     history = order_events(spark, base_dir).select("ingest_time", "event_time")
-    replay, breaks = ArrivalReplay.open_or_stage(history, "ingest_time", run)
+    replay = PacedReplay.open_or_stage(history, "ingest_time", run)
     sink = ParquetTableSink(f"{run}/orders_per_minute")
-    replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), f"{run}/checkpoint", f"{run}/feed",
-               breaks=breaks, state_partitions=WINDOW_STATE_PARTITIONS)
+    replay.run(spark, lambda s: sink.writer(windowed_counts_stream(s)), run, WINDOW_STATE_PARTITIONS)
     return sink.read(spark, "window_start timestamp, window_end timestamp, order_count bigint")
 
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordertide.streaming.batches import read_folder
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -111,12 +114,25 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def commit(self, content: DataFrame) -> DataFrame:
-        """Write ``content`` as the next version and switch the table to it in one catalog update."""
+    def read_beside(self, name: str, schema: StructType | str) -> DataFrame:
+        """The table ``name`` that was committed together with the current version; empty if there is none."""
+        location = self.location
+        if location is None:
+            return self.spark.createDataFrame([], schema)
+        return read_folder(self.spark, f"{location.rstrip('/').rsplit('/', 1)[0]}/{name}", "parquet", schema)
+
+    def commit(self, content: DataFrame, beside: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
+        """Write ``content`` as the next version and switch the table to it in one catalog update.
+
+        Tables in ``beside`` are made after the content is written, and become
+        current in the same step.
+        """
         version = self.version + 1
         # A folder per attempt: what a failed write left behind does not stand in the way of the next.
         path = f"{self.root}/attempt={uuid.uuid4().hex[:12]}/version={version}"
         content.write.mode("errorifexists").parquet(path)
+        for name, table in (beside or {}).items():
+            table().write.mode("errorifexists").parquet(f"{path.rsplit('/', 1)[0]}/{name}")
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)

@@ -75,7 +75,7 @@ def windowed_counts_stream(orders: DataFrame, size: str = REVENUE_WINDOW,
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None, name: str | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None, settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     ``available_now`` processes everything available at start, then stops;
@@ -83,7 +83,7 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     ``state_partitions`` sets the number of shuffle/state partitions of a new
     checkpoint (a restarted query keeps the number its checkpoint recorded):
     size it by the state a job keeps, not by its input, since aggregates
-    combine rows before the shuffle.
+    combine rows before the shuffle.  ``settings`` are session settings for this query alone.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -92,15 +92,18 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start()
+    own = dict(settings or {})
+    if state_partitions is not None:
+        own["spark.sql.shuffle.partitions"] = str(state_partitions)
     conf = SparkSession.active().conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {name: conf.get(name) for name in own}
+    for name, value in own.items():
+        conf.set(name, value)
     try:
         return writer.start()  # the query takes its own copy of the session settings here
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            conf.set(name, value)
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:

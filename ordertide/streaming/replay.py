@@ -3,27 +3,23 @@
 Event-time jobs depend on how input is cut into micro-batches: the watermark
 moves between batches, and what it has passed is dropped.  To rerun history
 with known arrival batches (for a backfill, or to reproduce what a live job
-did), the history is staged once, partitioned by arrival slot.  The job's
-stream watches one feed folder; each slot's files are moved into the feed and the
-job runs until it has consumed them, from the same checkpoint every time.  Each run
-ends with Spark's no-data batch when the watermark moved, so windows the new
-watermark has closed are emitted before the next slot arrives.
-
-The feed path never changes, so the job can stop and restart from its checkpoint
-at any point.  ``open_or_stage`` also remembers the staged history and its runs, so
-an interrupted replay, called again with the same folder, goes on with the run
-it stopped in.
-
-Slots may be released together when that cannot change the result: a slot
-none of whose rows the watermark would drop behaves the same whether it
-arrives alone or with the slot before it (its rows then meet an older, lower
-watermark and are kept either way, and the watermark after it is the same).
-``run`` therefore starts a new run only at slots holding late rows, which
-the caller computes in batch (``ordertide.operators.lateness``).
+did), the history is staged once, partitioned by arrival slot.
+
+``PacedReplay`` runs one streaming query over all slots.  Every slot has the same
+number of files, their times follow the slots, and the query takes that many files per
+micro-batch, the oldest first.  So a micro-batch is a slot, of any size.
+
+``ArrivalReplay`` releases slots to a job in separate runs, which can stop at a
+chosen slot: each slot's files are moved into the feed folder that the job's stream
+watches, and the job runs until it has consumed them, from the same checkpoint every
+time.  It also serves file systems that do not keep file times.
+
+Both go on where they stopped when called again with the same folders.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -33,15 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordertide.operators.lateness import slots_with_late_rows
 from ordertide.schema import ARRIVAL_BATCH
+from ordertide.streaming.batches import read_folder
 from ordertide.streaming.jobs import start
-from ordertide.streaming.sinks import read_folder
 
 SLOT_COLUMN = "arrival_slot"
 SLOT_FORMAT = "yyyyMMdd'T'HHmmss"
-# What is kept about a staged history: where it lies, and per slot whether a new run starts there.
-PLAN_SCHEMA = "folder string, slot string, starts_run boolean"
+# What is kept about a staged history: where it lies, files per slot, and whether their times follow the slots.
+PLAN_SCHEMA = "folder string, files int, in_order boolean"
 
 
 def arrival_slot(arrival_col: str, size: str = ARRIVAL_BATCH) -> Column:
@@ -86,25 +81,6 @@ class ArrivalReplay:
         slots = tuple(sorted(str(r[0]) for r in staged.select(SLOT_COLUMN).distinct().collect()))
         return cls(folder, slots, StructType([f for f in staged.schema.fields if f.name != SLOT_COLUMN]))
 
-    @classmethod
-    def open_or_stage(cls, history: DataFrame, arrival_col: str, run_dir: str) -> tuple[ArrivalReplay, set[str]]:
-        """The replay kept in ``run_dir`` and the slots that start a new run; staged first if there is none.
-
-        A resumed replay covers the history as it was when it was staged.  A staging
-        that was interrupted is done again in a folder of its own.
-        """
-        spark = history.sparkSession
-        plan = read_folder(spark, f"{run_dir}/plan", "parquet", PLAN_SCHEMA).collect()
-        if plan:
-            schema = StructType([f for f in history.schema.fields if f.name != SLOT_COLUMN])
-            return cls(plan[0].folder, tuple(sorted(p.slot for p in plan)), schema), {p.slot for p in plan if p.starts_run}
-        replay = cls.stage(history, arrival_col, ARRIVAL_BATCH, f"{run_dir}/arrivals-{uuid4().hex[:12]}")
-        staged = spark.read.schema(history.withColumn(SLOT_COLUMN, F.lit("")).schema).parquet(replay.folder)
-        breaks = slots_with_late_rows(staged, F.col(SLOT_COLUMN), arrival_col)
-        rows = [(replay.folder, slot, slot in breaks) for slot in replay.slots]
-        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/plan")
-        return replay, breaks
-
     def feed_stream(self, spark: SparkSession, feed: str) -> DataFrame:
         """The stream of everything appended to ``feed``."""
         return spark.readStream.schema(self.schema).parquet(feed)
@@ -144,8 +120,7 @@ class ArrivalReplay:
             state_partitions: int | None = None) -> StreamingQuery | None:
         """Release the slots (all by default) to ``feed`` run by run; each run processes all it was given.
 
-        ``breaks`` names the slots that must start a new run (see the module
-        notes); by default every slot is its own run.  ``state_partitions``
+        ``breaks`` names the slots that must start a new run; by default every slot does.  ``state_partitions``
         applies to a new checkpoint (see ``start``).  Runs that were complete before
         a later one began are skipped.  Returns the last run's (stopped) query, whose
         progress tells the last batch id.
@@ -158,3 +133,81 @@ class ArrivalReplay:
                           state_partitions=state_partitions)
             query.awaitTermination()
         return query
+
+
+def _files_by_slot(spark: SparkSession, folder: str) -> tuple:
+    """The file system of a staged history, and the status of each slot's files, slots in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    slots = sorted((s.getPath() for s in files.listStatus(path) if s.isDirectory()), key=lambda p: p.getName())
+    return files, [[s for s in files.listStatus(slot) if s.getPath().getName().endswith(".parquet")] for slot in slots]
+
+
+def _put_in_order(spark: SparkSession, folder: str, count: int, schema: StructType) -> bool:
+    """Give every slot ``count`` files, whose times follow the slots; False if the file system does not keep times."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    files, slots = _files_by_slot(spark, folder)
+    if any(len(slot) < count for slot in slots):  # a slot with few rows: made up to the number with empty files
+        nothing = f"{folder}-nothing"
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(nothing)
+        empty = next(s.getPath() for s in files.listStatus(jvm.org.apache.hadoop.fs.Path(nothing)) if s.getPath().getName().endswith(".parquet"))
+        for slot in slots:
+            for number in range(len(slot), count):
+                target = jvm.org.apache.hadoop.fs.Path(slot[0].getPath().getParent(), f"nothing-{number}.parquet")
+                jvm.org.apache.hadoop.fs.FileUtil.copy(files, empty, files, target, False, conf)
+        files, slots = _files_by_slot(spark, folder)
+    start = int(time.time()) - len(slots)
+    for number, slot in enumerate(slots):
+        for status in slot:
+            files.setTimes(status.getPath(), 1000 * (start + number), -1)
+    times = [{s.getModificationTime() for s in slot} for slot in _files_by_slot(spark, folder)[1]]
+    return all(max(a) < min(b) for a, b in zip(times, times[1:]))
+
+
+@dataclass(frozen=True)
+class PacedReplay:
+    """A staged history whose slots a single streaming query takes one per micro-batch."""
+
+    folder: str
+    files: int
+    in_order: bool
+    schema: StructType
+
+    @classmethod
+    def open_or_stage(cls, history: DataFrame, arrival_col: str, run_dir: str, size: str = ARRIVAL_BATCH,
+                      arrivals: DataFrame | None = None) -> PacedReplay:
+        """The replay kept in ``run_dir``, or ``history`` staged there in slots of ``size``.
+
+        ``arrivals`` may name a cheaper table with the same arrival times, to count slots in.  A resumed replay covers the history as it was when it was staged.  A staging
+        that was interrupted is done again in a folder of its own.
+        """
+        spark = history.sparkSession
+        kept = read_folder(spark, f"{run_dir}/plan", "parquet", PLAN_SCHEMA).first()
+        if kept:
+            return cls(kept.folder, kept.files, kept.in_order, history.schema)
+        folder = f"{run_dir}/arrivals-{uuid4().hex[:12]}"
+        slotted = history.withColumn(SLOT_COLUMN, arrival_slot(arrival_col, size))
+        slots = max(1, (history if arrivals is None else arrivals).select(arrival_slot(arrival_col, size)).distinct().count())
+        # As many files as the history is read in, and the same number for each slot.
+        files = -(-history.rdd.getNumPartitions() // slots)
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(files))
+        slotted.repartition(SLOT_COLUMN, part).write.partitionBy(SLOT_COLUMN).parquet(folder)
+        in_order = _put_in_order(spark, folder, files, history.schema)
+        spark.createDataFrame([(folder, files, in_order)], PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/plan")
+        return cls(folder, files, in_order, history.schema)
+
+    def run(self, spark: SparkSession, build: Callable[[DataFrame], DataStreamWriter], run_dir: str,
+            state_partitions: int | None = None) -> None:
+        """Run the job that ``build`` makes of the stream over all slots, or over those left since it stopped.
+
+        With one stateful operator per query, rows meet the watermark that the slot
+        before left, as they do in a live job that is never short of input.
+        """
+        checkpoint = f"{run_dir}/checkpoint"
+        if not self.in_order:
+            names = sorted(s[0].getPath().getParent().getName().split("=")[1] for s in _files_by_slot(spark, self.folder)[1] if s)
+            ArrivalReplay(self.folder, tuple(names), self.schema).run(spark, build, checkpoint, f"{run_dir}/feed", state_partitions=state_partitions)
+            return
+        stream = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files).parquet(self.folder)
+        settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+        start(build(stream.select(*self.schema.names)), checkpoint, state_partitions=state_partitions, settings=settings).awaitTermination()

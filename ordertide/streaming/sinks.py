@@ -7,7 +7,7 @@ adds the checkpoint location and trigger and starts it.
   built from the row, so the last record per key is the current row.
   ``ChangelogFolderSink`` keeps those records in a folder, one sub-folder per
   micro-batch, written with overwrite so that a retried batch replaces its
-  own output (exactly once per batch id).  ``KafkaUpsertSink`` sends them to
+  own output (exactly once per batch id), and compacts older batches.  ``KafkaUpsertSink`` sends them to
   a compacted topic.
 * ``AppendTopicSink`` writes one keyless JSON message per row.
 * ``JsonFilesSink`` appends JSON lines to one unpartitioned folder.
@@ -23,25 +23,16 @@ ids that folder has already seen.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.encode import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, json_text, upsert_records
-from ordertide.schema import TOPIC_COLUMNS, TOPIC_RECORD_SCHEMA
-
-
-def read_folder(spark: SparkSession, folder: str, fmt: str, schema, options: dict | None = None) -> DataFrame:
-    """Read a sink's folder with a declared schema; an empty table if nothing was written yet."""
-    try:
-        return spark.read.format(fmt).schema(schema).options(**(options or {})).load(folder)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+from ordertide.schema import TOPIC_RECORD_SCHEMA
+from ordertide.streaming.batches import BatchFolders, read_folder
 
 
 def changelog_records(rows: DataFrame, key_columns: tuple[str, ...], sequence: int) -> DataFrame:
@@ -57,21 +48,34 @@ def changelog_records(rows: DataFrame, key_columns: tuple[str, ...], sequence: i
 
 @dataclass(frozen=True)
 class ChangelogFolderSink:
-    """An upsert topic kept as a folder of topic-shaped records (``log_offset`` = batch id)."""
+    """An upsert topic kept as a folder of topic-shaped records; later batches have greater ``log_offset``."""
 
     folder: str
     key_columns: tuple[str, ...]
 
+    @property
+    def batches(self) -> BatchFolders:
+        return BatchFolders(self.folder, TOPIC_RECORD_SCHEMA)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        records = changelog_records(rows, self.key_columns, batch_id)
-        records.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        # Even numbers, which leaves room for amendments between batches.
+        self.batches.write(changelog_records(rows, self.key_columns, 2 * batch_id), 2 * batch_id)
+
+    def amend(self, rows: DataFrame) -> None:
+        """Upsert ``rows`` from outside the stream: they replace what was written so far, and later batches replace them."""
+        number = max(self.batches.numbers(rows.sparkSession), default=0) | 1
+        self.batches.write(changelog_records(rows, self.key_columns, number), number)
 
     def writer(self, rows: DataFrame, output_mode: str) -> DataStreamWriter:
         return rows.writeStream.outputMode(output_mode).foreachBatch(self.write_batch)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """Every record written so far, as topic records (none if no batch has run yet)."""
-        return read_folder(spark, self.folder, "parquet", TOPIC_RECORD_SCHEMA).select(*TOPIC_COLUMNS)
+        """Every record that still counts, as topic records (none if no batch has run yet)."""
+        return self.batches.read(spark)
+
+    def compact(self, spark: SparkSession, survivors: Callable[[DataFrame], DataFrame]) -> bool:
+        """Keep one record per key of all but the latest batch; ``survivors`` picks them (see ``operators.changelog``)."""
+        return self.batches.compact(spark, survivors)
 
 
 @dataclass(frozen=True)

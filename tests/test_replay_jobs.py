@@ -1,7 +1,9 @@
-"""Event-time jobs replayed in hourly arrival batches over whole tables (slow: one run per hour with late rows)."""
+"""Event-time jobs replayed in hourly arrival batches over whole tables."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ordertide.config import new_run_dir
@@ -24,24 +26,47 @@ def test_revenue_by_region_window_job_matches_duckdb_sql(spark, scale):
                      jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL)
 
 
-@pytest.mark.parametrize("job,sql,stop", [
-    (jobs.orders_per_minute_stream, jobs.ORDERS_PER_MINUTE_STREAM_SQL, 2),
-    (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL, 1),
+@pytest.mark.parametrize("job,sql", [
+    (jobs.orders_per_minute_stream, jobs.ORDERS_PER_MINUTE_STREAM_SQL),
+    (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL),
 ], ids=["orders_per_minute_stream", "revenue_by_region_window_job"])
-def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql, stop):
-    base, run, begun = data_dir("sf0.001"), new_run_dir(spark, "interrupted_replay"), []
+def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql):
+    base, run, batches = data_dir("sf0.001"), new_run_dir(spark, "interrupted_replay"), []
+
+    def start_and_stop(*args, **kwargs):
+        query = start(*args, **kwargs)
+        while query.isActive and not (query.lastProgress and query.lastProgress["batchId"] >= 5):
+            time.sleep(0.05)
+        assert query.isActive
+        query.stop()
+        raise InterruptedError("made-up stop in the middle of the history")
 
-    def start_or_stop(*args, **kwargs):
-        begun.append(1)
-        if len(begun) == stop:
-            raise InterruptedError("made-up stop after a slot was released, before its run")
-        return start(*args, **kwargs)
+    def start_and_count(*args, **kwargs):
+        query = start(*args, **kwargs)
+        query.awaitTermination()
+        batches.append([p["batchId"] for p in query.recentProgress if p["numInputRows"]])
+        return query
 
     start = replay.start
-    monkeypatch.setattr(replay, "start", start_or_stop)
+    monkeypatch.setattr(replay, "start", start_and_stop)
     with pytest.raises(InterruptedError):
         job(spark, base, run)
+    monkeypatch.setattr(replay, "start", start_and_count)
+    assert_same_rows(job(spark, base, run), base, sql)
+    assert min(batches[0]) > 4  # goes on where it stopped
     assert_same_rows(job(spark, base, run), base, sql)
-    runs = len(begun)
-    assert_same_rows(job(spark, base, run), base, sql)  # complete: only the last run is looked at again
-    assert len(begun) == runs + 1
+    assert batches[1] == []
+
+
+def test_slots_of_several_files_and_file_systems_without_times(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    landed = new_run_dir(spark, "landed_in_parts")
+    events = spark.read.parquet(f"{base}/order_events.parquet")
+    events.union(events.limit(0)).repartition(4).write.parquet(f"{landed}/order_events.parquet")
+    monkeypatch.setattr(replay, "ARRIVAL_BATCH", "1 hour")
+    history = spark.read.parquet(f"{landed}/order_events.parquet").select("ingest_time", "event_time")
+    paced = replay.PacedReplay.open_or_stage(history.where("ingest_time < '2026-03-02 03:00:00'").repartition(12), "ingest_time", landed)
+    _, slots = replay._files_by_slot(spark, paced.folder)
+    assert paced.files > 1 and {len(slot) for slot in slots} == {paced.files} and paced.in_order
+    monkeypatch.setattr(replay, "_put_in_order", lambda *_: False)
+    assert_same_rows(jobs.orders_per_minute_stream(spark, landed), base, jobs.ORDERS_PER_MINUTE_STREAM_SQL)
