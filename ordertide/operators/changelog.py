@@ -99,6 +99,27 @@ SELECT date_trunc('hour', window_start) AS hour_start, region,
 FROM current_windows GROUP BY ALL
 """
 
+# Check SQL (DuckDB): the records of both upsert topics that compaction keeps.
+SURVIVING_RECORDS_SQL = """
+WITH rec AS (
+  SELECT 'customer_upserts' AS topic, * FROM customer_upserts UNION ALL SELECT 'window_upserts', * FROM window_upserts
+), usable AS (
+  SELECT *, json_extract_string(msg_key, ['$."customer_id"', '$."window_start"', '$."window_end"', '$."region"']) AS k
+  FROM rec WHERE (CASE WHEN json_valid(msg_key) THEN json_type(msg_key) END) = 'OBJECT'
+    AND (msg_value IS NULL OR (CASE WHEN json_valid(msg_value) THEN json_type(msg_value) END) = 'OBJECT')
+), timed AS (
+  SELECT *, date_trunc('millisecond', TRY_CAST(k[2] || CASE WHEN regexp_matches(k[2], '(Z|[+-]\\d{2}:\\d{2})$') THEN '' ELSE 'Z' END AS TIMESTAMPTZ)) AS s,
+         date_trunc('millisecond', TRY_CAST(k[3] || CASE WHEN regexp_matches(k[3], '(Z|[+-]\\d{2}:\\d{2})$') THEN '' ELSE 'Z' END AS TIMESTAMPTZ)) AS e
+  FROM usable
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, CASE WHEN topic = 'customer_upserts' THEN [k[1]] ELSE [s::VARCHAR, e::VARCHAR, k[4]] END
+                               ORDER BY log_offset DESC, log_partition DESC) AS place
+  FROM timed WHERE topic = 'customer_upserts' OR (s IS NOT NULL AND e IS NOT NULL)
+)
+SELECT topic, log_partition, log_offset, timezone('UTC', log_time) AS log_time, msg_key, msg_value
+FROM ranked WHERE place = 1 AND msg_value IS NOT NULL
+"""
+
 
 def _is_object(parsed: Column, text: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & is_single_json_text(text)

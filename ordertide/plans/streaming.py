@@ -10,20 +10,24 @@ planned stop, it resumes where its checkpoint stands.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import new_run_dir, prepare_session
 from ordertide.functions.decode import ingest_orders
 from ordertide.functions.encode import decode_messages
-from ordertide.operators.aggregates import customer_totals
+from ordertide.operators.aggregates import customer_totals, window_revenue_by_region
 from ordertide.operators.changelog import (
     customer_changelog_latest,
     region_changelog_latest,
     window_changelog_latest,
 )
 from ordertide.operators.filters import ORDER_SUMMARY_COLUMNS
+from ordertide.operators.merge import changed_customers, corrected_windows
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
+from ordertide.plans.ingest import write_table
 from ordertide.plans.tables import create_table_if_not_exists, drop_table_if_exists
 from ordertide.schema import (
     CUSTOMER_TOTALS_SCHEMA,
@@ -31,10 +35,12 @@ from ordertide.schema import (
     ORDER_SCHEMA,
     TOPIC_COLUMNS,
     TOPIC_RECORD_SCHEMA,
+    WATERMARK_DELAY,
 )
 from ordertide.sources.tables import order_events, stream_path, table_path, topic_records
 from ordertide.sources.topic import landed_topic
-from ordertide.streaming.batches import BatchFolders, read_folder
+from ordertide.streaming.archive import OrderArchive
+from ordertide.streaming.batches import read_folder
 from ordertide.streaming.jobs import (
     customer_totals_stream,
     high_value_stream,
@@ -222,6 +228,28 @@ def land_raw_topic(spark: SparkSession, base_dir: str, run_dir: str | None = Non
     return sink.read(spark, TOPIC_RECORD_SCHEMA).select(*TOPIC_COLUMNS)
 
 
+DEDUPLICATED_ORDERS_SQL = _TOPIC_ORDERS + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS order_date, order_id, customer_id, product_id, amount, region,
+       timezone('UTC', event_time) AS event_time, COUNT(*) AS deliveries, timezone('UTC', MIN(log_time)) AS first_log_time
+FROM orders GROUP BY order_id, customer_id, product_id, amount, region, orders.event_time
+"""
+
+
+def deduplicated_order_archive_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Archive job: every decoded order once, however often it was re-sent, in a table split by order date.
+
+    ``deliveries`` counts the records that carried the order.  Called again with the same
+    ``run_dir``, the job archives what the topic has gained and merges older batches.
+    """
+    prepare_session(spark)
+    run = run_dir or new_run_dir(spark, "deduplicated_order_archive_job")
+    archive = OrderArchive(f"{run}/orders_archive")
+    orders = ingest_orders(landed_topic(base_dir, ORDER_TOPIC).read_stream(spark), keep=("log_time",))
+    run_to_end(archive.writer(orders), f"{run}/checkpoint")
+    archive.compact(spark)
+    return archive.read(spark)
+
+
 def revenue_by_region_window_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Event-time job: orders and revenue per region per closed one-minute window, upserted by window.
 
@@ -232,12 +260,52 @@ def revenue_by_region_window_job(spark: SparkSession, base_dir: str, run_dir: st
     """
     prepare_session(spark)
     run = run_dir or new_run_dir(spark, "revenue_by_region_window_job")
+    return window_changelog_latest(_publish_windows(spark, base_dir, run)[0].records(spark))
+
+
+def _publish_windows(spark: SparkSession, base_dir: str, run: str) -> tuple[ChangelogFolderSink, DataFrame]:
+    """Run the windowed revenue job in ``run``; returns its upsert topic and the decoded orders it was given."""
     records = topic_records(spark, base_dir, ORDER_TOPIC)
     orders = ingest_orders(records, keep=("log_time",)).select("log_time", "event_time", "region", "amount")
-    replay = PacedReplay.open_or_stage(orders, "log_time", run, arrivals=records)
+    replay = PacedReplay.open_or_stage(orders, "log_time", run, costly=True)
     sink = ChangelogFolderSink(f"{run}/revenue_by_region_window", WINDOW_KEY)
     replay.run(spark, lambda s: sink.writer(windowed_revenue_stream(s), "append"), run, WINDOW_STATE_PARTITIONS)
-    return window_changelog_latest(sink.records(spark))
+    return sink, replay.history(spark, run)
+
+
+WINDOW_CORRECTIONS_SQL = _TOPIC_ORDERS + _ARRIVAL_KEPT.format(arrival="log_time", source="orders") + """
+, published AS (
+  SELECT window_start, window_end, region, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(18,2)) AS a
+  FROM kept WHERE window_end <= (SELECT watermark FROM final_mark) GROUP BY ALL
+), correct AS (
+  SELECT make_timestamp((epoch_ms(event_time) // 60000) * 60000 * 1000) AS window_start,
+         make_timestamp((epoch_ms(event_time) // 60000 + 1) * 60000 * 1000) AS window_end,
+         region, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount
+  FROM timed GROUP BY ALL
+)
+SELECT c.window_start, c.window_end, c.region, c.order_count, c.total_amount,
+       p.n AS published_order_count, p.a AS published_total_amount
+FROM correct c LEFT JOIN published p ON c.window_start = p.window_start AND c.region IS NOT DISTINCT FROM p.region
+WHERE c.window_end <= (SELECT watermark FROM final_mark)
+  AND (p.n IS NULL OR p.n <> c.order_count OR p.a IS DISTINCT FROM c.total_amount)
+"""
+
+
+def late_window_corrections_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Upsert corrected rows for published windows that miss orders dropped as late; returns the corrections.
+
+    Runs the windowed revenue job in ``run_dir`` if it has not run there, recomputes the closed
+    windows from all orders and publishes only rows that differ.  What was published is kept beside them.
+    """
+    prepare_session(spark)
+    run = run_dir or new_run_dir(spark, "late_window_corrections_job")
+    sink, orders = _publish_windows(spark, base_dir, run)
+    timed = orders.where(F.col("event_time").isNotNull())
+    closed = timed.agg(F.max("event_time") - F.expr(f"INTERVAL {WATERMARK_DELAY}")).scalar()
+    correct = window_revenue_by_region(timed).where(F.col("window_end") <= closed)
+    corrections = write_table(corrected_windows(window_changelog_latest(sink.records(spark)), correct), f"{run}/corrections-{uuid4().hex[:12]}")
+    sink.amend(corrections.select(*correct.columns))
+    return corrections
 
 
 def orders_per_minute_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -287,6 +355,45 @@ def customer_totals_snapshot_resume(spark: SparkSession, base_dir: str) -> DataF
     )
 
 
+# Up to which broker time each of the two compared snapshots covers the topic.
+COMPARED_INSTANTS = ("2026-03-05 12:00:00", "2026-03-06 12:00:00")
+
+SNAPSHOT_CHANGES_SQL = _TOPIC_ORDERS + """, saved AS (
+  SELECT instant, customer_id, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(18,2)) AS a, timezone('UTC', MAX(event_time)) AS t
+  FROM orders JOIN (VALUES (1, TIMESTAMPTZ '2026-03-05 12:00:00+00'), (2, TIMESTAMPTZ '2026-03-06 12:00:00+00')) i(instant, upto)
+    ON log_time < upto GROUP BY ALL)
+SELECT b.customer_id, a.n AS previous_order_count, a.a AS previous_total_amount, a.t AS previous_last_event_time,
+       b.n AS order_count, b.a AS total_amount, b.t AS last_event_time
+FROM (SELECT * FROM saved WHERE instant = 2) b LEFT JOIN (SELECT * FROM saved WHERE instant = 1) a
+  ON a.customer_id IS NOT DISTINCT FROM b.customer_id
+WHERE a.n IS NULL OR a.n <> b.n OR a.a IS DISTINCT FROM b.a OR a.t IS DISTINCT FROM b.t
+"""
+
+
+def customer_totals_changes_between_snapshots(spark: SparkSession, base_dir: str,
+                                              instants: tuple[str, str] = COMPARED_INSTANTS) -> DataFrame:
+    """Customers whose running totals changed between two snapshots of one job, with the values before and after.
+
+    The per-customer job stops at each of ``instants`` (broker time, exclusive) and its saved state is
+    kept as a table; the changes come from the two tables, not from the topic.
+    """
+    prepare_session(spark)
+    run = new_run_dir(spark, "customer_totals_changes")
+    earlier, later = (F.col("log_time") < F.to_timestamp(F.lit(i)) for i in instants)
+    records = topic_records(spark, base_dir, ORDER_TOPIC).where(later)
+    replay = ArrivalReplay.stage_by(records, F.when(earlier, F.lit("a_earlier")).otherwise(F.lit("b_later")), f"{run}/arrivals")
+    sink = ChangelogFolderSink(f"{run}/orders_by_customer", ("customer_id",))
+    saved = spark.createDataFrame([], CUSTOMER_TOTALS_SCHEMA)
+    snapshots = []
+    for slot in ("a_earlier", "b_later"):
+        if slot in replay.slots:
+            stopped = replay.run(spark, lambda s: sink.writer(customer_totals_stream(s), "update"), f"{run}/checkpoint", f"{run}/feed", slots=(slot,))
+            batch = stopped.lastProgress["batchId"] if stopped.lastProgress else None
+            saved = write_table(saved_customer_totals(spark, f"{run}/checkpoint", batch), f"{run}/snapshot-{slot}")
+        snapshots.append(saved)
+    return changed_customers(*snapshots)
+
+
 def customer_totals_history_plus_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-customer totals over the landed order history plus the live order topic, in one table.
 

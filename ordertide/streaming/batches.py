@@ -43,13 +43,20 @@ def complete_folders(spark: SparkSession, folder: str) -> list[str]:
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """Rows of ``schema`` in numbered batches under ``folder``, which may be split further by ``partition_by``."""
+    """Rows of ``schema`` in numbered batches under ``folder``, which may be split further by ``partition_by``.
+
+    Rows of one value of ``partition_by`` are written by up to ``writers`` tasks, so a
+    value with most of the rows does not wait for one task, and the rest stay in few files.
+    """
 
     folder: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    writers: int = 4
 
     def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by, F.pmod(F.xxhash64(*rows.columns), F.lit(self.writers)))
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
 
     def write(self, rows: DataFrame, number: int) -> None:
@@ -88,5 +95,5 @@ class BatchFolders:
         covered = [n for n in self.numbers(spark)[:-1] if n > self.compacted(spark)[0]]
         if not covered:
             return False
-        self._write(reduce(self.read(spark, covered[-1])), f"{self.folder}-compacted/{covered[-1]:012d}-{uuid.uuid4().hex[:12]}")
+        self._write(reduce(self.read(spark, covered[-1])), f"{self.folder}-compacted/{covered[-1]:019d}-{uuid.uuid4().hex[:12]}")
         return True

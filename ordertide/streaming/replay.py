@@ -7,7 +7,10 @@ did), the history is staged once, partitioned by arrival slot.
 
 ``PacedReplay`` runs one streaming query over all slots.  Every slot has the same
 number of files, their times follow the slots, and the query takes that many files per
-micro-batch, the oldest first.  So a micro-batch is a slot, of any size.
+micro-batch, the oldest first.  So a micro-batch is a slot, of any size.  A slot none of
+whose rows the watermark would drop behaves the same whether it arrives alone or with
+the slot before it: its rows then meet an older, lower watermark and are kept either
+way, and the watermark after it is the same.  Such slots are joined to save micro-batches.
 
 ``ArrivalReplay`` releases slots to a job in separate runs, which can stop at a
 chosen slot: each slot's files are moved into the feed folder that the job's stream
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordertide.operators.lateness import late_rows
 from ordertide.schema import ARRIVAL_BATCH
 from ordertide.streaming.batches import read_folder
 from ordertide.streaming.jobs import start
@@ -164,6 +168,23 @@ def _put_in_order(spark: SparkSession, folder: str, count: int, schema: StructTy
     return all(max(a) < min(b) for a, b in zip(times, times[1:]))
 
 
+def _joined_slots(history: DataFrame, arrival_col: str, size: str) -> list[list[str]]:
+    """The arrival slots in order, each without late rows joined to the one before it.
+
+    At most one value per slot reaches the driver.
+    """
+    def labels(rows: DataFrame) -> list[str]:
+        return sorted(r[0] for r in rows.select(arrival_slot(arrival_col, size)).distinct().collect())
+
+    groups: list[list[str]] = []
+    late = set(labels(late_rows(history, arrival_col, size)))
+    for slot in labels(history):
+        if slot in late or not groups:
+            groups.append([])
+        groups[-1].append(slot)
+    return groups
+
+
 @dataclass(frozen=True)
 class PacedReplay:
     """A staged history whose slots a single streaming query takes one per micro-batch."""
@@ -175,27 +196,37 @@ class PacedReplay:
 
     @classmethod
     def open_or_stage(cls, history: DataFrame, arrival_col: str, run_dir: str, size: str = ARRIVAL_BATCH,
-                      arrivals: DataFrame | None = None) -> PacedReplay:
+                      costly: bool = False) -> PacedReplay:
         """The replay kept in ``run_dir``, or ``history`` staged there in slots of ``size``.
 
-        ``arrivals`` may name a cheaper table with the same arrival times, to count slots in.  A resumed replay covers the history as it was when it was staged.  A staging
-        that was interrupted is done again in a folder of its own.
+        A ``costly`` history is written before it is read more than once.  A resumed replay
+        covers the history as it was when it was staged.  A staging that was
+        interrupted is done again in a folder of its own.
         """
         spark = history.sparkSession
         kept = read_folder(spark, f"{run_dir}/plan", "parquet", PLAN_SCHEMA).first()
         if kept:
             return cls(kept.folder, kept.files, kept.in_order, history.schema)
         folder = f"{run_dir}/arrivals-{uuid4().hex[:12]}"
-        slotted = history.withColumn(SLOT_COLUMN, arrival_slot(arrival_col, size))
-        slots = max(1, (history if arrivals is None else arrivals).select(arrival_slot(arrival_col, size)).distinct().count())
-        # As many files as the history is read in, and the same number for each slot.
-        files = -(-history.rdd.getNumPartitions() // slots)
+        if costly:
+            history.write.parquet(f"{folder}-history")
+            history = spark.read.schema(history.schema).parquet(f"{folder}-history")
+        groups = _joined_slots(history, arrival_col, size)
+        slots = [(slot, group[0]) for group in groups for slot in group]
+        # The longest group is written in files as large as the history is read in; all have the same number.
+        files = max(1, -(-history.rdd.getNumPartitions() * max(map(len, groups), default=1) // max(1, len(slots))))
+        names = F.broadcast(spark.createDataFrame(slots, f"slot string, {SLOT_COLUMN} string"))  # one row per slot
         part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(files))
+        slotted = history.withColumn("slot", arrival_slot(arrival_col, size)).join(names, "slot").drop("slot")
         slotted.repartition(SLOT_COLUMN, part).write.partitionBy(SLOT_COLUMN).parquet(folder)
         in_order = _put_in_order(spark, folder, files, history.schema)
         spark.createDataFrame([(folder, files, in_order)], PLAN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/plan")
         return cls(folder, files, in_order, history.schema)
 
+    def history(self, spark: SparkSession, run_dir: str) -> DataFrame:
+        """All rows of a replay that has run to its end."""
+        return read_folder(spark, self.folder if self.in_order else f"{run_dir}/feed", "parquet", self.schema).select(*self.schema.names)
+
     def run(self, spark: SparkSession, build: Callable[[DataFrame], DataStreamWriter], run_dir: str,
             state_partitions: int | None = None) -> None:
         """Run the job that ``build`` makes of the stream over all slots, or over those left since it stopped.

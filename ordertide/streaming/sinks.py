@@ -46,6 +46,10 @@ def changelog_records(rows: DataFrame, key_columns: tuple[str, ...], sequence: i
     )
 
 
+# Numbers kept free after each micro-batch of an upsert folder, for rows upserted from outside its stream.
+AMENDMENTS = 1 << 20
+
+
 @dataclass(frozen=True)
 class ChangelogFolderSink:
     """An upsert topic kept as a folder of topic-shaped records; later batches have greater ``log_offset``."""
@@ -58,12 +62,12 @@ class ChangelogFolderSink:
         return BatchFolders(self.folder, TOPIC_RECORD_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Even numbers, which leaves room for amendments between batches.
-        self.batches.write(changelog_records(rows, self.key_columns, 2 * batch_id), 2 * batch_id)
+        number = AMENDMENTS * batch_id
+        self.batches.write(changelog_records(rows, self.key_columns, number), number)
 
     def amend(self, rows: DataFrame) -> None:
         """Upsert ``rows`` from outside the stream: they replace what was written so far, and later batches replace them."""
-        number = max(self.batches.numbers(rows.sparkSession), default=0) | 1
+        number = max(self.batches.numbers(rows.sparkSession), default=0) + 1
         self.batches.write(changelog_records(rows, self.key_columns, number), number)
 
     def writer(self, rows: DataFrame, output_mode: str) -> DataStreamWriter:

@@ -31,11 +31,11 @@ def test_revenue_by_region_window_job_matches_duckdb_sql(spark, scale):
     (jobs.revenue_by_region_window_job, jobs.REVENUE_BY_REGION_WINDOW_JOB_SQL),
 ], ids=["orders_per_minute_stream", "revenue_by_region_window_job"])
 def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, sql):
-    base, run, batches = data_dir("sf0.001"), new_run_dir(spark, "interrupted_replay"), []
+    base, run, batches = data_dir("odd"), new_run_dir(spark, "interrupted_replay"), []
 
     def start_and_stop(*args, **kwargs):
         query = start(*args, **kwargs)
-        while query.isActive and not (query.lastProgress and query.lastProgress["batchId"] >= 5):
+        while query.isActive and not (query.lastProgress and query.lastProgress["batchId"] >= 1):
             time.sleep(0.05)
         assert query.isActive
         query.stop()
@@ -53,7 +53,7 @@ def test_interrupted_replay_resumes_in_its_run_folder(spark, monkeypatch, job, s
         job(spark, base, run)
     monkeypatch.setattr(replay, "start", start_and_count)
     assert_same_rows(job(spark, base, run), base, sql)
-    assert min(batches[0]) > 4  # goes on where it stopped
+    assert min(batches[0]) > 1  # goes on where it stopped
     assert_same_rows(job(spark, base, run), base, sql)
     assert batches[1] == []
 
@@ -63,7 +63,6 @@ def test_slots_of_several_files_and_file_systems_without_times(spark, monkeypatc
     landed = new_run_dir(spark, "landed_in_parts")
     events = spark.read.parquet(f"{base}/order_events.parquet")
     events.union(events.limit(0)).repartition(4).write.parquet(f"{landed}/order_events.parquet")
-    monkeypatch.setattr(replay, "ARRIVAL_BATCH", "1 hour")
     history = spark.read.parquet(f"{landed}/order_events.parquet").select("ingest_time", "event_time")
     paced = replay.PacedReplay.open_or_stage(history.where("ingest_time < '2026-03-02 03:00:00'").repartition(12), "ingest_time", landed)
     _, slots = replay._files_by_slot(spark, paced.folder)
