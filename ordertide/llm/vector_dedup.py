@@ -1,16 +1,15 @@
-"""Near-duplicate embeddings by random projection passes.
-
-In each pass the vectors are halved again and again by random hyperplanes, until
-runs of a bounded size are left, and all vectors of a run are compared.  Every
-cut goes through the middle of what it divides, so crowded regions are divided
-as evenly as sparse ones.  A vector's distance from each cut tells the chance
-that a partner at the threshold lay on its side.  Vectors whose chance of a
-missed partner is still above the stated one after all passes, as in very dense
-regions, are compared with each other without exception.  The number of passes
-is the one with the least total work, measured on a sample.  Verified pairs are
-joined into groups.
-
-Partners in a large group need not meet in a run, so links are counted
+"""Near-duplicate embeddings by sorted projection passes.
+
+Each pass gives every vector a key of concatenated hashes: on which side of a few
+random hyperplanes it lies, then its place along one more random direction.  The
+vectors are sorted by that key, and each is compared with its next neighbours in
+the order.  Hyperplanes go through the middle of what they divide, so keys differ
+in crowded regions as they do in sparse ones.  A vector's distance from each plane
+tells the chance that a partner at the threshold shares its key; passes are added
+until few partners would be missed, as measured on a sample.  Verified pairs of all
+passes are joined into groups.
+
+Partners in a large group need not be neighbours in any pass, so links are counted
 afterwards, exactly, among the members of each group.  Large groups are cut into
 blocks and compared block by block in separate tasks.  Equal vectors count as
 one with a weight throughout.
@@ -22,20 +21,25 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import components_of_stars, local_roots
 from ordertide.llm.storage import Workspace, free_name
 from ordertide.llm.vectors import matrix, unit_rows, usable
 
-# Vectors compared with each other in one call.
-RUN = 4096
-TILE = 1024
-# Sampled vectors per run, and at least; numbers in a sample at most.  Beyond that runs grow, and none is left out.
-SAMPLED_PER_RUN = 64
-LEAST_SAMPLE = 10_000
+# Neighbours in sorted order that each vector is compared with, and vectors that one task compares with theirs.
+WINDOW = 1024
+SEGMENT = 4096
+TILE = 512
+# The planes of deeper levels are placed per cell of this many levels, on a sample of at most so many vectors and numbers.
+CELL_LEVELS = 8
+SAMPLE = 16_384
 SAMPLE_NUMBERS = 1 << 24
+# Passes at most, and those whose vectors are shuffled at the same time.
+MOST_PASSES = 48
+PASSES_TOGETHER = 4
+PLACE_BITS = 20
 BLOCK = 2048
 # Small groups compared together in one call.
 GROUPS_PER_TASK = 500
@@ -55,7 +59,7 @@ def _divide(units: np.ndarray, number: int, levels: int, threshold: float, seed:
             cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's run in pass ``number``, and the least chance that a partner at ``threshold`` or nearer is in it too.
 
-    Missing ``cuts`` are placed in the middle of the given vectors and appended.  For a
+    A run is the sides of all planes, read as one binary number.  Missing ``cuts`` are placed in the middle of the given vectors and appended.  For a
     Gaussian direction g and unit vectors x and y of cosine c, g.y is normal with mean
     c * g.x and variance 1 - c * c once g.x is known.
     """
@@ -63,9 +67,11 @@ def _divide(units: np.ndarray, number: int, levels: int, threshold: float, seed:
     planes = np.random.default_rng([seed, units.shape[1], number]).standard_normal((units.shape[1], levels))
     spread = math.sqrt(max(1 - threshold * threshold, 1e-18))
     for level, at in enumerate((units @ planes).T):
+        if level <= CELL_LEVELS:
+            cell = run
         if level == len(cuts):
-            cuts.append(_middles(run, at, 1 << level))
-        cut = cuts[level][run]
+            cuts.append(_middles(cell, at, 1 << min(level, CELL_LEVELS)))
+        cut = cuts[level][cell]
         above = at > cut
         margin = np.where(above, threshold * at - cut, cut - threshold * at) / spread
         # Here a partner nearer than the threshold is the likeliest to be cut off.
@@ -76,87 +82,96 @@ def _divide(units: np.ndarray, number: int, levels: int, threshold: float, seed:
     return run, chance
 
 
-def _plan(sample: np.ndarray, count: int, threshold: float, missed: float, seed: int) -> tuple[list[list[np.ndarray]], int]:
-    """The cuts of each pass, and the blocks in which the vectors left open are compared, for the least work.
-
-    Work is counted in copies of the table: one per pass, and one of the open vectors per further block.
-    """
-    levels = math.ceil(math.log2(count / RUN))
-    blocks = math.ceil(2 * count / RUN)
-    passes, best = [], (blocks - 1, 0, blocks)
-    left = np.ones(len(sample))
-    while len(passes) + 1 < best[0]:
+def _plan(sample: np.ndarray, count: int, threshold: float, missed: float, seed: int) -> list[list[np.ndarray]]:
+    """The planes' places in each pass over ``count`` vectors, with as many passes as the sample calls for."""
+    levels = max(0, math.ceil(math.log2(count / WINDOW)))
+    passes, left = [], np.ones(len(sample))
+    while not passes or (left.mean() > missed and len(passes) < MOST_PASSES):
         cuts: list[np.ndarray] = []
-        left *= 1 - _divide(sample, len(passes), levels, threshold, seed, cuts)[1]
+        run, chance = _divide(sample, len(passes), levels, threshold, seed, cuts)
+        _, at, members = np.unique(run, return_inverse=True, return_counts=True)
+        # In a run longer than the window only some partners are neighbours.
+        others = (members[at] - 1) * (count / len(sample))
+        left *= 1 - chance * np.minimum(1, WINDOW / np.maximum(others, 1))
         passes.append(cuts)
-        share = (left > missed).mean()
-        blocks = math.ceil(2 * count * (share + 1 / len(sample)) / RUN)
-        best = min(best, (len(passes) + share * (blocks - 1), len(passes), blocks))
-    return passes[:best[1]], best[2]
+    return passes
 
 
-def _runs(units: np.ndarray, nodes: np.ndarray, plan: tuple, threshold: float, missed: float, seed: int) -> list[np.ndarray]:
-    """The numbers of all runs that each vector is compared in."""
-    passes, blocks = plan
-    runs, left = np.empty((len(units), len(passes)), dtype=np.int64), np.ones(len(units))
+def _keys(units: np.ndarray, passes: list[list[np.ndarray]], threshold: float, seed: int) -> np.ndarray:
+    """The sort key of each vector in each pass: its run, then its place along another direction."""
+    keys = np.empty((len(units), len(passes)), dtype=np.int64)
     for number, cuts in enumerate(passes):
-        run, chance = _divide(units, number, len(cuts), threshold, seed, cuts)
-        runs[:, number] = (number << 32) + run
-        left *= 1 - chance
-    found = list(runs)
-    others = np.arange(blocks)
-    for row in np.flatnonzero(left > missed):
-        own = nodes[row] % blocks
-        other = others[others != own] if blocks > 1 else others
-        found[row] = np.concatenate([runs[row], -1 - np.minimum(own, other) * blocks - np.maximum(own, other)])
-    return found
+        run, _ = _divide(units, number, len(cuts), threshold, seed, cuts)
+        along = units @ np.random.default_rng([seed, units.shape[1], number, 1]).standard_normal(units.shape[1])
+        place = (1 - np.interp(along, _GRID, _NORMAL)) * ((1 << PLACE_BITS) - 1)
+        keys[:, number] = (run << PLACE_BITS) + place.astype(np.int64)
+    return keys
 
 
 def _stars(nodes: np.ndarray, units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Verified links within a run, as (node, smallest node reached)."""
-    order = np.argsort(nodes)
-    nodes, units = nodes[order], units[order]
+    """Verified links between neighbours of a sorted segment, as (node, smallest node reached)."""
     left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for a in range(0, len(units), TILE):
-        for b in range(a, len(units), TILE):
-            i, j = np.nonzero(units[a:a + TILE] @ units[b:b + TILE].T >= threshold)
-            i, j = a + i, b + j
-            root = local_roots(len(units), i[i < j], j[i < j])
-            linked = np.flatnonzero(root != np.arange(len(root)))
-            left.append(root[linked])
-            right.append(linked)
+        i, j = np.nonzero(units[a:a + TILE] @ units[a:a + TILE + WINDOW].T >= threshold)
+        root = local_roots(min(TILE + WINDOW, len(units) - a), i[i < j], j[i < j])
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        left.append(a + root[linked])
+        right.append(a + linked)
     left, right = np.concatenate(left), np.concatenate(right)
     root = local_roots(len(units), left, right)
     linked = np.unique(np.concatenate([left, right]))
     return nodes[linked], nodes[root[linked]]
 
 
-def _groups(nodes: DataFrame, threshold: float, missed: float, seed: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` for nodes that some run linked."""
-    nodes = nodes.select("node", "embedding", F.size("embedding").alias("dims"))
-    plans = {}
-    for dims, count in nodes.groupBy("dims").count().where(F.col("count") > RUN).collect():
-        wanted = min(max(LEAST_SAMPLE, SAMPLED_PER_RUN * count / RUN), SAMPLE_NUMBERS / dims)
-        sample = nodes.where(F.col("dims") == dims).sample(min(1.0, wanted / count), seed).select("embedding").toPandas()
-        plans[dims] = _plan(unit_rows(matrix(sample["embedding"])), count, threshold, missed, seed)
-
+def _places(nodes: DataFrame, plans: dict, threshold: float, seed: int, work: Workspace) -> DataFrame:
+    """``(node, pass, place)``: where each vector stands when all are sorted by length, pass and key."""
     @F.pandas_udf("array<long>")
-    def runs(vectors: pd.Series, node: pd.Series) -> pd.Series:
+    def keys(vectors: pd.Series) -> pd.Series:
         result = [None] * len(vectors)
         lengths = vectors.str.len().to_numpy()
         for dims in np.unique(lengths):
             at = np.flatnonzero(lengths == dims)
-            found = _runs(unit_rows(matrix(vectors.iloc[at])), node.to_numpy()[at], plans.get(int(dims), ([], 1)), threshold, missed, seed)
-            for row, numbers in zip(at, found):
-                result[row] = numbers
+            for row, found in zip(at, _keys(unit_rows(matrix(vectors.iloc[at])), plans.get(int(dims), [[]]), threshold, seed)):
+                result[row] = found
         return pd.Series(result)
 
+    order = ("dims", "pass", "key", "node")
+    keyed = nodes.select("dims", "node", F.posexplode(keys("embedding")).alias("pass", "key"))
+    # The numbers hold the partition in their upper bits and the row's place within it in the lower 33.
+    ordered = work.save(keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "node", "pass", F.monotonically_increasing_id().alias("number")), "ordered")
+    part = F.shiftright("number", 33).alias("part")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    before = ordered.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return ordered.withColumn("part", part).join(F.broadcast(before), "part").select(
+        "node", "pass", (F.col("before") + F.col("number") % (1 << 33)).alias("place"))
+
+
+def _groups(nodes: DataFrame, threshold: float, missed: float, seed: int, work: Workspace) -> DataFrame:
+    """``(node, component)`` for nodes that some pass linked."""
+    nodes = nodes.select("node", "embedding", F.size("embedding").alias("dims"))
+    plans = {}
+    for dims, count in nodes.groupBy("dims").count().where(F.col("count") > WINDOW).collect():
+        wanted = min(SAMPLE, SAMPLE_NUMBERS / dims)
+        sample = nodes.where(F.col("dims") == dims).sample(min(1.0, wanted / count), seed).select("embedding").toPandas()
+        plans[dims] = _plan(unit_rows(matrix(sample["embedding"])), count, threshold, missed, seed)
+    places = work.save(_places(nodes, plans, threshold, seed, work), "places")
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
         node, root = _stars(rows["node"].to_numpy(), unit_rows(matrix(rows["embedding"])), threshold)
         return pd.DataFrame({"node": node, "root": root})
 
-    dealt = nodes.select("*", F.explode(runs("embedding", "node")).alias("run"))
-    return components_of_stars(dealt.groupBy("dims", "run").applyInPandas(compare, "node long, root long"), work)
+    # The first vectors of a segment are also the last neighbours of the segment before.
+    own = F.floor(F.col("place") / SEGMENT)
+    segments = F.when(F.col("place") % SEGMENT < WINDOW, F.array(own, own - 1)).otherwise(F.array(own))
+    stars = None
+    for first in range(0, max(map(len, plans.values()), default=1), PASSES_TOGETHER):
+        dealt = places.where(F.col("pass").between(first, first + PASSES_TOGETHER - 1)).join(nodes, "node").withColumn(
+            "segment", F.explode(segments))
+        found = work.save(dealt.groupBy("dims", "pass", "segment").applyInPandas(compare, "node long, root long"), "found")
+        stars = found if stars is None else stars.union(found)
+    return components_of_stars(stars, work)
 
 
 def _count_links(members: DataFrame, threshold: float, work: Workspace) -> DataFrame:
@@ -196,7 +211,8 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.95, missed: floa
     Vectors link at a cosine of ``threshold`` or more, in double precision, whatever
     their other columns say.  Null vectors, zero vectors and those with null or
     non-finite components link with nothing, and neither do vectors of different
-    lengths.  A row that links with nothing is its own group.  Columns of
+    lengths.  A row that links with nothing is its own group.  Rows
+    that share an id count as separate vectors.  Columns of
     ``vectors`` with the names of new columns are replaced.
     """
     work = Workspace(vectors.sparkSession, "vector_dedup")
