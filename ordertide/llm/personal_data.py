@@ -44,6 +44,7 @@ CUES = {
     "card": r"(?i)card|visa|master|payment|karte|carte|tarjeta", "phone": r"(?i)phone|call|tel\b|fax|mobile|anruf|llam|appel",
 }
 CONTEXT = 30
+PAGE = 1000
 SPAN = "array<struct<begin:int,end:int,found:string>>"
 
 
@@ -73,24 +74,46 @@ def _checked(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """``items`` cut into about as many chunks as a chunk has items, so that no step needs to touch all of them."""
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: i * size < F.size(items))
+    return F.when(F.size(items) == 0, F.array()).otherwise(F.transform(starts, lambda i: F.slice(items, i * size + 1, size)))
+
+
+def _running(lengths: Column, start: Column) -> Column:
+    """``start`` plus the sum of all ``lengths`` up to each one, itself included."""
+    none = F.struct(start.alias("at"), F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(lengths, none, lambda s, n: F.struct(
+        (s["at"] + n).alias("at"), F.concat(s["ends"], F.array(s["at"] + n)).alias("ends")), lambda s: s["ends"])
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its place in code points, from the lengths of matches and of what lies between."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
     def place(found: Column) -> Column:
         between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-        none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        return _let(F.zip_with(between, found, lambda gap, match: F.length(gap) + F.length(match)), lambda lengths: _let(
+            _chunks(lengths), lambda chunks: _let(_running(F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), lambda a, n: a + n)), F.lit(0)),
+                lambda totals: F.zip_with(found, F.flatten(F.transform(chunks, lambda c, i: _running(
+                    c, F.when(i == 0, 0).otherwise(F.get(totals, i - 1))))),
+                    lambda match, end: F.struct((end - F.length(match)).alias("begin"), end.alias("end"), match.alias("found"))))))
 
-        def step(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["found"])
-            span = F.struct(begin.alias("begin"), end.alias("end"), pair["found"].alias("found"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                lambda found: F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(place(found)))
 
-        pairs = F.zip_with(between, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
-        return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.aggregate(pairs, none, step, lambda s: s["spans"]))
 
-    return F.transform(F.array(matches), place)[0]
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``base``; whole chunks of ``base`` are ruled out by their bounds."""
+    overlap = lambda a, b: (b["begin"] < a["end"]) & (a["begin"] < b["end"])
+    bounds = lambda chunk: F.struct(F.array_min(F.transform(chunk, lambda b: b["begin"])).alias("begin"),
+                                    F.array_max(F.transform(chunk, lambda b: b["end"])).alias("end"), chunk.alias("spans"))
+    return _let(F.transform(_chunks(base), bounds), lambda chunks: F.filter(spans, lambda s: ~F.exists(
+        chunks, lambda c: overlap(s, c) & F.exists(c["spans"], lambda b: overlap(s, b)))))
 
 
 def _spans(text: Column) -> Column:
@@ -101,20 +124,25 @@ def _spans(text: Column) -> Column:
                                                      s["found"].alias("found"), F.lit(True).alias("strict")))
 
     def further(base: Column) -> Column:
-        apart = F.filter(_located(text, NOTATIONS), lambda s: ~F.exists(
-            base, lambda b: (b["begin"] < s["end"]) & (s["begin"] < b["end"])))
+        apart = _apart(_located(text, NOTATIONS), base)
         kind = lambda s: (F.when(s["found"].rlike("[A-Za-z]"), "email").when(F.length(_digits(s["found"])) >= 15, "card")
                           .otherwise("phone"))
         return F.concat(base, F.transform(apart, lambda s: F.struct(
             kind(s).alias("kind"), s["begin"].alias("begin"), s["end"].alias("end"), s["found"].alias("found"),
             F.lit(False).alias("strict"))))
 
-    every = F.transform(F.array(F.concat(*map(of_kind, KINDS))), further)[0]
+    every = _let(F.concat(*map(of_kind, KINDS)), further)
+
+    def part(pages: Column, begin: Column, length: Column) -> Column:
+        """``length`` (at most a page) code points of the text from ``begin`` on, without counting from the text's start."""
+        page = F.floor(begin / PAGE).cast("int")
+        return F.substring(F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit(""))), begin % PAGE + 1, length)
 
-    def judged(s: Column) -> Column:
+    def judged(pages: Column, s: Column) -> Column:
         kind, digits = s["kind"], _digits(s["found"])
-        near = F.concat(F.substring(text, F.greatest(s["begin"] + 1 - CONTEXT, F.lit(1)), F.least(s["begin"], F.lit(CONTEXT))),
-                        F.lit("\n"), F.substring(text, s["end"] + 1, F.lit(CONTEXT)))
+        before = F.greatest(s["begin"] - CONTEXT, F.lit(0))
+        near = F.concat(part(pages, before, s["begin"] - before), F.lit("\n"),
+                        F.coalesce(part(pages, s["end"], F.lit(CONTEXT)), F.lit("")))
         cue = reduce(lambda rest, k: F.when(kind == k, near.rlike(CUES[k])).otherwise(rest), KINDS, F.lit(False))
         format_vote = F.when(kind == "card", F.when(_luhn(digits), 1).otherwise(-1)).when(
             s["strict"] | s["found"].startswith("+"), 1).otherwise(0)
@@ -127,7 +155,8 @@ def _spans(text: Column) -> Column:
                         format_vote.alias("format_vote"), list_vote.alias("list_vote"), F.when(cue, 1).otherwise(0).alias("context_vote"),
                         s["found"].rlike(r"[\x20().-]").alias("grouped"))
 
-    return F.transform(every, judged)
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return _let(pages, lambda pages: F.transform(every, lambda s: judged(pages, s)))
 
 
 VOTES = ("format_vote", "list_vote", "context_vote")
