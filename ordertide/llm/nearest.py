@@ -21,7 +21,11 @@ from ordertide.llm.vectors import matrix, usable
 
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 32_768
+# Queries and candidates whose products are held at the same time.
+QUERY_STEP = 1024
 STEP = 2048
+# Exact products computed in one call.
+PAIRS = 1 << 17
 
 
 def _rounded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -34,6 +38,9 @@ def _rounded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> list[list[tuple]]:
     """For each query its ``k`` best ``(-score, id)`` among ``rows``, best first, without its own id."""
+    if len(query_ids) > QUERY_STEP:
+        parts = (slice(at, at + QUERY_STEP) for at in range(0, len(query_ids), QUERY_STEP))
+        return [best for part in parts for best in nearest_in_block(query_ids[part], queries[part], ids, rows, k)]
     best: list[list[tuple]] = [[] for _ in query_ids]
     floor = np.full(len(query_ids), -np.inf)
     q, q_scale, q_length, q_error = _rounded(queries)
@@ -50,12 +57,15 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
         if len(part_ids) > k:
             floor = np.maximum(floor, np.partition(lower, len(part_ids) - k, axis=1)[:, len(part_ids) - k])
         i, j = np.nonzero((near + slack >= floor[:, None]) & ~own)
-        scores = np.einsum("ij,ij->i", queries[i], part[j])
+        scores = np.empty(len(i))
+        for a in range(0, len(i), PAIRS):
+            scores[a:a + PAIRS] = np.einsum("ij,ij->i", queries[i[a:a + PAIRS]], part[j[a:a + PAIRS]])
         cuts = np.searchsorted(i, np.arange(len(query_ids) + 1))
-        found = list(zip((-scores).tolist(), part_ids[j].tolist()))
         for query, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                best[query] = heapq.nsmallest(k, best[query] + found[a:b])
+                score, other = -scores[a:b], part_ids[j[a:b]]
+                first = np.lexsort((other, score))[:k]
+                best[query] = heapq.nsmallest(k, [*best[query], *zip(score[first].tolist(), other[first].tolist())])
                 if len(best[query]) == k:
                     floor[query] = max(floor[query], -best[query][-1][0])
     return best
@@ -65,7 +75,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, vec_id:
                     embedding: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, ties to the smaller id.
 
-    A query is not compared with rows of its own id.  Null vectors, zero vectors and
+    A query is not compared with rows of its own id; an id given to several queries
+    gets ``k`` ranks over all of them.  Null vectors, zero vectors and
     those with null or non-finite components take no part, nor do candidates of
     another length than the query.  With fewer than ``k`` candidates all are returned.
     """

@@ -56,16 +56,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     rules = rules.select(F.translate("host", UPPER, LOWER).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path"),
                          "verdict").where("rule_host != ''")
     labels, lengths = rules.agg(F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(F.length("rule_path"))).first()
-    expression = F.concat("rule_host", "rule_path")
+    # A line break keeps host and path apart, so "ne" with path "t" is not "net".
+    digest = lambda host, path: F.sha2(F.concat(host, F.lit("\n"), path), 256)
     rules = (rules.groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict"))
-             .select(expression.alias("rule"), F.length("rule_host").alias("host_length"), "verdict", F.sha2(expression, 256).alias("digest"))
+             .select(F.concat("rule_host", "rule_path").alias("rule"), F.length("rule_host").alias("host_length"), "verdict",
+                     digest(F.col("rule_host"), F.col("rule_path")).alias("digest"))
              .withColumn("short", F.substring("digest", 1, HASH_PREFIX)))
 
     target, suffix = F.concat("host", "path"), free_name(pages, "suffix")
     wanted = (pages.select("host", "path").where("host != ''").distinct()
               .withColumn(suffix, F.explode(_suffixes(F.col("host"), sorted(labels))))
               .withColumn("prefix", F.explode(_prefixes(F.col("path"), sorted(lengths))))
-              .select(target.alias("target"), F.sha2(F.concat(suffix, "prefix"), 256).alias("full"))
+              .select(target.alias("target"), digest(F.col(suffix), F.col("prefix")).alias("full"))
               .withColumn("short", F.substring("full", 1, HASH_PREFIX)))
     fitting = wanted.join(rules, "short").where("full = digest")
     strongest = F.max(F.struct(F.length("rule").alias("n"), "host_length", "rule", "verdict")).alias("best")

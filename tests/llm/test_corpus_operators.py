@@ -6,6 +6,8 @@ import io
 import json
 import os
 import random
+import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -58,7 +60,7 @@ def vocabulary() -> str:
 
 def test_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("shop.com", "/a", "block"), ("www.shop.com", "/a", "allow"),
-                                   ("net", "", "block"), (None, "/", "block")], "host string, path string, verdict string")
+                                   ("net", "", "block"), ("or", "g", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://WWW.Shop.com/abc?x", "https://shop.com/a", "https://x.shop.com/b#/a", "http://myshop.com/a", "http://a.net",
             "http://com", "no url", None, "http://a.org/" + "p" * 50_000]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)] + [(0, urls[0], "clash")], "id int, url string, rule string")
@@ -108,10 +110,10 @@ def _crowded_vectors(draw: np.random.Generator) -> np.ndarray:
     return np.vstack([region, partners, draw.standard_normal((2000, 96))])
 
 
-@pytest.mark.parametrize(("run", "missed"), [(None, 1e-3), (512, 1e-4)])
-def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, run, missed):
-    if run:
-        monkeypatch.setattr(vector_dedup, "RUN", run)
+@pytest.mark.parametrize(("window", "missed"), [(None, 1e-3), (512, 1e-4)])
+def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, window, missed):
+    if window:
+        monkeypatch.setattr(vector_dedup, "WINDOW", window)
     rows = _crowded_vectors(np.random.default_rng(6))
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
@@ -136,6 +138,19 @@ def test_passes_keep_their_stated_chance():
     assert np.mean(stated) - 0.01 < np.mean(met) < np.mean(stated) + 0.05
 
 
+def test_neighbours_across_segments_meet(spark, monkeypatch):
+    """One order along a single direction: neighbours are compared whatever segment or partition they are in."""
+    monkeypatch.setattr(vector_dedup, "SEGMENT", 64)
+    monkeypatch.setattr(vector_dedup, "WINDOW", 64)
+    monkeypatch.setattr(vector_dedup, "_plan", lambda *_: [[]])
+    angle = np.linspace(0, 3, 900)
+    vectors = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angle)],
+                                    "vec_id long, embedding array<double>")
+    got = vector_dedup.group_near_vectors(vectors, threshold=0.99999).collect()
+    near = np.cos(angle[:, None] - angle[None, :]) >= 0.99999
+    assert {r.component_id for r in got} == {0} and all(r.n_links == near[r.vec_id].sum() - 1 for r in got)
+
+
 def test_links_of_a_group_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)
     draw = np.random.default_rng(5)
@@ -206,6 +221,24 @@ def test_personal_data_in_strict_and_common_notations(spark):
     assert got[4:] == [[], [], []]
 
 
+def test_time_for_personal_data_grows_with_the_text(spark):
+    """One text with thousands of made-up addresses and numbers: every span at its place, without quadratic time."""
+    def seconds(count: int) -> float:
+        text = " ".join(f"é{i} u{i}@ex.org (555) 010-{i % 10_000:04d}" for i in range(count))
+        docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        spans = personal_data.find_personal_data(docs).first().spans
+        took = time.perf_counter() - start
+        emails = [text[s.begin:s.end] for s in spans if s.kind == "email"]
+        phones = [text[s.begin:s.end] for s in spans if s.kind == "phone"]
+        assert emails == [f"u{i}@ex.org" for i in range(count)]
+        assert phones in ([], [f"(555) 010-{i % 10_000:04d}" for i in range(count)])
+        return took
+
+    seconds(10)
+    assert seconds(16_000) < 3 * seconds(8_000) + 2
+
+
 def test_redaction_keeps_the_rest(spark, docs, no_docs):
     mail = spark.createDataFrame([(1, "ö a@b.co, c@d.org!")], "doc_id long, text string")
     assert personal_data.redact(personal_data.find_personal_data(mail)).first().text == "ö <EMAIL>, <EMAIL>!"
@@ -251,6 +284,17 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert nearest.nearest_vectors(vectors.where("vec_id = 0"), vectors.where("vec_id < 4"), k=7).count() == 3
 
 
+def test_many_equal_vectors_stay_within_memory():
+    """All candidates tie: the smallest ids win, and products are computed in bounded parts."""
+    rows, ids = np.ones((6000, 64)), np.arange(6000)
+    tracemalloc.start()
+    best = nearest.nearest_in_block(ids[:2000], rows[:2000], ids, rows, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best[0] == [(-64.0, i) for i in range(1, 6)] and best[1999] == [(-64.0, i) for i in range(5)]
+    assert peak < 400e6
+
+
 def test_hamming_search_finds_every_group():
     draw = np.random.default_rng(7)
     prints = draw.integers(0, 2**64, 6000, dtype=np.uint64)
