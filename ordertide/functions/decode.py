@@ -23,7 +23,7 @@ from ordertide.functions.json_values import (
     to_decimal,
     to_event_time,
 )
-from ordertide.schema import ORDER_COLUMNS
+from ordertide.schema import ORDER_COLUMNS, TEXT_COLUMNS
 
 STATUS = "ingest_status"
 KEPT = "ok"
@@ -56,7 +56,7 @@ def decode_order_messages(records: DataFrame, value_col: str = "msg_value") -> D
     value = F.col(value_col)
     # explode(array(x)) keeps later filters from re-evaluating the parse.
     parsed = records.select(
-        "*", F.explode(F.array(parse_text_fields(value, ORDER_COLUMNS))).alias(_RAW)
+        "*", F.explode(F.array(parse_text_fields(value, ORDER_COLUMNS, exact=TEXT_COLUMNS))).alias(_RAW)
     )
     raw = F.col(_RAW)
     typed = parsed.select(*records.columns, *_typed_order_columns(raw), raw)

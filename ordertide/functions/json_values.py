@@ -34,6 +34,8 @@ STRICT_TIMESTAMP_TEXT = (r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[
                          r"| \d{2}:\d{2}:\d{2}(\.\d{1,9})?)\z")
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 BLANK_TEXT = r"^\s*$"
+# JSON numbers that Spark's reader would write in another notation when asked for text: 1e2, 1.50, -0.
+RESTATED_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:(?:\.[0-9]++)(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|-0"
 
 
 def text_fields_schema(fields: tuple[str, ...] | list[str]) -> str:
@@ -42,13 +44,18 @@ def text_fields_schema(fields: tuple[str, ...] | list[str]) -> str:
     return f"{cols}, `{CORRUPT_FIELD}` STRING"
 
 
-def parse_text_fields(value: Column, fields: tuple[str, ...] | list[str]) -> Column:
+def parse_text_fields(value: Column, fields: tuple[str, ...] | list[str], exact: tuple[str, ...] | list[str] = ()) -> Column:
     """Parse a JSON object, reading each named field as text.
 
     A JSON string gives its decoded text, any other JSON value its literal text,
-    and a JSON null gives NULL.  Input that is not a strict JSON object sets
+    and a JSON null gives NULL.  Numbers keep their notation only in the fields
+    named in ``exact``; elsewhere ``1e2`` may read ``100.0``.  Input that is not a strict JSON object sets
     the corrupt-record field.  Field names match exactly, case included.
     """
+    if exact:
+        # Valid numbers are put in quotes, which keeps their notation.
+        number = rf'("(?:{"|".join(exact)})"\s*+:\s*+)({RESTATED_NUMBER})(?=\s*+[,}}])'
+        value = F.regexp_replace(value, number, '$1"$2"')
     return F.from_json(value, text_fields_schema(fields), STRICT_JSON_OPTIONS)
 
 

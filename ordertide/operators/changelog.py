@@ -23,7 +23,7 @@ from ordertide.functions.json_values import (
     to_long,
 )
 from ordertide.functions.keys import JOIN_COLUMNS, key_from_join_columns, null_safe_key
-from ordertide.schema import TOTAL_TYPE
+from ordertide.schema import TEXT_COLUMNS, TOTAL_TYPE
 
 CUSTOMER_KEY_FIELDS = ("customer_id",)
 CUSTOMER_VALUE_FIELDS = ("customer_id", "order_count", "total_amount", "last_event_time")
@@ -141,7 +141,7 @@ def decoded_records(records: DataFrame, key_fields: tuple[str, ...], value_field
     non-NULL value is not a JSON object, or if the key has none of ``key_fields``.
     ``keep`` names record columns carried in front.
     """
-    key = parse_text_fields(F.col("msg_key"), key_fields)
+    key = parse_text_fields(F.col("msg_key"), key_fields, exact=[name for name in key_fields if name in TEXT_COLUMNS])
     value = parse_text_fields(F.col("msg_value"), value_fields)
     parsed = records.select(
         *keep,

@@ -24,7 +24,7 @@ from ordertide.operators.filters import project_order_summary as summary_columns
 from ordertide.operators.filters import project_orders as order_columns
 from ordertide.operators.lateness import with_watermark
 from ordertide.operators.quality import INGESTED_ORDERS_SQL
-from ordertide.plans.tables import create_table_if_not_exists, insert_stream
+from ordertide.plans.tables import create_table_if_not_exists, drop_table_if_exists, insert_stream
 from ordertide.schema import ORDER_COLUMNS, ORDER_SCHEMA, REVENUE_WINDOW, TOPIC_RECORD_SCHEMA, WATERMARK_DELAY
 from ordertide.sources.tables import order_events, table_path, topic_records
 from ordertide.sources.topic import landed_topic
@@ -207,6 +207,13 @@ def sink_upsert_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_changelog_latest(sink.records(spark))
 
 
+def _released(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The rows of an external table, read from its files, so that its definition can go from the catalog."""
+    rows = spark.read.schema(spark.table(name).schema).parquet(location)
+    drop_table_if_exists(spark, name)
+    return rows
+
+
 def table_create_if_not_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declare the raw topic table over the landed topic, twice (the second is a no-op)."""
     prepare_session(spark)
@@ -214,7 +221,7 @@ def table_create_if_not_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     location = table_path(base_dir, ORDER_TOPIC)
     assert create_table_if_not_exists(spark, name, TOPIC_RECORD_SCHEMA, location)
     assert not create_table_if_not_exists(spark, name, TOPIC_RECORD_SCHEMA, location)
-    return spark.table(name)
+    return _released(spark, name, location)
 
 
 def table_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +229,8 @@ def table_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     run = new_run_dir(spark, "table_insert_select")
     name = f"orders_filesystem_{uuid.uuid4().hex[:8]}"
-    create_table_if_not_exists(spark, name, ORDER_SCHEMA, f"{run}/orders_filesystem")
+    location = f"{run}/orders_filesystem"
+    create_table_if_not_exists(spark, name, ORDER_SCHEMA, location)
     orders = orders_stream(landed_topic(base_dir, ORDER_TOPIC).read_stream(spark))
     insert_stream(orders, name, f"{run}/checkpoint").awaitTermination()
-    return spark.table(name)
+    return _released(spark, name, location)

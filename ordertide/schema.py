@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 # Column order of an order event, as producers send it and sinks write it.
 ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "amount", "region", "event_time")
 
+# Those of them that hold text.
+TEXT_COLUMNS = ("order_id", "customer_id", "product_id", "region")
+
 AMOUNT_TYPE = T.DecimalType(10, 2)
 TOTAL_TYPE = T.DecimalType(18, 2)
 

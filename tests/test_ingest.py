@@ -22,6 +22,10 @@ MESSAGES = [
     ('{"order_id":"g","amount":100000000.00}', "ok", ("g", None, None, None, None, None)),
     ('{"order_id":"h","event_time":"nope","amount":5}', "ok", ("h", None, None, Decimal("5.00"), None, None)),
     ('{"order_id":7,"extra":1}', "ok", ("7", None, None, None, None, None)),
+    ('{"order_id":1e2,"customer_id": -0 ,"product_id":1.50,"region":2.5E+3,"amount":1e2}', "ok", ("1e2", "-0", "1.50", Decimal("100.00"), "2.5E+3", None)),
+    ('{"order_id":"\\"region\\":1.50,","region":0.10}', "ok", ('"region":1.50,', None, None, None, "0.10", None)),
+    ('{"order_id":01.5}', "not_json", None),
+    ('{"order_id":1.}', "not_json", None),
     ("{}", "ok", (None, None, None, None, None, None)),
     ('  {"order_id":" c‐001 "}\n', "ok", (" c‐001 ", None, None, None, None, None)),
     ('{"amount":"abc"}', "no_fields", None),

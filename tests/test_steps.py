@@ -27,3 +27,9 @@ CASES = [
 def test_step_matches_duckdb_sql(spark, query, sql, scale):
     base = data_dir(scale)
     assert_same_rows(query(spark, base), base, sql)
+
+
+def test_table_jobs_leave_no_definitions(spark, odd):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert steps.table_create_if_not_exists(spark, odd).count() and steps.table_insert_select(spark, odd).count()
+    assert {t.name for t in spark.catalog.listTables()} == before
