@@ -5,14 +5,17 @@ is cut into groups, the smallest pieces that both can spell; tokens of one group
 linked.  The work is done on Arrow tables, a slice of texts at a time: lists are
 flattened with the number of the text each token comes from, running sums of token
 lengths give the ends, a hash join on text and end finds the common ones, and
-``group_by`` counts linked pairs.  Spark adds up how many texts hold a pair.
+``group_by`` counts linked pairs.  Groups are written out and linked a bounded number
+of tokens at a time, also within a long text.  Spark adds up how many texts hold a pair.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,10 @@ from ordertide.llm.tokens import WordIds
 from ordertide.llm.words import bounded_slices, owners, spread
 
 SLICE_BYTES = 2 << 20
+# New words that a tokenizer gets in one call; what it returns takes far more room than their ids.
+WORDS_PER_CALL = 1024
+# Tokens, of both sides together, whose groups are linked at once; a larger group is linked by itself.
+WINDOW_TOKENS = 1 << 15
 # Pairs with this share of all occurrences in texts are sent to every task; there can be only so many.
 FREQUENT_SHARE = 1 / 200_000
 # Pairs of one group are listed directly up to this number; larger groups are counted by id first.
@@ -56,7 +63,7 @@ class ByteLevelSide:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a space in front, and their number per word."""
-        return _flat([r.ids for r in self.tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)])
+        return _flat(words, lambda some: [r.ids for r in self.tokenizer.encode_batch_fast([f" {w}" for w in some], add_special_tokens=False)])
 
 
 class PieceSide:
@@ -71,7 +78,7 @@ class PieceSide:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a space in front, and their number per word."""
-        return _flat(self.model.encode(words, num_threads=1))
+        return _flat(words, lambda some: self.model.encode(some, num_threads=1))
 
 
 class TokenizerPair:
@@ -96,7 +103,7 @@ class TokenizerPair:
         coded, row = parts.dictionary_encode(), owners(parts_of)
         starts, counts, pool = self.known.look_up(coded.dictionary, self._encode)
         code, first = coded.indices.to_numpy(), pool[starts].astype(np.int64)
-        return [(pool[spread(begins[code], numbers[code])].astype(np.int64),
+        return [(pool[spread(begins[code], numbers[code])],
                  np.bincount(row, weights=numbers[code], minlength=len(texts)).astype(np.int64))
                 for begins, numbers in ((starts + 1, first), (starts + 1 + first, counts - 1 - first))]
 
@@ -104,13 +111,18 @@ class TokenizerPair:
 @cache
 def tokenizer_pair(byte_path: str, piece_path: str) -> TokenizerPair:
     """This Python worker's tokenizers; loaded once."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenizerPair(byte_path, piece_path)
 
 
-def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All ids laid end to end, and their number per text."""
-    counts = np.array([len(x) for x in lists], dtype=np.int64)
-    return np.fromiter(chain.from_iterable(lists), dtype="<u4", count=int(counts.sum())), counts
+def _flat(words: list[str], encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words laid end to end, and their number per word."""
+    ids, counts = [np.empty(0, dtype="<u4")], [np.empty(0, dtype=np.int64)]
+    for i in range(0, len(words), WORDS_PER_CALL):
+        lists = encode(words[i:i + WORDS_PER_CALL])
+        counts.append(np.array([len(x) for x in lists], dtype=np.int64))
+        ids.append(np.fromiter(chain.from_iterable(lists), dtype="<u4", count=int(counts[-1].sum())))
+    return np.concatenate(ids), np.concatenate(counts)
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -154,16 +166,45 @@ def _pairs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, row
         ids_b, times_b = np.unique(b[first_b[g]:first_b[g] + in_b[g]], return_counts=True)
         pair = (ids_a[:, None] << 32 | ids_b[None, :]).ravel()
         parts.append((np.full(len(pair), row[g]), pair, (times_a[:, None] * times_b[None, :]).ravel()))
-    listed = pa.table(dict(zip(("row", "pair", "links"), (np.concatenate(x) for x in zip(*parts)))))
-    return listed.group_by(["row", "pair"], use_threads=False).aggregate([("links", "sum")])
+    return _summed(pa.table(dict(zip(("row", "pair", "links"), (np.concatenate(x) for x in zip(*parts))))))
+
+
+def _summed(pairs: pa.Table) -> pa.Table:
+    """``(row, pair, links)`` with one row for each pair of a text."""
+    return pairs.group_by(["row", "pair"], use_threads=False).aggregate([("links", "sum")]).rename_columns(["row", "pair", "links"])
 
 
 @cache
-def _written(size: int, marks: str) -> pa.Array:
+def _written(size: int, marks: tuple[str, str, str]) -> pa.Array:
     """Every id as text, followed by each of the three marks in turn."""
     return pa.array([f"{i}{mark}" for i in range(size) for mark in marks])
 
 
+def _listed(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, last: np.ndarray, tokenizers: TokenizerPair) -> tuple[pa.Buffer, np.ndarray]:
+    """The groups written as "a,a|b;a|b,b", and where each ends; ``last`` tells the groups that end a text."""
+    a_group, b_group = owners(in_a), owners(in_b)
+    a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
+    a_text = _written(len(tokenizers.a.pieces), (",", "|", "")).take(pa.array(3 * a + a_last))
+    b_text = _written(len(tokenizers.b.pieces), (",", ";", "")).take(pa.array(3 * b + b_last * (1 + last[b_group])))
+    # Tokens of both sides in the order of the groups, each with the mark after it.
+    order = np.empty(len(a) + len(b), dtype=np.int64)
+    order[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]] = np.arange(len(a))
+    order[np.arange(len(b)) + np.cumsum(in_a)[b_group]] = len(a) + np.arange(len(b))
+    listed = pa.concat_arrays([a_text, b_text]).take(pa.array(order))
+    return listed.buffers()[2], np.cumsum(pc.binary_length(listed).to_numpy(), dtype=np.int64)[np.cumsum(in_a + in_b) - 1]
+
+
+def _windows(tokens: np.ndarray) -> Iterator[slice]:
+    """Consecutive ranges of groups with at most ``WINDOW_TOKENS`` tokens each (or one larger group)."""
+    to = np.cumsum(tokens)
+    start = 0
+    while start < len(to):
+        before = to[start] - tokens[start]
+        end = max(start + 1, int(np.searchsorted(to, before + WINDOW_TOKENS, side="right")))
+        yield slice(start, end)
+        start = end
+
+
 def align_texts(texts: pa.Array, tokenizers: TokenizerPair) -> dict[str, pa.Array]:
     """Per text: tokens on both sides, groups, links, digest of the groups, and the linked pairs with their number.
 
@@ -171,48 +212,47 @@ def align_texts(texts: pa.Array, tokenizers: TokenizerPair) -> dict[str, pa.Arra
     both sides, has no tokens.
     """
     texts = pc.fill_null(texts, "")
-    plain = texts.to_pylist()
+    rows = len(texts)
     (a, a_of), (b, b_of) = tokenizers.encode(texts)
     (a_len, a_bytes, a_to), (b_len, b_bytes, b_to) = _spelt(tokenizers.a, a, a_of), _spelt(tokenizers.b, b, b_of)
-    sound = np.zeros(len(plain), dtype=bool)
+    sound = np.zeros(rows, dtype=bool)
     a_from, b_from = np.concatenate([[0], a_to[:-1]]), np.concatenate([[0], b_to[:-1]])
-    for i, text in enumerate(plain):
+    for i, text in enumerate(texts.to_pylist()):
         wanted = b" " + text.encode() if text else b""
         sound[i] = bool(text) and a_bytes[a_from[i]:a_to[i]] == wanted == b_bytes[b_from[i]:b_to[i]]
-    a_row, b_row = owners(a_of), owners(b_of)
-    a, a_len, a_row = (x[sound[a_row]] for x in (a, a_len, a_row))
-    b, b_len, b_row = (x[sound[b_row]] for x in (b, b_len, b_row))
+    a_sound, b_sound = np.repeat(sound, a_of), np.repeat(sound, b_of)
+    a, a_len, b, b_len = a[a_sound], a_len[a_sound], b[b_sound], b_len[b_sound]
+    a_of, b_of = a_of * sound, b_of * sound
 
     # Sound texts have the same bytes on both sides, so running ends over all of them name text and place at once.
     a_end, b_end = np.cumsum(a_len), np.cumsum(b_len)
     common = pa.table({"end": a_end}).join(pa.table({"end": b_end}), "end", join_type="inner", use_threads=False)
     common = np.sort(common["end"].to_numpy())
-    a_group, b_group = np.searchsorted(common, a_end), np.searchsorted(common, b_end)
-    in_a, in_b = (np.bincount(g, minlength=len(common)) for g in (a_group, b_group))
-    group_row = a_row[np.cumsum(in_a) - 1]
-    rows = len(plain)
-
-    # "a,a|b;a|b,b" for each text: tokens of both sides in the order of the groups, each with the mark after it.
-    text_ends = np.diff(group_row, append=-1) != 0
-    a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
-    a_text = _written(len(tokenizers.a.pieces), ",|;").take(pa.array(3 * a + a_last))
-    b_text = _written(len(tokenizers.b.pieces), ",; ").take(pa.array(3 * b + b_last * (1 + text_ends[b_group])))
-    order = np.empty(len(a) + len(b), dtype=np.int64)
-    order[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]] = np.arange(len(a))
-    order[np.arange(len(b)) + np.cumsum(in_a)[b_group]] = len(a) + np.arange(len(b))
-    listed = pa.concat_arrays([a_text, b_text]).take(pa.array(order))
-    ends = np.concatenate([[0], np.cumsum(pc.binary_length(listed).to_numpy(), dtype=np.int64)])
-    tokens = np.cumsum(np.bincount(a_row, minlength=rows) + np.bincount(b_row, minlength=rows))
-    held, to = memoryview(listed.buffers()[2] or b""), ends[tokens]
-    digests = ["" if not ok else hashlib.sha256(held[start:end - 1]).hexdigest()  # the last mark is a blank
-               for ok, start, end in zip(sound, np.concatenate([[0], to[:-1]]), to)]
-
-    pairs = _pairs(a, b, in_a, in_b, group_row).sort_by("row")
+    a_to, b_to = (np.searchsorted(end, common, side="right") for end in (a_end, b_end))
+    in_a, in_b = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+    group_row = owners(a_of)[a_to - 1]
+    last = np.diff(group_row, append=-1) != 0
+
+    digests = {row: hashlib.sha256() for row in np.flatnonzero(sound)}
+    pairs = [pa.table({name: np.empty(0, dtype=np.int64) for name in ("row", "pair", "links")})]
+    for some in _windows(in_a + in_b):
+        first, final = some.start, some.stop - 1
+        ids_a = a[a_to[first] - in_a[first]:a_to[final]].astype(np.int64)
+        ids_b = b[b_to[first] - in_b[first]:b_to[final]].astype(np.int64)
+        listed, ends = _listed(ids_a, ids_b, in_a[some], in_b[some], last[some], tokenizers)
+        held, row = memoryview(listed), group_row[some]
+        stops = np.flatnonzero(np.diff(row, append=-1))
+        for start, end, of in zip(np.concatenate([[0], ends[stops[:-1]]]), ends[stops], row[stops]):
+            digests[of].update(held[start:end])
+        pairs.append(_pairs(ids_a, ids_b, in_a[some], in_b[some], row))
+
+    pairs = _summed(pa.concat_tables(pairs)).sort_by("row")
     bounds = np.searchsorted(pairs["row"].to_numpy(), np.arange(rows + 1))
-    structs = pa.StructArray.from_arrays([pairs[c].combine_chunks() for c in ("pair", "links_sum")], names=["pair", "links"])
-    count = lambda values, weights=None: pa.array(np.bincount(values, weights=weights, minlength=rows).astype(np.int64))
-    return {"n_a": count(a_row), "n_b": count(b_row), "n_groups": count(group_row), "n_links": count(group_row, in_a * in_b),
-            "groups_sha256": pa.array(digests, pa.string()), "pairs": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)}
+    structs = pa.StructArray.from_arrays([pairs[c].combine_chunks() for c in ("pair", "links")], names=["pair", "links"])
+    count = lambda weights=None: pa.array(np.bincount(group_row, weights=weights, minlength=rows).astype(np.int64))
+    return {"n_a": pa.array(a_of), "n_b": pa.array(b_of), "n_groups": count(), "n_links": count(in_a * in_b),
+            "groups_sha256": pa.array([digests[row].hexdigest() if row in digests else "" for row in range(rows)], pa.string()),
+            "pairs": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)}
 
 
 def _pair_counts(aligned: DataFrame, work: Workspace) -> DataFrame:

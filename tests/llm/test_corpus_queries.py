@@ -7,14 +7,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from ordertide.llm import queries
+from ordertide.llm import alignment, queries
 from ordertide.llm.alignment import TokenizerPair
 
 SPLIT = r"[^\x20\x09-\x0D]+"
@@ -195,6 +197,28 @@ def test_alignment_equals_linking_token_by_token(spark, corpus):
         assert got[doc_id] == want, doc_id
 
 
+def test_alignment_of_a_long_text_stays_within_memory(monkeypatch):
+    draw = random.Random(5)  # made-up words, nearly all different
+    text = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(300_000))
+    both = TokenizerPair(queries.vocabulary("byte_bpe_50k.json"), queries.vocabulary("piece_bpe_32k.model"))
+    texts = pa.array([text, "", text[:5000]])
+    both.encode(texts)  # from here on the words are known
+    tracemalloc.start()
+    found = alignment.align_texts(texts, both)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 190e6
+
+    short = pa.array([text[:5000], None, "=-" * 300, text[5000:6000]])
+    whole = alignment.align_texts(short, both)
+    assert whole["groups_sha256"][0] == found["groups_sha256"][2]
+    monkeypatch.setattr(alignment, "WINDOW_TOKENS", 7)  # texts are cut within, and some groups are larger
+    parts = alignment.align_texts(short, both)
+    for name in whole:
+        order = (lambda x: sorted(map(str, x))) if name == "pairs" else (lambda x: x)
+        assert [order(x) for x in parts[name].to_pylist()] == [order(x) for x in whole[name].to_pylist()], name
+
+
 @pytest.mark.parametrize("job", [queries.scored_texts, queries.filter_interactions, queries.aligned_tokenizers], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, corpus, tmp_path, job):
     for table in ("documents", "labels"):
